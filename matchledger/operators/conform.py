@@ -12,11 +12,12 @@ load would refuse it, in order of precedence:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.scores import date_from_text, int_from_text, is_blank, outcome
 from matchledger.schema import DATE_FIELDS, HISTORY_NAMES, INT_FIELDS, KEY
+from matchledger.sources.responses import field_value
 
 
 def conform_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,3 +55,28 @@ def accepted(conformed: DataFrame) -> DataFrame:
 def rejected(conformed: DataFrame) -> DataFrame:
     """Records the load refuses, with their ``reason``."""
     return conformed.where(F.col("reason").isNotNull())
+
+
+def accepted_record(rec: Column) -> Column:
+    """True when a record map (as decoded from a body) would be accepted by the load.
+
+    The same rules as ``conform_records``, evaluated on the map itself so it can run
+    inside ``filter``/``transform`` over a response's records without exploding them.
+    """
+    v = {f: field_value(rec, f) for f in _CHECKED}
+    ok_key = ~is_blank(v[KEY])
+    ok_values = F.lit(True)
+    for f in INT_FIELDS:
+        ok_values = ok_values & (is_blank(v[f]) | int_from_text(v[f]).isNotNull())
+    for f in DATE_FIELDS:
+        ok_values = ok_values & (is_blank(v[f]) | date_from_text(v[f]).isNotNull())
+    has_scores = int_from_text(v["inthomescore"]).isNotNull() & int_from_text(v["intawayscore"]).isNotNull()
+    return ok_key & ok_values & has_scores
+
+
+def record_key(rec: Column) -> Column:
+    """The trimmed event id of a record map."""
+    return F.trim(field_value(rec, KEY))
+
+
+_CHECKED = (KEY, "inthomescore", *INT_FIELDS, *DATE_FIELDS)

@@ -278,3 +278,26 @@ SELECT q.run_id, count(*) AS records,
        count(*) FILTER (WHERE len(extra_fields) > 0) AS with_unknown
 FROM ({PARSED_RECORDS_SQL}) p JOIN feed_requests q ON q.request_id = p.request_id GROUP BY q.run_id
 """
+
+MATCH_SIGHTINGS_SQL = f"""
+SELECT idevent, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(DISTINCT response_id) AS polls
+FROM ({_OBS}) o GROUP BY idevent
+"""
+
+RUN_COUNTERS_SQL = f"""
+WITH err AS ({RESPONSE_ERRORS_SQL}),
+rec AS (SELECT response_id, count(*) AS n FROM ({_OBS}) o GROUP BY response_id)
+SELECT q.run_id, count(*) AS responses, count(err.response_id) AS failed,
+       CAST(coalesce(sum(rec.n), 0) AS BIGINT) AS records, max(r.fetched_at) AS last_fetched
+FROM feed_responses r JOIN feed_requests q ON q.request_id = r.request_id
+LEFT JOIN err ON err.response_id = r.response_id LEFT JOIN rec ON rec.response_id = r.response_id
+GROUP BY q.run_id
+"""
+
+# Keys the history holds after loading every landed response once (first write wins).
+HISTORY_KEYS_AFTER_INGEST_SQL = f"""
+SELECT idevent FROM match_history
+UNION ALL
+SELECT DISTINCT idevent FROM ({_OBS}) o
+WHERE NOT EXISTS (SELECT 1 FROM match_history h WHERE trim(h.idevent) = o.idevent)
+"""

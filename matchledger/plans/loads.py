@@ -75,41 +75,43 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def weekly_load(
+def ensure_load_tables(spark: SparkSession, tables: LoadTables) -> None:
+    """Create the history, outbox and side-output tables that are missing."""
+    create_history(spark, tables.history)
+    create_table_if_absent(spark, tables.outbox, OUTBOX_SCHEMA)
+    create_table_if_absent(spark, tables.quarantine, QUARANTINE_SCHEMA)
+    create_table_if_absent(spark, tables.errors, ERRORS_SCHEMA)
+
+
+def load_responses(
     spark: SparkSession,
-    requests: DataFrame,
     responses: DataFrame,
     tables: LoadTables,
-    run_id: str | None = None,
+    run_id: str,
+    alerts: bool = True,
     teams: list[str] | None = None,
     subject: str = DEFAULT_ALERT_SUBJECT,
     lead: str = DEFAULT_ALERT_LEAD,
 ) -> DataFrame:
-    """Load one run's landed responses into the history; return the rows appended.
+    """Load a set of landed responses into the history; return the rows appended.
 
     Steps, in order:
 
-    1. create the history (and the outbox) if absent, keeping existing rows;
-    2. reset the staging table and fill it with the rows to append: the run's accepted
-       records whose trimmed key is not stored, one row per key (the least by the other
-       columns);
+    1. create the history (and the outbox and side tables) if absent, keeping rows;
+    2. reset the staging table and fill it with the rows to append: accepted records
+       whose trimmed key is not stored, one row per key (the least by the other columns);
     3. write refused records, with reason and raw JSON, to the quarantine table;
     4. write responses that cannot deliver records to the errors table;
     5. append alerts for staged losses whose key has no outbox row yet (optionally only
        for home ``teams``), before the history append so a crash cannot lose them;
     6. append the staged rows to the history, clustered by match date.
 
-    Side outputs skip rows already written for the run, so a rerun writes nothing twice.
+    Side outputs skip rows already written under ``run_id``, so a rerun writes nothing twice.
     """
-    run_id = run_id or latest_run_id(requests)
-    create_history(spark, tables.history)
-    create_table_if_absent(spark, tables.outbox, OUTBOX_SCHEMA)
-    create_table_if_absent(spark, tables.quarantine, QUARANTINE_SCHEMA)
-    create_table_if_absent(spark, tables.errors, ERRORS_SCHEMA)
+    ensure_load_tables(spark, tables)
     history = read_history(spark, tables.history)
 
-    resp = run_responses(requests, responses, run_id)
-    typed = conformed(resp, ("body",)).persist()
+    typed = conformed(responses, ("body",)).persist()
     try:
         batch = typed.where(F.col("reason").isNull()).select(*HISTORY_NAMES)
         to_append = least_row_per_key(anti_join_new(batch, history), KEY, HISTORY_NAMES)
@@ -127,24 +129,44 @@ def weekly_load(
     finally:
         typed.unpersist()
 
-    failed = response_errors(resp).withColumn("run_id", F.lit(run_id))
+    failed = response_errors(responses).withColumn("run_id", F.lit(run_id))
     logged = spark.read.schema(ERRORS_SCHEMA).parquet(tables.errors)
     append_by_name(failed.join(logged, ["run_id", "response_id"], "left_anti"), tables.errors, ERRORS_SCHEMA)
 
-    losses = staged.where(F.col("result") == "L")
-    if teams is not None:
-        losses = losses.where(F.trim("idhometeam").isin([t.strip() for t in teams]))
-    outbox = spark.read.schema(OUTBOX_SCHEMA).parquet(tables.outbox)
-    alerted = outbox.select(F.trim(KEY).alias(KEY))
-    alerts = render_alerts(losses.join(alerted, KEY, "left_anti"), subject, lead).select(
-        F.lit(run_id).alias("run_id"), KEY, "subject", "body"
-    )
-    append_by_name(alerts, tables.outbox, OUTBOX_SCHEMA)
+    if alerts:
+        losses = staged.where(F.col("result") == "L")
+        if teams is not None:
+            losses = losses.where(F.trim("idhometeam").isin([t.strip() for t in teams]))
+        outbox = spark.read.schema(OUTBOX_SCHEMA).parquet(tables.outbox)
+        alerted = outbox.select(F.trim(KEY).alias(KEY))
+        fresh = render_alerts(losses.join(alerted, KEY, "left_anti"), subject, lead).select(
+            F.lit(run_id).alias("run_id"), KEY, "subject", "body"
+        )
+        append_by_name(fresh, tables.outbox, OUTBOX_SCHEMA)
 
     append_clustered_by_name(staged, tables.history)
     return staged
 
 
+def weekly_load(
+    spark: SparkSession,
+    requests: DataFrame,
+    responses: DataFrame,
+    tables: LoadTables,
+    run_id: str | None = None,
+    teams: list[str] | None = None,
+    subject: str = DEFAULT_ALERT_SUBJECT,
+    lead: str = DEFAULT_ALERT_LEAD,
+) -> DataFrame:
+    """One weekly load: the responses answering ``run_id``'s requests (default: latest run).
+
+    See ``load_responses`` for the steps; returns the rows appended to the history.
+    """
+    run_id = run_id or latest_run_id(requests)
+    resp = run_responses(requests, responses, run_id)
+    return load_responses(spark, resp, tables, run_id, True, teams, subject, lead)
+
+
 def resume_interrupted_load(spark: SparkSession, stage_path: str, history_path: str) -> DataFrame:
     """Append the staged rows of a stopped load that have not reached the history.
 

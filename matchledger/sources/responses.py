@@ -93,16 +93,17 @@ def exploded_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def field_values(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) -> list[Column]:
-    """Look up each feed field by name, ignoring case; a repeated name's last value wins."""
+def field_value(rec: Column | str, name: str) -> Column:
+    """A record's value for ``name`` matched ignoring case; a repeated name's last value wins."""
     m = F.col(rec) if isinstance(rec, str) else rec
     lowered_rev = F.reverse(F.transform(F.map_keys(m), lambda k: F.lower(k)))
-    values = F.map_values(m)
-    out = []
-    for f in fields:
-        p = F.array_position(lowered_rev, f)
-        out.append(F.when(p > 0, F.element_at(values, -p.cast("int"))).alias(f))
-    return out
+    p = F.array_position(lowered_rev, name)
+    return F.when(p > 0, F.element_at(F.map_values(m), -p.cast("int")))
+
+
+def field_values(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) -> list[Column]:
+    """Each feed field of a record map, by name ignoring case, aliased to the field name."""
+    return [field_value(rec, f).alias(f) for f in fields]
 
 
 def extra_field_names(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) -> Column:
