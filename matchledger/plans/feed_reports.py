@@ -155,7 +155,10 @@ def retry_stats(requests: DataFrame, responses: DataFrame) -> DataFrame:
         F.count_if(s.isNull()).alias("_transport"),
     )
     joined = requests.select("request_id", "run_id").join(per_request, "request_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
     return joined.groupBy("run_id").agg(
         F.count_if(z("_attempts") >= 2).cast("bigint").alias("retried"),
         F.count_if(z("_ok") == 0).cast("bigint").alias("never_ok"),

@@ -59,8 +59,19 @@ def response_error_reason(status: Column | str = "status", body: Column | str =
     )
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores before heavy parsing.
+
+    Large inputs already arrive in many partitions and pass through unchanged; a small
+    input (say one run's few files) would otherwise be parsed by a handful of tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Add ``_records`` (the decoded array, only for status 200) and ``error_reason``."""
+    responses = spread(responses)
     return responses.withColumn(
         "_records", F.when(F.col("status") == 200, record_maps("body"))
     ).withColumn("error_reason", response_error_reason())
@@ -86,8 +97,10 @@ def response_errors(responses: DataFrame, template: str = DEFAULT_ERROR_TEMPLATE
 def exploded_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record object: ``response_id``, ``pos``, ``_rec`` (the map) and ``keep``."""
     env = with_envelope(responses)
+    # The outer form keeps the optimizer from copying the decode into an inferred
+    # "non-empty array" filter, which would parse every body again.
     return (
-        env.select("response_id", *keep, F.posexplode("_records").alias("pos", "_rec"))
+        env.select("response_id", *keep, F.posexplode_outer("_records").alias("pos", "_rec"))
         .where(F.col("_rec").isNotNull())
         .withColumn("pos", F.col("pos").cast("int"))
     )
@@ -96,7 +109,7 @@ def exploded_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 def field_value(rec: Column | str, name: str) -> Column:
     """A record's value for ``name`` matched ignoring case; a repeated name's last value wins."""
     m = F.col(rec) if isinstance(rec, str) else rec
-    lowered_rev = F.reverse(F.transform(F.map_keys(m), lambda k: F.lower(k)))
+    lowered_rev = F.reverse(lowered_names(m))
     p = F.array_position(lowered_rev, name)
     return F.when(p > 0, F.element_at(F.map_values(m), -p.cast("int")))
 
@@ -108,10 +121,37 @@ def field_values(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) ->
 
 def extra_field_names(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) -> Column:
     """Sorted, distinct lower-case names of the fields outside the feed's own."""
-    m = F.col(rec) if isinstance(rec, str) else rec
     known = F.array(*[F.lit(f) for f in fields])
-    lowered = F.transform(F.map_keys(m), lambda k: F.lower(k))
-    return F.array_sort(F.array_distinct(F.filter(lowered, lambda k: ~F.array_contains(known, k))))
+    return F.array_sort(F.array_except(lowered_names(rec), known))
+
+
+_SEP = "\u0001"
+
+
+def lowered_names(rec: Column | str) -> Column:
+    """A record's member names lower-cased, in order (string functions only, so it compiles)."""
+    m = F.col(rec) if isinstance(rec, str) else rec
+    keys = F.map_keys(m)
+    return F.when(F.size(keys) > 0, F.split(F.lower(F.array_join(keys, _SEP)), _SEP)).otherwise(
+        F.array().cast("array<string>")
+    )
+
+
+def with_lookup_columns(df: DataFrame, rec: str = "_rec") -> DataFrame:
+    """Add ``_lk`` (the record's names lower-cased, last first) and ``_lv`` (values, aligned).
+
+    Computed once per record, so each field lookup is one array scan; ``_lv`` starts with a
+    null so that position 0 (name absent) reads as null.
+    """
+    m = F.col(rec)
+    return df.withColumn("_lk", F.reverse(lowered_names(m))).withColumn(
+        "_lv", F.concat(F.array(F.lit(None).cast("string")), F.reverse(F.map_values(m)))
+    )
+
+
+def looked_up(name: str) -> Column:
+    """The value of field ``name`` from the lookup columns (see ``with_lookup_columns``)."""
+    return F.element_at(F.col("_lv"), F.array_position(F.col("_lk"), name).cast("int") + 1)
 
 
 def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -120,9 +160,11 @@ def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     Columns: ``response_id``, ``pos``, any ``keep`` columns of the response, the 45 feed
     fields in lower case (null when absent) and ``extra_fields``.
     """
-    recs = exploded_records(responses, keep)
+    recs = with_lookup_columns(exploded_records(responses, keep))
+    known = F.array(*[F.lit(f) for f in FEED_FIELDS])
+    extra = F.array_sort(F.array_except(F.col("_lk"), known))
     return recs.select(
-        "response_id", "pos", *keep, *field_values("_rec"), extra_field_names("_rec").alias("extra_fields")
+        "response_id", "pos", *keep, *[looked_up(f).alias(f) for f in FEED_FIELDS], extra.alias("extra_fields")
     )
 
 
