@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchledger.operators.fence import fence
 from matchledger.functions.scores import date_from_text, int_from_text, is_blank, outcome
 from matchledger.schema import DATE_FIELDS, HISTORY_NAMES, INT_FIELDS, KEY
 from matchledger.sources.responses import field_value
@@ -44,7 +45,7 @@ def conform_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         .when(F.col("_bad"), "bad_value")
         .when(F.col("result").isNull(), "unscored")
     )
-    return stage.select("response_id", "pos", *keep, *HISTORY_NAMES, reason.alias("reason"))
+    return fence(stage.select("response_id", "pos", *keep, *HISTORY_NAMES, reason.alias("reason")))
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

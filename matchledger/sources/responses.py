@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.text import DEFAULT_ERROR_TEMPLATE, render_error
+from matchledger.operators.fence import fence
 from matchledger.schema import FEED_FIELDS
 
 _RECORDS_SCHEMA = "results ARRAY<MAP<STRING,STRING>>"
@@ -72,9 +73,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Add ``_records`` (the decoded array, only for status 200) and ``error_reason``."""
     responses = spread(responses)
-    return responses.withColumn(
-        "_records", F.when(F.col("status") == 200, record_maps("body"))
-    ).withColumn("error_reason", response_error_reason())
+    return fence(
+        responses.withColumn("_records", F.when(F.col("status") == 200, record_maps("body"))).withColumn(
+            "error_reason", response_error_reason()
+        )
+    )
 
 
 def response_errors(responses: DataFrame, template: str = DEFAULT_ERROR_TEMPLATE) -> DataFrame:
