@@ -59,3 +59,27 @@ def outcome_literal(home_text: Column | str, away: Column | str) -> Column:
         .when(h < a, "L")
         .otherwise("T")
     )
+
+
+# The same rules as SQL text, for building wide projections with one ``selectExpr`` call.
+
+
+def is_blank_sql(c: str) -> str:
+    """SQL: the text is null or only spaces."""
+    return f"({c} IS NULL OR trim({c}) = '')"
+
+
+def int_from_text_sql(c: str) -> str:
+    """SQL: trimmed base-10 integer text as INT, else null."""
+    return f"(CASE WHEN trim({c}) RLIKE '{_INTEGER_TEXT}' THEN try_cast(trim({c}) AS INT) END)"
+
+
+def date_from_text_sql(c: str) -> str:
+    """SQL: trimmed yyyy-MM-dd text as DATE, else null."""
+    return f"(CASE WHEN trim({c}) RLIKE '{_DATE_TEXT}' THEN try_to_date(trim({c}), 'yyyy-MM-dd') END)"
+
+
+def outcome_sql(home: str, away: str) -> str:
+    """SQL: 'W', 'L' or 'T' from two integer expressions; null if either is null."""
+    return (f"(CASE WHEN {home} > {away} THEN 'W' WHEN {home} < {away} THEN 'L' "
+            f"WHEN {home} = {away} THEN 'T' END)")

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.fence import fence
-from matchledger.functions.scores import date_from_text, int_from_text, is_blank, outcome
+from matchledger.functions.scores import (
+    date_from_text,
+    date_from_text_sql,
+    int_from_text,
+    int_from_text_sql,
+    is_blank,
+    is_blank_sql,
+    outcome_sql,
+)
 from matchledger.schema import DATE_FIELDS, HISTORY_NAMES, INT_FIELDS, KEY
 from matchledger.sources.responses import field_value
 
@@ -25,27 +33,21 @@ def conform_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """Typed history columns plus ``reason`` for parsed records (see ``parse_responses``).
 
     Output columns: ``response_id``, ``pos``, ``keep``, the 46 history columns, ``reason``.
+    The typing is one list of SQL expressions (a single call into the JVM to build).
     """
-    typed = {}
-    bad = F.lit(False)
-    for f in INT_FIELDS:
-        typed[f] = int_from_text(f)
-        bad = bad | (~is_blank(f) & typed[f].isNull())
-    for f in DATE_FIELDS:
-        typed[f] = date_from_text(f)
-        bad = bad | (~is_blank(f) & typed[f].isNull())
-    typed[KEY] = F.trim(F.col(KEY))
-    typed["result"] = outcome(int_from_text("inthomescore"), typed["intawayscore"])
-
-    columns = [typed.get(n, F.col(n)).alias(n) for n in HISTORY_NAMES]
-    stage = records.select("response_id", "pos", *keep, *columns, bad.alias("_bad"),
-                           is_blank(KEY).alias("_nokey"))
-    reason = (
-        F.when(F.col("_nokey"), "null_key")
-        .when(F.col("_bad"), "bad_value")
-        .when(F.col("result").isNull(), "unscored")
+    typed = {f: int_from_text_sql(f) for f in INT_FIELDS}
+    typed.update({f: date_from_text_sql(f) for f in DATE_FIELDS})
+    typed[KEY] = f"trim({KEY})"
+    typed["result"] = outcome_sql(int_from_text_sql("inthomescore"), int_from_text_sql("intawayscore"))
+    bad = " OR ".join(f"(NOT {is_blank_sql(f)} AND {typed[f]} IS NULL)" for f in (*INT_FIELDS, *DATE_FIELDS))
+    kept = [f"`{k}`" for k in keep]
+    stage = records.selectExpr(
+        "response_id", "pos", *kept, *[f"{typed.get(n, n)} AS {n}" for n in HISTORY_NAMES],
+        f"({bad}) AS _bad", f"{is_blank_sql(KEY)} AS _nokey",
     )
-    return fence(stage.select("response_id", "pos", *keep, *HISTORY_NAMES, reason.alias("reason")))
+    reason = ("CASE WHEN _nokey THEN 'null_key' WHEN _bad THEN 'bad_value' "
+              "WHEN result IS NULL THEN 'unscored' END AS reason")
+    return fence(stage.selectExpr("response_id", "pos", *kept, *HISTORY_NAMES, reason))
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

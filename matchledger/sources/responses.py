@@ -152,22 +152,29 @@ def with_lookup_columns(df: DataFrame, rec: str = "_rec") -> DataFrame:
     )
 
 
+def looked_up_sql(name: str) -> str:
+    """SQL for the value of field ``name`` from the lookup columns (see ``with_lookup_columns``)."""
+    return f"element_at(_lv, CAST(array_position(_lk, '{name}') AS INT) + 1)"
+
+
 def looked_up(name: str) -> Column:
     """The value of field ``name`` from the lookup columns (see ``with_lookup_columns``)."""
-    return F.element_at(F.col("_lv"), F.array_position(F.col("_lk"), name).cast("int") + 1)
+    return F.expr(looked_up_sql(name))
 
 
 def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record of every 200 response with a ``results`` array, fields as text.
 
     Columns: ``response_id``, ``pos``, any ``keep`` columns of the response, the 45 feed
-    fields in lower case (null when absent) and ``extra_fields``.
+    fields in lower case (null when absent) and ``extra_fields``. The projection is one
+    list of SQL expressions, so building it is a single call into the JVM.
     """
     recs = with_lookup_columns(exploded_records(responses, keep))
-    known = F.array(*[F.lit(f) for f in FEED_FIELDS])
-    extra = F.array_sort(F.array_except(F.col("_lk"), known))
-    return recs.select(
-        "response_id", "pos", *keep, *[looked_up(f).alias(f) for f in FEED_FIELDS], extra.alias("extra_fields")
+    known = ", ".join(f"'{f}'" for f in FEED_FIELDS)
+    return recs.selectExpr(
+        "response_id", "pos", *[f"`{k}`" for k in keep],
+        *[f"{looked_up_sql(f)} AS {f}" for f in FEED_FIELDS],
+        f"array_sort(array_except(_lk, array({known}))) AS extra_fields",
     )
 
 
