@@ -145,7 +145,8 @@ def load_responses(
         append_by_name(fresh, tables.outbox, OUTBOX_SCHEMA)
 
     append_clustered_by_name(staged, tables.history)
-    return staged
+    # The stage is replaced by the next load, so hand back a copy of what was appended.
+    return _materialize(staged)
 
 
 def weekly_load(
