@@ -30,9 +30,13 @@ def dedupe_history(history: DataFrame) -> DataFrame:
 
 
 def stored_keys(history: DataFrame, trim: bool = True) -> DataFrame:
-    """The stored event ids as a one-column ``_key`` DataFrame (trimmed by default)."""
+    """The distinct stored event ids as a one-column ``_key`` DataFrame (trimmed by default).
+
+    De-duplicating first (a partial aggregate in every task) keeps a key stored many times
+    from skewing the join that follows; the join then reuses the aggregate's partitioning.
+    """
     k = F.trim(F.col(KEY)) if trim else F.col(KEY)
-    return history.select(k.alias("_key"))
+    return history.select(k.alias("_key")).distinct()
 
 
 def key_scan(history: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.scores import date_from_text, int_from_text, is_blank, outcome
 from matchledger.functions.text import DEFAULT_ERROR_TEMPLATE, DEFAULT_URL_PREFIX, build_url, render_error
-from matchledger.operators.conform import accepted, conform_records, rejected
-from matchledger.operators.keys import dedupe_history, least_row_per_key
+from matchledger.operators.conform import accepted, accepted_record, conform_records, record_key, rejected
+from matchledger.operators.keys import dedupe_history, least_row_per_key, stored_keys
 from matchledger.sources.responses import (
     exploded_records,
     parse_responses,
@@ -119,23 +119,36 @@ def reject_quarantine(responses: DataFrame) -> DataFrame:
 
 
 def run_summary(requests: DataFrame, responses: DataFrame, history: DataFrame) -> DataFrame:
-    """Per run: requests, responses, failed responses, records, distinct matches, unstored."""
+    """Per run: requests, responses, failed responses, records, distinct matches, unstored.
+
+    Bodies are decoded once: each response explodes (outer, so record-less responses keep
+    one row) into rows carrying its failure flag and each record's acceptance and key;
+    one aggregate per (run, key) then one per run produce every count.
+    """
     req = requests.select("request_id", "run_id")
     per_req = req.groupBy("run_id").agg(F.count("*").alias("requests"))
-    env = with_envelope(responses).join(req, "request_id")
-    per_resp = env.groupBy("run_id").agg(
-        F.count("*").alias("responses"),
-        F.count_if(F.col("error_reason").isNotNull()).cast("bigint").alias("failed"),
+    env = with_envelope(responses.join(req, "request_id"))
+    rows = env.select(
+        "run_id", F.col("error_reason").isNotNull().alias("_failed"),
+        F.posexplode_outer("_records").alias("pos", "_rec"),
+    )
+    first_of_response = F.col("pos").isNull() | (F.col("pos") == 0)
+    ok = F.col("_rec").isNotNull() & accepted_record(F.col("_rec"))
+    per_key = rows.select(
+        "run_id", first_of_response.alias("_first"), (first_of_response & F.col("_failed")).alias("_fail"),
+        ok.alias("_ok"), F.when(ok, record_key(F.col("_rec"))).alias(KEY),
+    ).groupBy("run_id", KEY).agg(
+        F.count_if("_first").alias("_responses"), F.count_if("_fail").alias("_failed"),
+        F.count_if("_ok").alias("_records"),
     )
-    recs = accepted(conformed(responses.join(req, "request_id"), ("run_id",)))
-    per_rec = recs.groupBy("run_id").agg(F.count("*").alias("records"))
-    stored = history.select(F.trim(KEY).alias(KEY)).distinct().withColumn("_stored", F.lit(True))
-    matches = recs.select("run_id", KEY).distinct().join(stored, KEY, "left")
-    per_match = matches.groupBy("run_id").agg(
-        F.count("*").alias("matches"),
-        F.count_if(F.col("_stored").isNull()).cast("bigint").alias("unstored"),
+    stored = stored_keys(history)
+    marked = per_key.join(stored, per_key[KEY] == stored["_key"], "left")
+    per_run = marked.groupBy("run_id").agg(
+        F.sum("_responses").alias("responses"), F.sum("_failed").alias("failed"),
+        F.sum("_records").alias("records"), F.count(KEY).alias("matches"),
+        F.count_if(F.col(KEY).isNotNull() & F.col("_key").isNull()).alias("unstored"),
     )
-    out = per_req.join(per_resp, "run_id", "left").join(per_rec, "run_id", "left").join(per_match, "run_id", "left")
+    out = per_req.join(per_run, "run_id", "left")
     return out.select(
         "run_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -231,16 +244,22 @@ def unknown_fields_report(responses: DataFrame) -> DataFrame:
 
 
 def score_corrections(responses: DataFrame) -> DataFrame:
-    """Matches whose (home, away) score changed between polls: first and last seen score."""
+    """Matches whose (home, away) score changed between polls: first and last seen score.
+
+    One decode: observations aggregate per (match, score pair) keeping the pair's first
+    and last sighting, then per match.
+    """
     obs = observations(responses).select(
         KEY, "fetched_at", "response_id", "pos",
         int_from_text("inthomescore").alias("_h"), F.col("intawayscore").alias("_a"),
     )
-    pairs = obs.select(KEY, "_h", "_a").distinct().groupBy(KEY).agg(F.count("*").alias("versions"))
-    ends = obs.groupBy(KEY).agg(
-        F.min(_ordering("_h", "_a")).alias("_first"), F.max(_ordering("_h", "_a")).alias("_last")
+    per_pair = obs.groupBy(KEY, "_h", "_a").agg(
+        F.min(_ordering("_h", "_a")).alias("_f"), F.max(_ordering("_h", "_a")).alias("_l")
+    )
+    ends = per_pair.groupBy(KEY).agg(
+        F.count("*").alias("versions"), F.min("_f").alias("_first"), F.max("_l").alias("_last")
     )
-    return ends.join(pairs.where(F.col("versions") >= 2), KEY).select(
+    return ends.where(F.col("versions") >= 2).select(
         KEY,
         F.col("_first._h").alias("first_home"), F.col("_first._a").alias("first_away"),
         F.col("_last._h").alias("last_home"), F.col("_last._a").alias("last_away"),

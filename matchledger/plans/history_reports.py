@@ -129,41 +129,96 @@ def recent_form(history: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+_STREAK_SCHEMA = "idhometeam string, streak int, start_date date, end_date date"
+
+
+def _fold_month_runs(pdf):
+    """Join one team's monthly loss-run summaries, in month order, into its longest run."""
+    import pandas as pd
+
+    best = None  # (length, start key, start date, end date)
+
+    def offer(length, key, start, end):
+        nonlocal best
+        if length > 0 and (best is None or length > best[0] or (length == best[0] and key < best[1])):
+            best = (length, key, start, end)
+
+    run, run_key, run_start, run_end = 0, None, None, None
+    for r in pdf.sort_values("month").itertuples(index=False):
+        offer(r.best_len, (r.best_date, r.best_id), r.best_date, r.best_end)
+        if r.all_loss:
+            if run == 0:
+                run_key, run_start = (r.first_date, r.first_id), r.first_date
+            run, run_end = run + r.n, r.last_date
+            continue
+        if run > 0:
+            if r.prefix > 0:
+                offer(run + r.prefix, run_key, run_start, r.prefix_end)
+            else:
+                offer(run, run_key, run_start, run_end)
+        run = r.suffix
+        run_key, run_start, run_end = (r.suffix_date, r.suffix_id), r.suffix_date, r.last_date
+    if run > 0:
+        offer(run, run_key, run_start, run_end)
+    team = pdf["team"].iloc[0]
+    rows = [] if best is None else [(team, int(best[0]), best[2], best[3])]
+    return pd.DataFrame(rows, columns=["idhometeam", "streak", "start_date", "end_date"])
+
+
 def home_loss_streaks(history: DataFrame) -> DataFrame:
     """Each team's longest run of consecutive home losses, with its first and last date.
 
-    Runs are found with the gaps-and-islands rule: within a team's ordered matches, a
-    loss's island id is its match number minus its loss number. Ties go to the earliest run.
+    Matches order by date, then id. Runs are found per team and calendar month (windows
+    over small groups, so a club with a large share of all matches is spread over many
+    tasks), summarised as leading run, trailing run and longest run per month, and the
+    months of one team are then joined in order. Ties go to the earliest run.
     """
     s = (
         scored(dedupe_history(history))
         .where(F.col("dateevent").isNotNull())
-        .select(F.trim("idhometeam").alias("idhometeam"), "dateevent", "idevent",
-                (F.col("_outcome") == "L").alias("_loss"))
+        .select(F.trim("idhometeam").alias("team"), F.trunc("dateevent", "month").alias("month"),
+                "dateevent", "idevent", (F.col("_outcome") == "L").alias("_loss"))
     )
     order = [F.col("dateevent"), F.col("idevent")]
-    w_all = Window.partitionBy("idhometeam").orderBy(*order)
-    w_kind = Window.partitionBy("idhometeam", "_loss").orderBy(*order)
-    losses = (
-        s.withColumn("_n", F.row_number().over(w_all))
-        .withColumn("_k", F.row_number().over(w_kind))
-        .where(F.col("_loss"))
-        .withColumn("_island", F.col("_n") - F.col("_k"))
+    w_all = Window.partitionBy("team", "month").orderBy(*order)
+    w_kind = Window.partitionBy("team", "month", "_loss").orderBy(*order)
+    rows = s.withColumn("_n", F.row_number().over(w_all)).withColumn("_k", F.row_number().over(w_kind))
+    months = rows.groupBy("team", "month").agg(
+        F.count("*").alias("n"),
+        F.min(F.struct("dateevent", "idevent")).alias("_first"),
+        F.max("dateevent").alias("last_date"),
+        F.count_if(F.col("_loss")).alias("_losses"),
+    )
+    runs = rows.where("_loss").groupBy("team", "month", (F.col("_n") - F.col("_k")).alias("_island")).agg(
+        F.count("*").alias("len"),
+        F.min("_n").alias("first_n"),
+        F.max("_n").alias("last_n"),
+        F.min(F.struct("dateevent", "idevent")).alias("start"),
+        F.max("dateevent").alias("end"),
     )
-    runs = losses.groupBy("idhometeam", "_island").agg(
-        F.count("*").cast("int").alias("streak"),
-        F.min("_n").alias("_first"),
-        F.min("dateevent").alias("start_date"),
-        F.max("dateevent").alias("end_date"),
+    sizes = months.select(F.col("team").alias("_t"), F.col("month").alias("_m"), "n")
+    runs = runs.join(sizes, runs["team"].eqNullSafe(sizes["_t"]) & (runs["month"] == sizes["_m"]))
+    per_month = runs.groupBy("team", "month").agg(
+        F.min(F.struct((-F.col("len")).alias("neg"), F.col("first_n"), F.col("start"), F.col("end"))).alias("_best"),
+        F.max(F.when(F.col("first_n") == 1, F.struct("len", "end"))).alias("_prefix"),
+        F.max(F.when(F.col("last_n") == F.col("n"), F.struct("len", "start"))).alias("_suffix"),
     )
-    best = runs.groupBy("idhometeam").agg(
-        F.min(F.struct((-F.col("streak")).alias("neg"), F.col("_first"), F.col("start_date"),
-                       F.col("end_date"))).alias("b")
+    per_month = per_month.withColumnsRenamed({"team": "_t", "month": "_m"})
+    joined = months.join(
+        per_month, months["team"].eqNullSafe(per_month["_t"]) & (months["month"] == per_month["_m"]), "left"
     )
-    return best.select(
-        "idhometeam", (-F.col("b.neg")).cast("int").alias("streak"),
-        F.col("b.start_date").alias("start_date"), F.col("b.end_date").alias("end_date"),
+    summary = joined.select(
+        "team", "month", "n", "last_date",
+        (F.col("_losses") == F.col("n")).alias("all_loss"),
+        F.col("_first.dateevent").alias("first_date"), F.col("_first.idevent").alias("first_id"),
+        F.coalesce(-F.col("_best.neg"), F.lit(0)).cast("int").alias("best_len"),
+        F.col("_best.start.dateevent").alias("best_date"), F.col("_best.start.idevent").alias("best_id"),
+        F.col("_best.end").alias("best_end"),
+        F.coalesce(F.col("_prefix.len"), F.lit(0)).cast("int").alias("prefix"), F.col("_prefix.end").alias("prefix_end"),
+        F.coalesce(F.col("_suffix.len"), F.lit(0)).cast("int").alias("suffix"),
+        F.col("_suffix.start.dateevent").alias("suffix_date"), F.col("_suffix.start.idevent").alias("suffix_id"),
     )
+    return summary.groupBy("team").applyInPandas(_fold_month_runs, _STREAK_SCHEMA)
 
 
 def attendance_by_venue_season(history: DataFrame) -> DataFrame:
