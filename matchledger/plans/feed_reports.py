@@ -127,7 +127,7 @@ def run_summary(requests: DataFrame, responses: DataFrame, history: DataFrame) -
     """
     req = requests.select("request_id", "run_id")
     per_req = req.groupBy("run_id").agg(F.count("*").alias("requests"))
-    env = with_envelope(responses.join(req, "request_id"))
+    env = with_envelope(responses.select("request_id", "status", "body").join(req, "request_id"))
     rows = env.select(
         "run_id", F.col("error_reason").isNotNull().alias("_failed"),
         F.posexplode_outer("_records").alias("pos", "_rec"),

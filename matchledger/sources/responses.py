@@ -71,7 +71,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:
-    """Add ``_records`` (the decoded array, only for status 200) and ``error_reason``."""
+    """Add ``_records`` (the decoded array, only for status 200) and ``error_reason``.
+
+    Select the columns you need first: the decoded columns are fenced, and columns carried
+    through the fence are read even when unused later.
+    """
     responses = spread(responses)
     return fence(
         responses.withColumn("_records", F.when(F.col("status") == 200, record_maps("body"))).withColumn(
@@ -83,7 +87,7 @@ def with_envelope(responses: DataFrame) -> DataFrame:
 def response_errors(responses: DataFrame, template: str = DEFAULT_ERROR_TEMPLATE) -> DataFrame:
     """Responses that cannot deliver records, with the reason and the failure text."""
     return (
-        with_envelope(responses)
+        with_envelope(responses.select("response_id", "request_id", "status", "body", "error"))
         .where(F.col("error_reason").isNotNull())
         .select(
             "response_id",
@@ -99,7 +103,8 @@ def response_errors(responses: DataFrame, template: str = DEFAULT_ERROR_TEMPLATE
 
 def exploded_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record object: ``response_id``, ``pos``, ``_rec`` (the map) and ``keep``."""
-    env = with_envelope(responses)
+    cols = list(dict.fromkeys(["response_id", "status", "body", *keep]))
+    env = with_envelope(responses.select(*cols))
     # The outer form keeps the optimizer from copying the decode into an inferred
     # "non-empty array" filter, which would parse every body again.
     return (
