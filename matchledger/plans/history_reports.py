@@ -129,40 +129,55 @@ def recent_form(history: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-_STREAK_SCHEMA = "idhometeam string, streak int, start_date date, end_date date"
-
-
-def _fold_month_runs(pdf):
-    """Join one team's monthly loss-run summaries, in month order, into its longest run."""
-    import pandas as pd
-
-    best = None  # (length, start key, start date, end date)
-
-    def offer(length, key, start, end):
-        nonlocal best
-        if length > 0 and (best is None or length > best[0] or (length == best[0] and key < best[1])):
-            best = (length, key, start, end)
-
-    run, run_key, run_start, run_end = 0, None, None, None
-    for r in pdf.sort_values("month").itertuples(index=False):
-        offer(r.best_len, (r.best_date, r.best_id), r.best_date, r.best_end)
-        if r.all_loss:
-            if run == 0:
-                run_key, run_start = (r.first_date, r.first_id), r.first_date
-            run, run_end = run + r.n, r.last_date
-            continue
-        if run > 0:
-            if r.prefix > 0:
-                offer(run + r.prefix, run_key, run_start, r.prefix_end)
-            else:
-                offer(run, run_key, run_start, run_end)
-        run = r.suffix
-        run_key, run_start, run_end = (r.suffix_date, r.suffix_id), r.suffix_date, r.last_date
-    if run > 0:
-        offer(run, run_key, run_start, run_end)
-    team = pdf["team"].iloc[0]
-    rows = [] if best is None else [(team, int(best[0]), best[2], best[3])]
-    return pd.DataFrame(rows, columns=["idhometeam", "streak", "start_date", "end_date"])
+_KEY_TYPE = "struct<dateevent:date,idevent:string>"
+
+
+def _run_state(bl, bk, bs, be, rl, rk, rs, re):
+    """Fold state: best run (length, start key, start, end) and the run still open."""
+    return F.struct(
+        bl.cast("int").alias("bl"), bk.cast(_KEY_TYPE).alias("bk"), bs.cast("date").alias("bs"),
+        be.cast("date").alias("be"), rl.cast("int").alias("rl"), rk.cast(_KEY_TYPE).alias("rk"),
+        rs.cast("date").alias("rs"), re.cast("date").alias("re"),
+    )
+
+
+def _offered(acc, length, key, start, end):
+    """The best-run fields after offering a run: longer wins, on equal length the earlier start."""
+    better = (length > 0) & ((length > acc["bl"]) | ((length == acc["bl"]) & (key < acc["bk"])))
+
+    def pick(new, old):
+        return F.when(better, new).otherwise(old)
+
+    return pick(length, acc["bl"]), pick(key, acc["bk"]), pick(start, acc["bs"]), pick(end, acc["be"])
+
+
+def _key(date, idevent):
+    return F.struct(date.alias("dateevent"), idevent.alias("idevent"))
+
+
+def _step(acc, m):
+    """Fold one month (in order): extend the open run, or close it and open the next."""
+    open_run = acc["rl"] > 0
+    # A month of losses only extends the open run (or opens one at its first match).
+    extended = _run_state(
+        acc["bl"], acc["bk"], acc["bs"], acc["be"], acc["rl"] + m["n"],
+        F.when(open_run, acc["rk"]).otherwise(_key(m["first_date"], m["first_id"])),
+        F.when(open_run, acc["rs"]).otherwise(m["first_date"]), m["last_date"],
+    )
+    # Otherwise the open run ends in this month's leading losses (if any), and the month's
+    # trailing losses open the next run.
+    best = _offered(
+        acc, F.when(open_run, acc["rl"] + m["prefix"]).otherwise(F.lit(0)), acc["rk"], acc["rs"],
+        F.when(m["prefix"] > 0, m["prefix_end"]).otherwise(acc["re"]),
+    )
+    closed = _run_state(*best, m["suffix"], _key(m["suffix_date"], m["suffix_id"]), m["suffix_date"],
+                        m["last_date"])
+    return F.when(m["all_loss"], extended).otherwise(closed)
+
+
+def _finish(acc):
+    bl, bk, bs, be = _offered(acc, acc["rl"], acc["rk"], acc["rs"], acc["re"])
+    return F.struct(bl.alias("bl"), bk.alias("bk"), bs.alias("bs"), be.alias("be"))
 
 
 def home_loss_streaks(history: DataFrame) -> DataFrame:
@@ -170,8 +185,9 @@ def home_loss_streaks(history: DataFrame) -> DataFrame:
 
     Matches order by date, then id. Runs are found per team and calendar month (windows
     over small groups, so a club with a large share of all matches is spread over many
-    tasks), summarised as leading run, trailing run and longest run per month, and the
-    months of one team are then joined in order. Ties go to the earliest run.
+    tasks), summarised as leading run, trailing run and longest run per month; one team's
+    months (one small row each) are then folded in order with ``aggregate``, which joins
+    runs that cross month ends. Ties go to the earliest run.
     """
     s = (
         scored(dedupe_history(history))
@@ -218,7 +234,24 @@ def home_loss_streaks(history: DataFrame) -> DataFrame:
         F.coalesce(F.col("_suffix.len"), F.lit(0)).cast("int").alias("suffix"),
         F.col("_suffix.start.dateevent").alias("suffix_date"), F.col("_suffix.start.idevent").alias("suffix_id"),
     )
-    return summary.groupBy("team").applyInPandas(_fold_month_runs, _STREAK_SCHEMA)
+    months_in_order = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in summary.columns if c != "team"])))
+    start = _run_state(F.lit(0), F.lit(None).cast(_KEY_TYPE), F.lit(None).cast("date"), F.lit(None).cast("date"),
+                       F.lit(0), F.lit(None).cast(_KEY_TYPE), F.lit(None).cast("date"), F.lit(None).cast("date"))
+    inside = F.when(F.col("best_len") > 0, F.struct(
+        (-F.col("best_len")).alias("neg"), _key(F.col("best_date"), F.col("best_id")).alias("k"),
+        F.col("best_date").alias("s"), F.col("best_end").alias("e")))
+    per_team = summary.groupBy("team").agg(
+        F.aggregate(months_in_order, start, _step, _finish).alias("_x"), F.min(inside).alias("_i"),
+    )
+    # Runs within one month compete with runs crossing month ends.
+    cross_wins = F.col("_i").isNull() | (F.col("_x.bl") > -F.col("_i.neg")) | (
+        (F.col("_x.bl") == -F.col("_i.neg")) & (F.col("_x.bk") < F.col("_i.k")))
+    length = F.when(cross_wins, F.col("_x.bl")).otherwise(-F.col("_i.neg"))
+    return per_team.select(
+        F.col("team").alias("idhometeam"), length.cast("int").alias("streak"),
+        F.when(cross_wins, F.col("_x.bs")).otherwise(F.col("_i.s")).alias("start_date"),
+        F.when(cross_wins, F.col("_x.be")).otherwise(F.col("_i.e")).alias("end_date"),
+    ).where(F.col("streak") > 0)
 
 
 def attendance_by_venue_season(history: DataFrame) -> DataFrame:

@@ -114,3 +114,12 @@ def test_spectator_quantiles_within_rank_error(spark):
         for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90"), (0.99, "p99")):
             lo, hi = np.searchsorted(vals, row[col], "left"), np.searchsorted(vals, row[col], "right")
             assert lo - 0.01 * len(vals) <= q * len(vals) <= hi + 0.01 * len(vals)
+
+
+def test_built_urls_equal_landed_urls(spark):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.01")
+    landed = spark.read.parquet(f"{base}/feed_responses.parquet").select("request_id", F.col("url").alias("landed"))
+    joined = jobs.build_url(spark, base).join(landed, "request_id")
+    assert joined.count() > 0 and joined.where(F.col("url") != F.col("landed")).count() == 0
