@@ -59,7 +59,8 @@ def team_components(matches: DataFrame, max_rounds: int = 50) -> DataFrame:
     """``team, component``: teams linked by any match share the least team id as label.
 
     Each round is one join and one grouped ``min`` over the edges; the lineage is cut
-    with a checkpoint every round, and rounds stop when no label changes.
+    with a checkpoint every round, and rounds stop when no label changes (read from a
+    flag stored with the checkpointed labels, so the test needs no further join).
     """
     edges = matches.select(F.col("home").alias("a"), F.col("away").alias("b")).distinct()
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -71,12 +72,12 @@ def team_components(matches: DataFrame, max_rounds: int = 50) -> DataFrame:
             F.min("label").alias("cand")
         )
         nxt = labels.join(spread, labels["team"] == spread["a"], "left").select(
-            "team", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+            "team",
+            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("moved"),
         ).checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "team").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
+        changed = nxt.where("moved").limit(1).count()
+        labels = nxt.drop("moved")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

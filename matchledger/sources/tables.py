@@ -109,12 +109,13 @@ def append_clustered_by_name(df: DataFrame, path: str, by: str = "dateevent") ->
 def write_partitioned_by_season(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one directory per ``strseason`` value, rows in each file sorted by date.
 
-    Range partitioning on (season, date) spreads a large season over many tasks instead of
-    sending a whole season to one task; null seasons get their own directory.
+    Range partitioning on (season, date, event id) spreads a large season, and even a
+    single date holding many matches, over many tasks instead of sending it to one task;
+    null seasons get their own directory.
     """
     order = [F.col("strseason").asc_nulls_first(), F.col("dateevent").asc_nulls_first()]
     (
-        df.repartitionByRange(*order)
+        df.repartitionByRange(*order, F.col("idevent").asc_nulls_first())
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy("strseason")
