@@ -7,7 +7,7 @@ Scores are read as integers: the home score is stored as text and is trimmed fir
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.scores import outcome_from_text, outcome_literal
@@ -189,42 +189,67 @@ def home_loss_streaks(history: DataFrame) -> DataFrame:
     months (one small row each) are then folded in order with ``aggregate``, which joins
     runs that cross month ends. Ties go to the earliest run.
     """
+    return _longest_home_loss_runs(history, {})
+
+
+def home_loss_streaks_by_season(history: DataFrame) -> DataFrame:
+    """Each team's longest run of consecutive home losses within each season.
+
+    The same runs as ``home_loss_streaks``, but a run ends with its season (``strseason``
+    as stored; a null season is its own group). Columns: ``idhometeam``, ``strseason``,
+    ``streak``, ``start_date``, ``end_date``; team-seasons without a home loss are absent.
+    """
+    return _longest_home_loss_runs(history, {"strseason": F.col("strseason")})
+
+
+def _same(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
+    cond = None
+    for a, b in pairs:
+        c = left[a].eqNullSafe(right[b])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _longest_home_loss_runs(history: DataFrame, extra: dict[str, Column]) -> DataFrame:
+    """Longest home losing run per trimmed home team and the ``extra`` grouping columns."""
+    groups = ["team", *extra]
     s = (
         scored(dedupe_history(history))
         .where(F.col("dateevent").isNotNull())
-        .select(F.trim("idhometeam").alias("team"), F.trunc("dateevent", "month").alias("month"),
+        .select(F.trim("idhometeam").alias("team"), *[c.alias(n) for n, c in extra.items()],
+                F.trunc("dateevent", "month").alias("month"),
                 "dateevent", "idevent", (F.col("_outcome") == "L").alias("_loss"))
     )
     order = [F.col("dateevent"), F.col("idevent")]
-    w_all = Window.partitionBy("team", "month").orderBy(*order)
-    w_kind = Window.partitionBy("team", "month", "_loss").orderBy(*order)
+    w_all = Window.partitionBy(*groups, "month").orderBy(*order)
+    w_kind = Window.partitionBy(*groups, "month", "_loss").orderBy(*order)
     rows = s.withColumn("_n", F.row_number().over(w_all)).withColumn("_k", F.row_number().over(w_kind))
-    months = rows.groupBy("team", "month").agg(
+    months = rows.groupBy(*groups, "month").agg(
         F.count("*").alias("n"),
         F.min(F.struct("dateevent", "idevent")).alias("_first"),
         F.max("dateevent").alias("last_date"),
         F.count_if(F.col("_loss")).alias("_losses"),
     )
-    runs = rows.where("_loss").groupBy("team", "month", (F.col("_n") - F.col("_k")).alias("_island")).agg(
+    runs = rows.where("_loss").groupBy(*groups, "month", (F.col("_n") - F.col("_k")).alias("_island")).agg(
         F.count("*").alias("len"),
         F.min("_n").alias("first_n"),
         F.max("_n").alias("last_n"),
         F.min(F.struct("dateevent", "idevent")).alias("start"),
         F.max("dateevent").alias("end"),
     )
-    sizes = months.select(F.col("team").alias("_t"), F.col("month").alias("_m"), "n")
-    runs = runs.join(sizes, runs["team"].eqNullSafe(sizes["_t"]) & (runs["month"] == sizes["_m"]))
-    per_month = runs.groupBy("team", "month").agg(
+    keys = [*groups, "month"]
+    renamed = {k: f"_{k}" for k in keys}
+    sizes = months.select(*[F.col(k).alias(renamed[k]) for k in keys], "n")
+    runs = runs.join(sizes, _same(runs, sizes, list(renamed.items()))).drop(*renamed.values())
+    per_month = runs.groupBy(*keys).agg(
         F.min(F.struct((-F.col("len")).alias("neg"), F.col("first_n"), F.col("start"), F.col("end"))).alias("_best"),
         F.max(F.when(F.col("first_n") == 1, F.struct("len", "end"))).alias("_prefix"),
         F.max(F.when(F.col("last_n") == F.col("n"), F.struct("len", "start"))).alias("_suffix"),
     )
-    per_month = per_month.withColumnsRenamed({"team": "_t", "month": "_m"})
-    joined = months.join(
-        per_month, months["team"].eqNullSafe(per_month["_t"]) & (months["month"] == per_month["_m"]), "left"
-    )
+    per_month = per_month.withColumnsRenamed(renamed)
+    joined = months.join(per_month, _same(months, per_month, list(renamed.items())), "left")
     summary = joined.select(
-        "team", "month", "n", "last_date",
+        *groups, "month", "n", "last_date",
         (F.col("_losses") == F.col("n")).alias("all_loss"),
         F.col("_first.dateevent").alias("first_date"), F.col("_first.idevent").alias("first_id"),
         F.coalesce(-F.col("_best.neg"), F.lit(0)).cast("int").alias("best_len"),
@@ -234,13 +259,13 @@ def home_loss_streaks(history: DataFrame) -> DataFrame:
         F.coalesce(F.col("_suffix.len"), F.lit(0)).cast("int").alias("suffix"),
         F.col("_suffix.start.dateevent").alias("suffix_date"), F.col("_suffix.start.idevent").alias("suffix_id"),
     )
-    months_in_order = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in summary.columns if c != "team"])))
+    months_in_order = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in summary.columns if c not in groups])))
     start = _run_state(F.lit(0), F.lit(None).cast(_KEY_TYPE), F.lit(None).cast("date"), F.lit(None).cast("date"),
                        F.lit(0), F.lit(None).cast(_KEY_TYPE), F.lit(None).cast("date"), F.lit(None).cast("date"))
     inside = F.when(F.col("best_len") > 0, F.struct(
         (-F.col("best_len")).alias("neg"), _key(F.col("best_date"), F.col("best_id")).alias("k"),
         F.col("best_date").alias("s"), F.col("best_end").alias("e")))
-    per_team = summary.groupBy("team").agg(
+    per_team = summary.groupBy(*groups).agg(
         F.aggregate(months_in_order, start, _step, _finish).alias("_x"), F.min(inside).alias("_i"),
     )
     # Runs within one month compete with runs crossing month ends.
@@ -248,7 +273,7 @@ def home_loss_streaks(history: DataFrame) -> DataFrame:
         (F.col("_x.bl") == -F.col("_i.neg")) & (F.col("_x.bk") < F.col("_i.k")))
     length = F.when(cross_wins, F.col("_x.bl")).otherwise(-F.col("_i.neg"))
     return per_team.select(
-        F.col("team").alias("idhometeam"), length.cast("int").alias("streak"),
+        F.col("team").alias("idhometeam"), *extra, length.cast("int").alias("streak"),
         F.when(cross_wins, F.col("_x.bs")).otherwise(F.col("_i.s")).alias("start_date"),
         F.when(cross_wins, F.col("_x.be")).otherwise(F.col("_i.e")).alias("end_date"),
     ).where(F.col("streak") > 0)

@@ -137,6 +137,21 @@ SELECT team AS idhometeam, CAST(streak AS INTEGER) AS streak, start_date, end_da
 WHERE k = 1
 """
 
+HOME_LOSS_STREAKS_BY_SEASON_SQL = f"""
+WITH s AS (
+  SELECT trim(idhometeam) AS team, strseason, dateevent, idevent, outcome = 'L' AS loss,
+         row_number() OVER (PARTITION BY trim(idhometeam), strseason ORDER BY dateevent, idevent) AS n
+  FROM ({SCORED_MATCHES_SQL}) x WHERE dateevent IS NOT NULL),
+l AS (
+  SELECT *, n - row_number() OVER (PARTITION BY team, strseason ORDER BY n) AS island FROM s WHERE loss),
+runs AS (
+  SELECT team, strseason, island, count(*) AS streak, min(n) AS first_n, min(dateevent) AS start_date,
+         max(dateevent) AS end_date FROM l GROUP BY team, strseason, island)
+SELECT team AS idhometeam, strseason, CAST(streak AS INTEGER) AS streak, start_date, end_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY team, strseason ORDER BY streak DESC, first_n) AS k FROM runs) b
+WHERE k = 1
+"""
+
 ATTENDANCE_BY_VENUE_SEASON_SQL = f"""
 SELECT strvenue, strseason, count(*) AS matches, avg(intspectators) AS avg_spectators,
        max(intspectators) AS max_spectators, CAST(sum(intspectators) AS BIGINT) AS total_spectators

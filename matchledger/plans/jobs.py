@@ -303,6 +303,11 @@ def home_loss_streaks(spark: SparkSession, base: str) -> DataFrame:
     return hist.home_loss_streaks(Tables(spark, base).match_history)
 
 
+def home_loss_streaks_by_season(spark: SparkSession, base: str) -> DataFrame:
+    """Each team's longest home losing run within each season."""
+    return hist.home_loss_streaks_by_season(Tables(spark, base).match_history)
+
+
 def attendance_by_venue_season(spark: SparkSession, base: str) -> DataFrame:
     """Crowd sizes per venue and season."""
     return hist.attendance_by_venue_season(Tables(spark, base).match_history)

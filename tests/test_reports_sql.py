@@ -28,6 +28,7 @@ CASES = {
     "relabel_history": HS.RELABELLED_HISTORY_SQL,
     "recent_form": HS.RECENT_FORM_SQL,
     "home_loss_streaks": HS.HOME_LOSS_STREAKS_SQL,
+    "home_loss_streaks_by_season": HS.HOME_LOSS_STREAKS_BY_SEASON_SQL,
     "attendance_by_venue_season": HS.ATTENDANCE_BY_VENUE_SEASON_SQL,
     "conflicting_duplicates": HS.CONFLICTING_DUPLICATES_SQL,
     "team_name_variants": HS.TEAM_NAME_VARIANTS_SQL,
