@@ -9,6 +9,7 @@ committed micro-batch.
 * ``start_loss_alerts``     - alerts for lost matches, at most one per match ever
 * ``start_run_metrics``     - per-run counters, updated as late responses arrive
 * ``start_distinct_matches``- register of every match id with first/last sighting
+  (update mode; ``read_register`` gives the current register)
 
 Sinks that write tables use ``foreachBatch``, which is at-least-once; each batch
 function is idempotent (anti-joins against what is already written), so a replayed
@@ -158,5 +159,35 @@ def match_sightings(responses: DataFrame) -> DataFrame:
 def start_distinct_matches(
     spark: SparkSession, responses: DataFrame, register_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the register of every match id ever seen in the feed."""
-    return _start(match_sightings(responses), checkpoint, _overwrite(register_path), "complete", available_now)
+    """Maintain the register of every match id ever seen in the feed (read it with ``read_register``).
+
+    The stream runs in update mode: a micro-batch writes only the ids it saw, with their
+    running first/last sighting and poll count, into its own ``batch_id=<n>`` folder
+    (overwritten when a batch is replayed). The sink's cost follows the batch, not the
+    number of matches ever seen.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{register_path.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(match_sightings(responses), checkpoint, write, "update", available_now)
+
+
+REGISTER_SCHEMA = "idevent STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, polls BIGINT"
+
+
+def read_register(spark: SparkSession, register_path: str) -> DataFrame:
+    """The current register: one row per match id from the batches written so far.
+
+    Each batch holds running values, and all three only grow (or, for ``first_seen``,
+    only shrink), so the current row is a plain grouped min/max over every batch.
+    """
+    from matchledger.sources.tables import table_exists
+
+    if not table_exists(spark, register_path):
+        return spark.createDataFrame([], REGISTER_SCHEMA)
+    return spark.read.parquet(register_path).groupBy(KEY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("polls").cast("bigint").alias("polls"),
+    )

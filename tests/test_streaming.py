@@ -57,7 +57,7 @@ def test_monitors_equal_batch_results(spark, workdir):
 
     stream = feed_stream.landed_responses(spark, landing, max_files_per_trigger=1)
     feed_stream.start_distinct_matches(spark, stream, f"{workdir}/register", f"{workdir}/ck2").awaitTermination()
-    register = {r.idevent: r.polls for r in spark.read.parquet(f"{workdir}/register").collect()}
+    register = {r.idevent: r.polls for r in feed_stream.read_register(spark, f"{workdir}/register").collect()}
     batch = observations(responses_df(spark, rows)).groupBy("idevent").agg(F.countDistinct("response_id"))
     assert register == {r[0]: r[1] for r in batch.collect()}
 
@@ -74,3 +74,20 @@ def test_loss_alerts_once_per_match_across_restarts(spark, workdir):
     feed_stream.start_loss_alerts(spark, stream, outbox, f"{workdir}/ck", ["7"]).awaitTermination()
     sent = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
     assert sorted(r.idevent for r in sent.collect()) == ["1003", "1005"]
+
+
+def test_register_survives_restart(spark, workdir):
+    landing, register = f"{workdir}/landing", f"{workdir}/register"
+    assert feed_stream.read_register(spark, register).count() == 0
+    batches = _rows(400)
+    _land(spark, landing, batches[0])
+    stream = feed_stream.landed_responses(spark, landing, max_files_per_trigger=1)
+    feed_stream.start_distinct_matches(spark, stream, register, f"{workdir}/ck").awaitTermination()
+    for b in batches[1:]:
+        _land(spark, landing, b)
+    stream = feed_stream.landed_responses(spark, landing, max_files_per_trigger=1)
+    feed_stream.start_distinct_matches(spark, stream, register, f"{workdir}/ck").awaitTermination()
+    got = {r.idevent: r.polls for r in feed_stream.read_register(spark, register).collect()}
+    rows = [r for b in batches for r in b]
+    want = observations(responses_df(spark, rows)).groupBy("idevent").agg(F.countDistinct("response_id"))
+    assert got == {r[0]: r[1] for r in want.collect()}
