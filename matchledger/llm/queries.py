@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.llm import decontamination, language_id, license_scan, packing, token_counts, token_files
+from matchledger.llm import decontamination, language_id, license_scan, packing, substring_dedup, token_counts, token_files
 from matchledger.llm.storage import new_path
 from matchledger.sources.tables import read_table
 
@@ -53,3 +53,11 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
     path = new_path(spark, "tokens")
     token_files.write_tokens(read_table(spark, base, "documents"), path, end_id=2)
     return token_files.read_tokens(spark, path, digest=True)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the runs of 13 words or more that an earlier one has."""
+    docs = substring_dedup.without_repeats(read_table(spark, base, "documents").select("doc_id", "text"), width=13)
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["length"])
+    return docs.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.trim(spaced), 256).alias("kept_sha256"))

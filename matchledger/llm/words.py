@@ -116,12 +116,13 @@ class WordBatch:
     """The word hashes of many texts in one array, with each text's share of it.
 
     ``first[i]`` is the position of text i's first word; ``first[i + 1]`` ends it. ``at``
-    holds where each word starts in ``data``.
+    holds where each word starts in ``data``, and ``begin`` where each text does.
     """
 
     def __init__(self, texts: list[bytes]):
         self.data = b" ".join(texts)
         ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.zeros(0, np.int64)
+        self.begin = np.r_[0, ends]
         self.words, self.at = word_hashes(self.data)
         self.first = np.r_[0, np.searchsorted(self.at, ends)].astype(np.int64)
 
