@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.llm import decontamination, language_id, license_scan, packing, substring_dedup, token_counts, token_files
+from matchledger.llm import decontamination, html_text, language_id, license_scan, packing, substring_dedup, token_counts, token_files
 from matchledger.llm.storage import new_path
 from matchledger.sources.tables import read_table
 
@@ -61,3 +61,9 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["length"])
     return docs.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every landed page."""
+    pages = html_text.with_main_text(read_table(spark, base, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
