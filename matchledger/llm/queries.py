@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.llm import decontamination, html_text, language_id, license_scan, packing, substring_dedup, token_counts, token_files
+from matchledger.llm import decontamination, html_text, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, token_files
 from matchledger.llm.storage import new_path
 from matchledger.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every landed page."""
     pages = html_text.with_main_text(read_table(spark, base, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles alike in 0.8 or more."""
+    return near_dedup.duplicate_groups(read_table(spark, base, "documents"), similarity=0.8, width=5)
