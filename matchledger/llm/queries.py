@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.llm import decontamination, html_text, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, token_files
+from matchledger.llm import decontamination, embedding_dedup, html_text, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, token_files
 from matchledger.llm.storage import new_path
 from matchledger.sources.tables import read_table
 
@@ -72,3 +72,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles alike in 0.8 or more."""
     return near_dedup.duplicate_groups(read_table(spark, base, "documents"), similarity=0.8, width=5)
+
+
+def linked_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links and component of every vector: same label and a cosine of 0.98 or more."""
+    return embedding_dedup.linked_vectors(read_table(spark, base, "embeddings"), cosine=0.98)
