@@ -25,6 +25,10 @@ MOST_CENTRES = 16_384
 #: Neighbours kept in a graph, and how much nearer a kept one must lie to stand in for another.
 DEGREE = 24
 ALPHA = 1.2
+#: Links searched from a vector, those in reverse included.
+MOST_LINKS = 72
+#: Queries, and pairs of vectors, worked on at a time; they bound a task's memory.
+_QUERIES, _PAIRS = 256, 1 << 14
 #: Share of a sample's links that searches must find before they count as wide enough.
 RECALL = 0.99
 _SAMPLE = 64
@@ -54,22 +58,23 @@ def build_graph(x: np.ndarray) -> np.ndarray:
 
 
 def _with_back_links(graph: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """The graph with each link also in reverse and a few random ones, as wide lists."""
+    """The graph with a few random links and links in reverse, up to ``MOST_LINKS`` for a vector."""
     n = len(graph)
     a, k = np.nonzero(graph >= 0)
     b = graph[a, k]
     far = chance.integers(0, n, (n, 4))
-    frm, to = np.r_[a, b, np.repeat(np.arange(n), 4)], np.r_[b, a, far.ravel()]
+    frm, to = np.r_[a, np.repeat(np.arange(n), 4), b], np.r_[b, far.ravel(), a]
     order = np.argsort(frm, kind="stable")
     frm, to = frm[order], to[order]
     place = np.arange(len(frm)) - np.searchsorted(frm, frm)
-    out = np.full((n, int(place.max()) + 1), -1, np.int64)
-    out[frm, place] = to
+    kept = place < MOST_LINKS
+    out = np.full((n, min(MOST_LINKS, int(place.max()) + 1)), -1, np.int64)
+    out[frm[kept], place[kept]] = to[kept]
     return out
 
 
-def search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float, width: int) -> np.ndarray:
-    """Which vectors of ``x`` each query finds within ``reach`` (a cosine), as a boolean table."""
+def _greedy(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` best vectors that each query meets on its way from the medoid, and their cosines."""
     q, n = len(queries), len(x)
     medoid = int(np.argmax(x @ x.mean(0)))
     seen = np.zeros((q, n), bool)
@@ -80,7 +85,7 @@ def search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float,
     while True:
         at = np.flatnonzero(fresh.any(1))
         if not len(at):
-            break
+            return best, sims
         k = np.argmax(np.where(fresh[at], sims[at], -4), axis=1)
         fresh[at, k] = False
         near = graph[best[at, k]]
@@ -95,49 +100,79 @@ def search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float,
         top = np.argpartition(-sim, width - 1, axis=1)[:, :width]
         sims[at], best[at] = np.take_along_axis(sim, top, 1), np.take_along_axis(ids, top, 1)
         fresh[at] = np.take_along_axis(open_, top, 1) & (sims[at] > -3)
-    found = np.zeros((q, n), bool)
-    row, column = np.nonzero(sims >= reach)
-    row, node = row, best[row, column]
-    seen[:] = False
-    seen[row, node] = True
-    while len(row):  # onward through everything in range
-        found[row, node] = True
-        near = graph[node]
-        frm, to = np.repeat(row, near.shape[1])[near.ravel() >= 0], near.ravel()[near.ravel() >= 0]
-        new = ~seen[frm, to]
-        keys = np.unique(frm[new] * n + to[new])
-        row, node = keys // n, keys % n
-        seen[row, node] = True
-        inside = np.zeros(len(row), bool)
-        for a in range(0, len(row), 1 << 18):
-            part = slice(a, a + (1 << 18))
-            inside[part] = np.einsum("ad,ad->a", queries[row[part]], x[node[part]]) >= reach
-        row, node = row[inside], node[inside]
+
+
+def search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float, width: int,
+           places: np.ndarray | None = None) -> np.ndarray:
+    """Which vectors of ``x`` each query finds within ``reach`` (a cosine), as a boolean table.
+
+    ``places`` says where in ``x`` the queries themselves stand, if they do; each search then
+    goes on from there as well.
+    """
+    n, found = len(x), np.zeros((len(queries), len(x)), bool)
+    leads = np.zeros((n, n), bool)
+    row, column = np.nonzero(graph >= 0)
+    leads[row, graph[row, column]] = True
+    leads = np.packbits(leads, axis=1)
+    for a in range(0, len(queries), _QUERIES):
+        best, sims = _greedy(queries[a : a + _QUERIES], x, graph, width)
+        for i, near in enumerate(sims >= reach, a):
+            front, inside = best[i - a][near], found[i]
+            if places is not None:
+                front = np.append(front, places[i])
+            seen = np.zeros(n, bool)
+            seen[front] = True
+            while len(front):  # onward through everything in range
+                inside[front] = True
+                next_ = np.unpackbits(np.bitwise_or.reduce(leads[front], axis=0), count=n).view(bool) & ~seen
+                seen |= next_
+                front = np.flatnonzero(next_)
+                front = front[x[front] @ queries[i] >= reach]
     return found
 
 
-def audited_search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float) -> np.ndarray:
-    """``search``, as wide as a sample compared with brute force needs; at most it visits everything."""
+def audited_search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float, same: bool) -> np.ndarray:
+    """``search`` (for the vectors of ``x`` themselves if ``same``), as wide as a sample compared with brute force needs; at most it visits everything."""
     chance = np.random.default_rng(len(x))
     wide, width = _with_back_links(graph, chance), 16
     sample = chance.permutation(len(queries))[:_SAMPLE]
     links = queries[sample] @ x.T >= reach
     while width < len(x):
-        if (search(queries[sample], x, wide, reach, width) & links).sum() >= RECALL * links.sum():
-            return search(queries, x, wide, reach, width)
+        if (search(queries[sample], x, wide, reach, width, sample if same else None) & links).sum() >= RECALL * links.sum():
+            found = search(queries, x, wide, reach, width, np.arange(len(x)) if same else None)
+            return found | found.T if same else found
         width *= 2
     return queries @ x.T >= reach
 
 
-def _smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each id, the smallest one that the links (a, b), as positions, connect it with."""
-    label = ids.copy()
+def _verify(found: np.ndarray, y: np.ndarray, x: np.ndarray, cosine: float) -> None:
+    """Clear the entries of ``found`` whose cosine in double precision is too small."""
+    for a in range(0, len(y), _QUERIES):
+        q, b = np.nonzero(found[a : a + _QUERIES])
+        for at in range(0, len(q), _PAIRS):
+            i, j = q[at : at + _PAIRS] + a, b[at : at + _PAIRS]
+            found[i, j] = np.einsum("ad,ad->a", y[i], x[j]) >= cosine
+
+
+def _smallest_linked(found: np.ndarray, mine: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of the rows and of the columns of ``found``, the smallest one that links lead to."""
+    a, b, none = mine.copy(), ids.copy(), np.iinfo(np.int64).max
     while True:
-        before = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        if (label == before).all():
-            return label
+        before = a.copy(), b.copy()
+        for at in range(0, len(a), _QUERIES):
+            part = slice(at, at + _QUERIES)
+            a[part] = np.minimum(a[part], np.where(found[part], b, none).min(1))
+            b = np.minimum(b, np.where(found[part], a[part, None], none).min(0))
+        if (a == before[0]).all() and (b == before[1]).all():
+            return a, b
+
+
+def _in_earlier(lists: pd.Series, shard: int) -> np.ndarray:
+    """A row for each vector: which of the shards before ``shard`` it is in."""
+    out = np.zeros((len(lists), shard), np.float32)
+    for i, k in enumerate(lists):
+        out[i, [s for s in k if s < shard]] = 1
+    return out
 
 
 def _centres(vectors: DataFrame) -> dict[object, np.ndarray]:
@@ -172,7 +207,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id: str = "vec_id",
     sound = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("x", lambda v: v != 0)
     good = stored(rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & sound).distinct())
     shared = spark.sparkContext.broadcast(_centres(good))
-    overlap = np.arccos(cosine) / 2
+    overlap = np.arccos(cosine) + 1e-9  # then the centre nearest to the middle of a linked pair has both
 
     @F.pandas_udf("array<int>")
     def shards(labels: pd.Series, xs: pd.Series) -> pd.Series:
@@ -183,10 +218,12 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id: str = "vec_id",
                 unit = _unit(xs.iloc[at])
                 if unit.shape[1] != centres.shape[1]:
                     continue
-                angle = np.arccos(np.clip(unit @ centres.T, -1, 1))
-                near = angle <= angle.min(1, keepdims=True) + overlap
-                for i, row in zip(at, near):
-                    out.iat[i] = np.flatnonzero(row).tolist()
+                step = max(1, (1 << 21) // len(centres))
+                for a in range(0, len(at), step):
+                    angle = np.arccos(np.clip(unit[a : a + step] @ centres.T, -1, 1))
+                    near = angle <= angle.min(1, keepdims=True) + overlap
+                    for i, row in zip(at[a : a + step], near):
+                        out.iat[i] = np.flatnonzero(row).tolist()
         return out
 
     placed = good.withColumn("size", F.size("x")).withColumn("shards", shards("label", "x")).withColumn("shard", F.explode("shards"))
@@ -207,38 +244,32 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id: str = "vec_id",
     columns = [*keys, "id", "x", "shards", "near"]
 
     def linked(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("id")
         base, asked = frame[frame["near"].notna()], frame[frame["near"].isna()]
         if not len(base) or not len(asked):
             return pd.DataFrame({"id": [], "n": [], "root": []})
         ids, mine = base["id"].to_numpy(), asked["id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
         lists = base["near"].tolist()
         flat = np.concatenate(lists) if lists else np.zeros(0, np.int64)
         frm = np.repeat(np.arange(len(ids)), [len(k) for k in lists])
-        at = order[np.minimum(np.searchsorted(ids[order], flat), len(ids) - 1)]
+        at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
         here = ids[at] == flat
         frm, at = frm[here], at[here]
         place = np.arange(len(frm)) - np.searchsorted(frm, frm)
         adjacent = np.full((len(ids), int(place.max(initial=0)) + 1), -1, np.int64)
         adjacent[frm, place] = at
         x, y = _unit(base["x"]), _unit(asked["x"])
-        found = audited_search(y.astype(np.float32), x.astype(np.float32), adjacent, cosine - 1e-5)
-        q, b = np.nonzero(found)
-        keep = np.zeros(len(q), bool)
-        for a in range(0, len(q), 1 << 17):
-            part = slice(a, a + (1 << 17))
-            keep[part] = np.einsum("ad,ad->a", y[q[part]], x[b[part]]) >= cosine
-        keep &= mine[q] != ids[b]
-        q, b = q[keep], b[keep]
+        found = audited_search(y.astype(np.float32), x.astype(np.float32), adjacent, cosine - 1e-5, np.array_equal(mine, ids))
+        _verify(found, y, x, cosine)
+        found &= mine[:, None] != ids
+        roots = np.concatenate(_smallest_linked(found, mine, ids))
         # A pair that shares several shards counts in the first of them only.
-        shard, member = int(base["shard"].iloc[0]), lambda lists, s: np.array([s in k for k in lists])
-        first = np.ones(len(q), bool)
-        for s in range(shard):
-            first &= ~(member(asked["shards"], s)[q] & member(base["shards"], s)[b])
-        both = np.r_[mine, ids]
-        root = _smallest_linked(both, q, b + len(mine))
-        n = np.r_[np.bincount(q[first], minlength=len(mine)), np.zeros(len(ids), np.int64)]
-        out = pd.DataFrame({"id": both, "n": n, "root": root})
+        shard = int(base["shard"].iloc[0])
+        if shard:
+            asked_in, base_in = _in_earlier(asked["shards"], shard), _in_earlier(base["shards"], shard)
+            used = np.flatnonzero(asked_in.any(0) & base_in.any(0))
+            found &= asked_in[:, used] @ base_in[:, used].T == 0
+        out = pd.DataFrame({"id": np.r_[mine, ids], "n": np.r_[found.sum(1), np.zeros(len(ids), np.int64)], "root": roots})
         return out[(out["n"] > 0) | (out["root"] != out["id"])]
 
     met = base.select(columns).union(asked.select(columns)).groupBy(*keys)
