@@ -34,10 +34,13 @@ _CHUNK = 1 << 15
 
 @cache
 def _draws() -> tuple[np.ndarray, ...]:
-    """Tables of the random numbers r, ln c and beta by 16 bits of hash, and of ln a at weight 1."""
+    """Tables of the random numbers r, ln c and beta by 16 bits of hash, ln a at weight 1 in order, and ranks in it."""
     rng, n = np.random.default_rng(11), 1 << 16
     r, log_c, beta = (x.astype(np.float32) for x in (rng.gamma(2, 1, n), np.log(rng.gamma(2, 1, n)), rng.random(n)))
-    return r, log_c, beta, _log_a(r, log_c, beta, np.zeros(n, np.float32))
+    log_a = _log_a(r, log_c, beta, np.zeros(n, np.float32))
+    rank = np.empty(n, np.uint32)
+    rank[np.argsort(log_a, kind="stable")] = np.arange(n)
+    return r, log_c, beta, np.sort(log_a), rank << np.uint32(16)
 
 
 def _log_a(r: np.ndarray, log_c: np.ndarray, beta: np.ndarray, t: np.ndarray) -> np.ndarray:
@@ -78,31 +81,36 @@ def _weights(shingles: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.nda
 
 
 def signatures(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One row of samples for each text; texts must have a shingle."""
-    r, log_c, beta, at_one = _draws()
-    out = np.empty((len(_multipliers()), len(first) - 1), np.float32)
+    """One row of samples for each text; texts must have a shingle.
+
+    A sample is the shingle of smallest a, told by the rank of its a and 16 more bits of its hash.
+    """
+    r, log_c, beta, log_a, ranks = _draws()
+    out = np.empty((len(_multipliers()), len(first) - 1), np.uint32)
     i = 0
     while i < len(first) - 1:
         j = max(i + 1, int(np.searchsorted(first, first[i] + _CHUNK, "right")) - 1)
         x, w, begin = shingles[first[i] : first[j]], weights[first[i] : first[j]], first[i:j] - first[i]
         other = np.flatnonzero(w != 1)
         log_w = np.log(w[other])
+        h, draw, value = (np.empty_like(x) for _ in range(3))
         for k, m in enumerate(_multipliers()):
-            h = (x ^ m) * m
-            draw, fine = h >> np.uint32(16), (h & np.uint32(0xFFFF)).astype(np.float32)
-            value = at_one[draw]
+            np.multiply(np.bitwise_xor(x, m, out=h), m, out=h)
+            np.right_shift(h, np.uint32(16), out=draw)
+            np.take(ranks, draw, out=value, mode="wrap")
             if len(other):
                 d = draw[other]
                 t = np.floor(log_w / r[d] + beta[d])
-                value[other] = _log_a(r[d], log_c[d], beta[d], t)
-            value += fine * np.float32(0.05 / 65536)
+                at = np.searchsorted(log_a, _log_a(r[d], log_c[d], beta[d], t))
+                value[other] = np.minimum(at, len(log_a) - 1).astype(np.uint32) << np.uint32(16)
+            np.bitwise_or(value, np.bitwise_and(h, np.uint32(0xFFFF), out=h), out=value)
             out[k, i:j] = np.minimum.reduceat(value, begin)
         i = j
     return out.T
 
 
 def _bands(samples: np.ndarray) -> np.ndarray:
-    bits = np.ascontiguousarray(samples).view(np.uint32).astype(np.uint64).reshape(len(samples), BANDS, SAMPLES_PER_BAND)
+    bits = samples.astype(np.uint64).reshape(len(samples), BANDS, SAMPLES_PER_BAND)
     out = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bits.shape[:2]).copy()
     for i in range(SAMPLES_PER_BAND):
         out = (out ^ bits[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)

@@ -135,7 +135,7 @@ class WordBatch:
         return hashes[at], owner[at], at
 
 
-def batches(texts, limit: int = 1 << 24) -> Iterator[tuple[int, int]]:
+def batches(texts, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Index ranges of ``texts`` holding about ``limit`` characters each, one text at least."""
     at = size = 0
     for i, text in enumerate(texts):
