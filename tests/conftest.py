@@ -43,6 +43,3 @@ def workdir():
     """A fresh folder for tables a test writes."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-from compare import duck
-from conftest import data_dir
+from compare import data_dir, duck
 
 from matchledger.plans import history_sql as HS
 from matchledger.plans import models

@@ -6,8 +6,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import diff, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from compare import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
 from matchledger.plans import feed_sql as FS
 from matchledger.plans import history_sql as HS

@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from matchledger.plans import loads
