@@ -16,18 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm.tokens import UnitCache, loaded, shared_file, tokenizer_path, units
-
-#: How a byte-level BPE cuts text into pieces before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def _byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    other = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(other)) for b in range(256)]
-
+from matchledger.llm.tokens import BYTE_SYMBOLS, PIECES, UnitCache, loaded, shared_file, tokenizer_path, units
 
 def merge_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many merges byte-pair encoding makes in ``symbols``, lowest rank first, then leftmost."""
@@ -65,7 +54,6 @@ class Counter:
             raise ValueError("only plain byte-level BPE files can be counted")
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.ranks = {pair: i for i, pair in enumerate(pairs)}
-        self.symbols = _byte_symbols()
         names = sorted((t["content"] for t in added), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, names))) if names else None
         self.names = names
@@ -74,7 +62,7 @@ class Counter:
 
     def _piece(self, piece: str) -> int:
         data = piece.encode("utf-8", "replace")
-        return len(data) - merge_count([self.symbols[b] for b in data], self.ranks)
+        return len(data) - merge_count([BYTE_SYMBOLS[b] for b in data], self.ranks)
 
     def _pieces(self, text: str) -> int:
         return sum(map(self.pieces.__getitem__, PIECES.findall(text)))

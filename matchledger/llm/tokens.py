@@ -14,15 +14,28 @@ import re
 from zlib import crc32
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Units remembered per worker before the older half is let go.
 CACHE_UNITS = 600_000
+#: How a byte-level BPE cuts text into pieces before merging.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WIDE_GAP = re.compile(r"\s (?!\S)")
 _LOADED: dict[int, object] = {}
 
 
+def _byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = iter(range(0x100, 0x200))
+    return [chr(b) if b in shown else chr(next(other)) for b in range(256)]
+
+
+BYTE_SYMBOLS = _byte_symbols()
+
+
 def tokenizer_path(path: str | None, name: str) -> str:
     """``path``, or the file ``name`` in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -85,16 +98,17 @@ class Encoder:
             and before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
         )
         self.special = [t["content"] for t in config.get("added_tokens", [])]
-        self.cache = UnitCache(self._unit)
+        self.cache, self.pieces = UnitCache(self._unit), UnitCache(self._piece)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def _unit(self, unit: str) -> bytes:
-        model, out = self.tokenizer.model, []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + unit):
-            out += [t.id for t in model.tokenize(piece)]
-        return np.array(out, self.kind).tobytes()
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + unit)))
+
+    def _piece(self, piece: str) -> bytes:
+        symbols = piece.encode("utf-8", "replace").decode("latin-1").translate(BYTE_SYMBOLS)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.kind).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text, without special tokens added around it."""

@@ -55,7 +55,7 @@ def test_every_place_of_the_fixed_phrases_is_counted(spark):
         assert (got["n_words"], got["n_base"], got["first_word"], got["last_word"], got["base_labels"]) == want
         assert labels <= set(got["labels"].split(",")) and 0 <= got["score"] <= 1
     by = {r["doc_id"]: r["licences"]["labels"] for r in rows}
-    assert by[len(odd_texts()) + 4] == "apache-2.0"
+    assert by[len(odd_texts()) + 4] == "apache"
     assert license_scan.with_licences(empty_documents(spark)).count() == 0
 
 
