@@ -17,7 +17,7 @@ DEFAULT_ALERT_LEAD = "A loss was recorded for the followed club."
 def build_url(team_id: Column | str, prefix: str = DEFAULT_URL_PREFIX) -> Column:
     """Prefix followed by the trimmed team id, percent-encoded as a form value."""
     t = F.col(team_id) if isinstance(team_id, str) else team_id
-    return F.concat(F.lit(prefix), F.url_encode(F.trim(t)))
+    return F.concat(F.lit(prefix), F.url_encode(F.regexp_replace(t, r"^\s+|\s+$", "")))
 
 
 def fill_template(template: str, values: dict[str, Column]) -> Column:

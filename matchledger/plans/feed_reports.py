@@ -212,7 +212,9 @@ def schema_variants_by_run(requests: DataFrame, responses: DataFrame) -> DataFra
     ok = responses.where(F.col("status") == 200).join(requests.select("request_id", "run_id"), "request_id")
     elems = ok.select(
         "run_id", F.from_json("body", "results ARRAY<STRING>")["results"].alias("_els"),
-        F.from_json("body", "results ARRAY<MAP<STRING,STRING>>")["results"].alias("_maps"),
+        # No maps at all where objects and other values are mixed; those are read one by one below.
+        F.coalesce(F.from_json("body", "results ARRAY<MAP<STRING,STRING>>")["results"],
+                   F.array().cast("array<map<string,string>>")).alias("_maps"),
     ).where(F.col("_els").isNotNull())
     rec = elems.select("run_id", F.explode(F.arrays_zip("_els", "_maps")).alias("_r")).select(
         "run_id", F.col("_r._els").alias("_text"),
@@ -337,11 +339,11 @@ def backfill_rows(responses: DataFrame, history: DataFrame) -> DataFrame:
     return least_row_per_key(unseen, KEY, HISTORY_NAMES)
 
 
-def approx_distinct_matches_per_run(requests: DataFrame, responses: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_matches_per_run(requests: DataFrame, responses: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per run, an estimate of its distinct matches from mergeable HLL sketches.
 
     Sketches in their small-cardinality modes count exactly, so small runs are exact;
-    larger runs carry a relative error of about 1.6% at ``lg_k=12``.
+    larger runs carry a relative error of about 0.8% at ``lg_k=14``.
     """
     recs = accepted(conformed(responses.join(requests.select("request_id", "run_id"), "request_id"), ("run_id",)))
     return recs.groupBy("run_id").agg(

@@ -96,7 +96,7 @@ def head_to_head(history: DataFrame) -> DataFrame:
     """All-time record of every pair of teams that met, whoever was at home."""
     s = scored(dedupe_history(history))
     s = s.withColumn("_h", F.trim("idhometeam")).withColumn("_a", F.trim("idawayteam")).where(
-        F.col("_h").isNotNull() & F.col("_a").isNotNull()
+        F.col("_h") != F.col("_a")
     )
     a_home = F.col("_h") <= F.col("_a")
     a_goals = F.when(a_home, F.col("_hs")).otherwise(F.col("_as"))

@@ -80,7 +80,7 @@ FROM ({SCORED_MATCHES_SQL}) s GROUP BY idleague, hs, intawayscore
 HEAD_TO_HEAD_SQL = f"""
 WITH p AS (
   SELECT trim(idhometeam) AS h, trim(idawayteam) AS a, hs, intawayscore AS aws FROM ({SCORED_MATCHES_SQL}) s
-  WHERE idhometeam IS NOT NULL AND idawayteam IS NOT NULL),
+  WHERE trim(idhometeam) <> trim(idawayteam)),
 q AS (
   SELECT least(h, a) AS team_a, greatest(h, a) AS team_b,
          CASE WHEN h <= a THEN hs ELSE aws END AS ag, CASE WHEN h <= a THEN aws ELSE hs END AS bg FROM p)

@@ -13,22 +13,17 @@ frequencies, so sparse bins fall back to the base rates.
 
 from __future__ import annotations
 
-import logging
-import math
-
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from matchledger.operators.keys import dedupe_history
 from matchledger.plans.feed_reports import upcoming_fixtures
 from matchledger.plans.history_reports import scored_outcome_columns
 from matchledger.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 START = 1500.0
 STEP = 20.0
 SCALE = 400.0
@@ -55,32 +50,25 @@ def scored_matches(history: DataFrame) -> DataFrame:
     )
 
 
-def team_components(matches: DataFrame, max_rounds: int = 50) -> DataFrame:
+def team_components(matches: DataFrame) -> DataFrame:
     """``team, component``: teams linked by any match share the least team id as label.
 
-    Each round is one join and one grouped ``min`` over the edges; the lineage is cut
-    with a checkpoint every round, and rounds stop when no label changes (read from a
-    flag stored with the checkpointed labels, so the test needs no further join).
+    Each round takes the least label among a team's opponents, then that label's own label,
+    so labels travel further every round. Rounds go on until no label changes; each is cut
+    from its lineage with a checkpoint.
     """
     edges = matches.select(F.col("home").alias("a"), F.col("away").alias("b")).distinct()
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "team")
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = edges.join(labels, edges["b"] == labels["team"]).groupBy(edges["a"]).agg(
-            F.min("label").alias("cand")
-        )
-        nxt = labels.join(spread, labels["team"] == spread["a"], "left").select(
-            "team",
-            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("moved"),
-        ).checkpoint(eager=True)
-        changed = nxt.where("moved").limit(1).count()
-        labels = nxt.drop("moved")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    while True:
+        near = edges.join(labels.toDF("b", "cand"), "b").groupBy("a").agg(F.min("cand").alias("cand")).withColumnRenamed("a", "team")
+        nxt = labels.join(near, "team").select("team", F.col("label").alias("old"), F.least("label", "cand").alias("near"))
+        nxt = nxt.join(labels.toDF("near", "far"), "near").select("team", "old", F.least("near", "far").alias("label")).checkpoint(eager=True)
+        labels = nxt.select("team", "label")
+        if nxt.where("label < old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -133,71 +121,76 @@ def _bin(diff):
     return F.least(F.greatest(F.round(diff / 50.0), F.lit(-8.0)), F.lit(8.0)).cast("int")
 
 
-def fit_bins(training: DataFrame, prior_weight: float = 20.0) -> tuple[DataFrame, dict[str, float]]:
-    """Outcome frequencies per rating-difference bin, shrunk toward the base rates.
+def _before(facts: DataFrame, asked: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """``asked`` (keys, ``_date``) with the sums of ``facts`` of the same keys dated before ``_date``.
 
-    ``training`` has ``diff`` (home minus away rating before the match) and ``label``.
-    Returns the per-bin probabilities and the base rates (the constant forecast).
+    Both sides hold at most one row for each key and date.
     """
-    base_row = training.agg(
-        F.avg((F.col("label") == "W").cast("double")).alias("W"),
-        F.avg((F.col("label") == "T").cast("double")).alias("T"),
-        F.avg((F.col("label") == "L").cast("double")).alias("L"),
-    ).first()
-    base = {k: float(base_row[k] or 0.0) for k in ("W", "T", "L")}
-    per_bin = training.groupBy(_bin(F.col("diff")).alias("bin")).agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("label") == "W").alias("w"),
-        F.count_if(F.col("label") == "T").alias("t"),
-        F.count_if(F.col("label") == "L").alias("l"),
-    )
-    m = prior_weight
-    probs = per_bin.select(
-        "bin",
-        ((F.col("w") + m * base["W"]) / (F.col("n") + m)).alias("p_home"),
-        ((F.col("t") + m * base["T"]) / (F.col("n") + m)).alias("p_tie"),
-        ((F.col("l") + m * base["L"]) / (F.col("n") + m)).alias("p_away"),
-    )
-    return probs, base
+    zero = asked.select(*keys, "_date", *[F.lit(0).cast("long").alias(c) for c in sums], F.lit(0).alias("_fact"))
+    rows = facts.select(*keys, F.col("dateevent").alias("_date"), *sums, F.lit(1).alias("_fact")).unionByName(zero)
+    earlier = Window.partitionBy(*keys).orderBy("_date", "_fact").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*keys, "_date", "_fact", *[F.sum(c).over(earlier).alias(c) for c in sums]).where("_fact = 0").drop("_fact")
 
 
-def _apply(rows: DataFrame, probs: DataFrame, base: dict[str, float]) -> DataFrame:
-    j = rows.withColumn("bin", _bin(F.col("diff"))).join(F.broadcast(probs), "bin", "left")
-    p = {c: F.coalesce(F.col(c), F.lit(base[k])) for c, k in (("p_home", "W"), ("p_tie", "T"), ("p_away", "L"))}
-    total = p["p_home"] + p["p_tie"] + p["p_away"]
-    return j.select("*", *[(v / total).alias(f"_{c}") for c, v in p.items()]).drop(
-        "p_home", "p_tie", "p_away", "bin"
-    ).withColumnsRenamed({"_p_home": "p_home", "_p_tie": "p_tie", "_p_away": "p_away"})
+def forecast(training: DataFrame, targets: DataFrame, prior_weight: float = 20.0) -> DataFrame:
+    """``targets`` with ``p_home, p_tie, p_away`` and the base rates ``base_home, base_tie, base_away``.
 
+    ``training`` has ``dateevent``, ``diff`` (home minus away rating before the match) and
+    ``label``; ``targets`` has ``_date`` and ``diff``. A target's probabilities are the label
+    frequencies of its difference bin, shrunk toward the base rates, both counted over
+    matches dated before ``_date`` only. Without any, the three outcomes are equally likely.
+    """
+    labels = {"home": "W", "tie": "T", "away": "L"}
+    daily = training.groupBy(_bin(F.col("diff")).alias("bin"), "dateevent").agg(
+        *[F.count_if(F.col("label") == v).alias(f"n_{k}") for k, v in labels.items()])
+    counts = [f"n_{k}" for k in labels]
+    targets = targets.withColumn("bin", _bin(F.col("diff")))
+    by_bin = _before(daily, targets.select("bin", "_date").distinct(), ["bin"], counts)
+    # One row for each date: the totals of all bins.
+    days = daily.groupBy("dateevent").agg(*[F.sum(c).alias(c) for c in counts]).withColumn("all", F.lit(1))
+    overall = _before(days, targets.select(F.lit(1).alias("all"), "_date").distinct(), ["all"], counts)
+    total = F.col("n_home") + F.col("n_tie") + F.col("n_away")
+    rates = overall.select("_date", *[F.when(total > 0, F.col(f"n_{k}") / total).otherwise(F.lit(1 / 3)).alias(f"base_{k}") for k in labels])
+    found = targets.join(by_bin, ["bin", "_date"]).join(rates, "_date")
+    m = prior_weight
+    return found.select("*", *[((F.col(f"n_{k}") + m * F.col(f"base_{k}")) / (total + m)).alias(f"p_{k}") for k in labels]).drop("bin", *counts)
 
-def ratings_as_of(rows: DataFrame, targets: DataFrame, team_col: str, date_col: str, out: str) -> DataFrame:
-    """Add ``out``: the team's rating after its last replayed match dated before ``date_col``."""
-    timeline = rows.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("home").alias("_t"), "dateevent", "idevent", F.col("post_home").alias("_r")),
-                F.struct(F.col("away").alias("_t"), "dateevent", "idevent", F.col("post_away").alias("_r")),
-            )
-        ).alias("s")
-    ).select("s.*")
-    keyed = targets.withColumn("_key", F.monotonically_increasing_id())
-    cand = keyed.join(timeline, (keyed[team_col] == timeline["_t"]) & (timeline["dateevent"] < keyed[date_col]))
-    best = cand.groupBy("_key").agg(F.max_by("_r", F.struct(timeline["dateevent"], timeline["idevent"])).alias(out))
-    return keyed.join(best, "_key", "left").withColumn(out, F.coalesce(F.col(out), F.lit(START))).drop("_key")
+
+def with_ratings(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` (idevent, home, away, ``_date``, ...) with ``rating_home`` and ``rating_away``.
+
+    Each is the team's rating after its last replayed match dated before ``_date``. Matches
+    and targets are read once in order of date, so no target meets all earlier matches.
+    """
+    side = lambda c: F.struct(F.col(c).alias("team"), "dateevent", F.lit(1).alias("_fact"), "idevent", F.col(f"post_{c}").alias("r"))
+    known = rows.select(F.explode(F.array(side("home"), side("away"))).alias("s")).select("s.*")
+    asked = targets.select(F.explode(F.array("home", "away")).alias("team"), F.col("_date").alias("dateevent")).distinct()
+    asked = asked.select("team", "dateevent", F.lit(0).alias("_fact"), F.lit(None).cast("string").alias("idevent"), F.lit(None).cast("double").alias("r"))
+    order = Window.partitionBy("team").orderBy("dateevent", "_fact", "idevent").rowsBetween(Window.unboundedPreceding, 0)
+    rated = known.unionByName(asked).withColumn("r", F.last("r", ignorenulls=True).over(order)).where("_fact = 0").select(
+        "team", F.col("dateevent").alias("_date"), F.coalesce("r", F.lit(START)).alias("r"))
+    for c in ("home", "away"):
+        targets = targets.join(rated.toDF(c, "_date", f"rating_{c}"), [c, "_date"], "left").fillna(START, [f"rating_{c}"])
+    return targets
 
 
 def outcome_forecast(history: DataFrame, responses: DataFrame) -> DataFrame:
-    """Home win, tie and away win probabilities for the feed's unplayed fixtures."""
+    """Home win, tie and away win probabilities for the feed's unplayed fixtures.
+
+    Only matches dated before a fixture enter its forecast; a fixture without a date is
+    taken to follow all matches.
+    """
     rows = replay(scored_matches(history)).checkpoint(eager=True)
-    training = rows.select((F.col("pre_home") - F.col("pre_away")).alias("diff"), "label")
-    probs, base = fit_bins(training)
     fixtures = upcoming_fixtures(responses).select(
-        "idevent", "dateevent", F.trim("idhometeam").alias("home"), F.trim("idawayteam").alias("away")
-    ).withColumn("_date", F.coalesce(F.col("dateevent"), F.lit("9999-12-31").cast("date")))
-    rated = ratings_as_of(rows, fixtures, "home", "_date", "_rh")
-    rated = ratings_as_of(rows, rated, "away", "_date", "_ra")
-    out = _apply(rated.withColumn("diff", F.col("_rh") - F.col("_ra")), probs, base)
-    return out.select("idevent", "p_home", "p_tie", "p_away")
+        "idevent", F.trim("idhometeam").alias("home"), F.trim("idawayteam").alias("away"),
+        F.coalesce(F.col("dateevent"), F.lit("9999-12-31").cast("date")).alias("_date"),
+    )
+    return _forecast_rated(rows, fixtures).select("idevent", "p_home", "p_tie", "p_away")
+
+
+def _forecast_rated(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    training = rows.select("dateevent", (F.col("pre_home") - F.col("pre_away")).alias("diff"), "label")
+    return forecast(training, with_ratings(rows, targets).withColumn("diff", F.col("rating_home") - F.col("rating_away")))
 
 
 def holdout_report(history: DataFrame, cutoff: str = "2025-07-01") -> DataFrame:
@@ -208,26 +201,17 @@ def holdout_report(history: DataFrame, cutoff: str = "2025-07-01") -> DataFrame:
     constant_log_loss``.
     """
     matches = scored_matches(history)
-    train = matches.where(F.col("dateevent") < F.lit(cutoff).cast("date"))
-    rows = replay(train).checkpoint(eager=True)
-    probs, base = fit_bins(rows.select((F.col("pre_home") - F.col("pre_away")).alias("diff"), "label"))
-    test = matches.where(F.col("dateevent") >= F.lit(cutoff).cast("date")).select(
-        "idevent", "home", "away", "_outcome"
-    ).withColumn("_date", F.lit("9999-12-31").cast("date"))
-    rated = ratings_as_of(rows, test, "home", "_date", "_rh")
-    rated = ratings_as_of(rows, rated, "away", "_date", "_ra")
-    scoredf = _apply(rated.withColumn("diff", F.col("_rh") - F.col("_ra")), probs, base)
-    eps = 1e-15
-    p_true = F.when(F.col("_outcome") == "W", F.col("p_home")).when(
-        F.col("_outcome") == "T", F.col("p_tie")).otherwise(F.col("p_away"))
-    c_true = F.when(F.col("_outcome") == "W", F.lit(base["W"])).when(
-        F.col("_outcome") == "T", F.lit(base["T"])).otherwise(F.lit(base["L"]))
-    n_train = rows.count()
-    return scoredf.agg(
-        F.lit(n_train).cast("bigint").alias("n_train"),
+    day = F.lit(cutoff).cast("date")
+    rows = replay(matches.where(F.col("dateevent") < day)).checkpoint(eager=True)
+    test = matches.where(F.col("dateevent") >= day).select("idevent", "home", "away", "_outcome", day.alias("_date"))
+    found = _forecast_rated(rows, test)
+    chance = lambda p: F.greatest(F.lit(1e-15), F.when(F.col("_outcome") == "W", F.col(f"{p}_home")).when(
+        F.col("_outcome") == "T", F.col(f"{p}_tie")).otherwise(F.col(f"{p}_away")))
+    return found.agg(
+        F.lit(rows.count()).cast("bigint").alias("n_train"),
         F.count("*").alias("n_test"),
-        F.avg(-F.log(F.greatest(p_true, F.lit(eps)))).alias("model_log_loss"),
-        F.avg(-F.log(F.greatest(c_true, F.lit(eps)))).alias("constant_log_loss"),
+        F.avg(-F.log(chance("p"))).alias("model_log_loss"),
+        F.avg(-F.log(chance("base"))).alias("constant_log_loss"),
     )
 
 
@@ -237,17 +221,10 @@ def team_strength_ratings_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outcome_forecast_job(spark: SparkSession, base: str) -> DataFrame:
-    """Forecasts for the feed's unplayed fixtures; logs the held-out check beside them."""
-    history = read_table(spark, base, "match_history")
-    report = holdout_report(history).first()
-    log.info("held-out log loss %.4f vs constant %.4f over %d matches",
-             report["model_log_loss"] or math.nan, report["constant_log_loss"] or math.nan, report["n_test"])
-    return outcome_forecast(history, read_table(spark, base, "feed_responses"))
+    """Forecasts for the feed's unplayed fixtures; ``outcome_forecast_holdout_job`` reports how good they are."""
+    return outcome_forecast(read_table(spark, base, "match_history"), read_table(spark, base, "feed_responses"))
 
 
 def outcome_forecast_holdout_job(spark: SparkSession, base: str) -> DataFrame:
     """The forecast's held-out log loss beside the constant forecast's."""
     return holdout_report(read_table(spark, base, "match_history"))
-
-
-

@@ -9,6 +9,7 @@ so later jobs, retries of a stage and re-reads never fetch again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import hashlib
 import os
 import urllib.error
@@ -62,12 +63,14 @@ class FileTransport:
             return 200, f.read(), None
 
 
-def _fetcher(transport, max_attempts: int):
+def _fetcher(transport, max_attempts: int, wait: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for req_id, team, url in zip(pdf["request_id"], pdf["team_id"], pdf["url"]):
                 for attempt in range(max_attempts):
+                    if attempt:
+                        time.sleep(wait * 2 ** (attempt - 1))
                     status, body, error = transport(url)
                     out.append((int(req_id) * 100 + attempt, int(req_id), team, url, status, body, error,
                                 pd.Timestamp(dt.datetime.now(dt.timezone.utc))))
@@ -81,15 +84,16 @@ def _fetcher(transport, max_attempts: int):
 
 
 def fetch_requests(requests: DataFrame, transport, prefix: str = DEFAULT_URL_PREFIX,
-                   partitions: int = 8, max_attempts: int = 3) -> DataFrame:
+                   partitions: int = 8, max_attempts: int = 3, wait: float = 1.0) -> DataFrame:
     """One row per attempt for every planned request: the ``feed_responses`` layout.
 
-    A request is retried after a 429, a 5xx or a transport error, up to ``max_attempts``;
+    A request is retried after a 429, a 5xx or a transport error, up to ``max_attempts``,
+    after ``wait`` seconds and twice as long each further time;
     response ids are ``request_id * 100 + attempt``.
     """
     planned = requests.select("request_id", "team_id", build_url("team_id", prefix).alias("url"))
     return planned.repartition(partitions, "request_id").mapInPandas(
-        _fetcher(transport, max_attempts), RESPONSES_SCHEMA
+        _fetcher(transport, max_attempts, wait), RESPONSES_SCHEMA
     )
 
 

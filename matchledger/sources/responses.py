@@ -19,6 +19,12 @@ from matchledger.schema import FEED_FIELDS
 _RECORDS_SCHEMA = "results ARRAY<MAP<STRING,STRING>>"
 _RAW_ELEMENTS_SCHEMA = "results ARRAY<STRING>"
 _RECORD_SCHEMA = "MAP<STRING,STRING>"
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def whole_object(body: Column) -> Column:
+    """The body if its text ends with its object, else null: the parser would ignore what follows."""
+    return F.when(F.rtrim(F.regexp_replace(F.right(body, F.lit(64)), r"\s", " ")).endswith("}"), body)
 
 
 def record_maps(body: Column | str = "body") -> Column:
@@ -27,11 +33,11 @@ def record_maps(body: Column | str = "body") -> Column:
     Elements that are not JSON objects become null entries, so positions stay the
     0-based index in ``results``.
     """
-    b = F.col(body) if isinstance(body, str) else body
-    direct = F.from_json(b, _RECORDS_SCHEMA)["results"]
+    b = whole_object(F.col(body) if isinstance(body, str) else body)
+    direct = F.from_json(b, _RECORDS_SCHEMA, _STRICT)["results"]
     # Only reached when the direct parse failed, e.g. an array mixing objects and scalars.
     element_wise = F.transform(
-        F.from_json(b, _RAW_ELEMENTS_SCHEMA)["results"],
+        F.from_json(b, _RAW_ELEMENTS_SCHEMA, _STRICT)["results"],
         lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, _RECORD_SCHEMA)),
     )
     return F.coalesce(direct, element_wise)
@@ -48,7 +54,8 @@ def response_error_reason(status: Column | str = "status", body: Column | str =
     s = F.col(status) if isinstance(status, str) else status
     b = F.col(body) if isinstance(body, str) else body
     r = F.col(records) if isinstance(records, str) else records
-    keys = F.json_object_keys(b)
+    whole = whole_object(b)
+    keys = F.when(F.from_json(whole, _RECORD_SCHEMA, _STRICT).isNotNull(), F.json_object_keys(whole))
     return (
         F.when(s.isNull(), "transport")
         .when(s != 200, "status")
@@ -60,23 +67,12 @@ def response_error_reason(status: Column | str = "status", body: Column | str =
     )
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores before heavy parsing.
-
-    Large inputs already arrive in many partitions and pass through unchanged; a small
-    input (say one run's few files) would otherwise be parsed by a handful of tasks.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Add ``_records`` (the decoded array, only for status 200) and ``error_reason``.
 
     Select the columns you need first: the decoded columns are fenced, and columns carried
     through the fence are read even when unused later.
     """
-    responses = spread(responses)
     return fence(
         responses.withColumn("_records", F.when(F.col("status") == 200, record_maps("body"))).withColumn(
             "error_reason", response_error_reason()
@@ -122,17 +118,6 @@ def field_value(rec: Column | str, name: str) -> Column:
     return F.when(p > 0, F.element_at(F.map_values(m), -p.cast("int")))
 
 
-def field_values(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) -> list[Column]:
-    """Each feed field of a record map, by name ignoring case, aliased to the field name."""
-    return [field_value(rec, f).alias(f) for f in fields]
-
-
-def extra_field_names(rec: Column | str = "_rec", fields: list[str] = FEED_FIELDS) -> Column:
-    """Sorted, distinct lower-case names of the fields outside the feed's own."""
-    known = F.array(*[F.lit(f) for f in fields])
-    return F.array_sort(F.array_except(lowered_names(rec), known))
-
-
 _SEP = "\u0001"
 
 
@@ -162,11 +147,6 @@ def looked_up_sql(name: str) -> str:
     return f"element_at(_lv, CAST(array_position(_lk, '{name}') AS INT) + 1)"
 
 
-def looked_up(name: str) -> Column:
-    """The value of field ``name`` from the lookup columns (see ``with_lookup_columns``)."""
-    return F.expr(looked_up_sql(name))
-
-
 def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record of every 200 response with a ``results`` array, fields as text.
 

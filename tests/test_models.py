@@ -44,3 +44,36 @@ def test_forecast_is_a_distribution_and_beats_base_rates(spark):
     assert all(abs(r.p_home + r.p_tie + r.p_away - 1) < 1e-9 for r in fc)
     report = models.outcome_forecast_holdout_job(spark, base).first()
     assert report.n_test > 0 and report.model_log_loss <= report.constant_log_loss
+
+
+def _matches(spark, rows):
+    """Made-up matches: (idevent, day of January 2024, home, away, home score, away score)."""
+    from datetime import date
+
+    return spark.createDataFrame([(i, date(2024, 1, d), h, a, hs, as_) for i, d, h, a, hs, as_ in rows],
+                                 "idevent string, dateevent date, home string, away string, _hs int, _as int")
+
+
+def test_a_long_chain_of_teams_is_one_component(spark):
+    chain = _matches(spark, [(str(i), 1, f"t{i:03}", f"t{i + 1:03}", 1, 0) for i in range(70)] + [("x", 1, "u", "v", 1, 0)])
+    got = {r.team: r.component for r in models.team_components(chain).collect()}
+    assert got == {f"t{i:03}": "t000" for i in range(71)} | {"u": "u", "v": "u"}
+
+
+def test_forecasts_use_ratings_and_results_from_before_the_fixture_only(spark):
+    from datetime import date
+
+    early = [(str(i), 1 + i % 9, f"t{i % 5}", f"t{(i + 1 + i % 3) % 5}", i % 4, i % 3) for i in range(40)]
+    late = [(f"z{i}", 10 + i % 9, f"t{i % 5}", f"t{(i + 2) % 5}", 9, 0) for i in range(30)]
+    fixtures = spark.createDataFrame([(f"f{i}", f"t{i}", f"t{(i + 1) % 5}", date(2024, 1, 10)) for i in range(5)] + [("new", "n1", "t0", date(2023, 1, 1))],
+                                     "idevent string, home string, away string, _date date")
+    found = []
+    for rows in (early, early + late):
+        done = models.replay(_matches(spark, rows))
+        rated = models.with_ratings(done, fixtures)
+        want = _brute_force_ratings([(i, d, h, a, hs, as_) for i, d, h, a, hs, as_ in early])
+        for r in rated.where("idevent != 'new'").collect():
+            assert math.isclose(r.rating_home, want[r.home][0]) and math.isclose(r.rating_away, want[r.away][0])
+        out = models._forecast_rated(done, fixtures).collect()
+        found.append({r.idevent: tuple(round(p, 12) for p in (r.p_home, r.p_tie, r.p_away)) for r in out})
+    assert found[0] == found[1] and found[0]["new"] == (round(1 / 3, 12),) * 3

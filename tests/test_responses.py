@@ -22,6 +22,8 @@ CASES = [
     (11, 200, '{"results":[{"idevent":"2"}, 5, "text", null, {"IDEVENT":" 3 ","Extra":[1, 2]}]}', None),
     (12, 200, '{"results":[{"idEvent":"4"}', "malformed"),
     (13, 200, "", "malformed"),
+    (14, 200, '{"results":[{"idEvent":"5"}]} and more', "malformed"),
+    (15, 200, "{'results':[{'idEvent':'6'}]}", "malformed"),
 ]
 
 

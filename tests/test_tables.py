@@ -70,6 +70,7 @@ def test_jdbc_roundtrip(spark, history, workdir):
     url = f"jdbc:derby:{workdir}/db;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     back = jdbc.roundtrip(spark, history, url, "history_copy", properties=props)
+    assert jdbc.read_table_slices(spark, url, "history_copy", "idevent", props).count() == history.count()
     assert back.rdd.getNumPartitions() > 1
     assert _multiset(back) == _multiset(history)
 
