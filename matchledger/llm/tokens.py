@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Units remembered per worker before the older half is let go.
-CACHE_UNITS = 600_000
+CACHE_UNITS = 200_000
 #: How a byte-level BPE cuts text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WIDE_GAP = re.compile(r"\s (?!\S)")
