@@ -18,14 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm.tokens import UnitCache
+from matchledger.llm.tokens import UnitCache, only
 
 WORD = re.compile(r"[^\W\d_]+")
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 #: Bits set aside for each language's phrase count in a packed sum.
 _FIELD = 48
-_PARSERS: dict[int, "Parser"] = {}
 
 
 class SuffixAutomaton:
@@ -165,9 +164,7 @@ def predicted(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colu
 
     @F.pandas_udf("struct<lang:string,score:double>")
     def parse(texts: pd.Series) -> pd.DataFrame:
-        if key not in _PARSERS:
-            _PARSERS.clear()
-            _PARSERS[key] = Parser(shared.value)
-        return pd.DataFrame([_PARSERS[key].predict(t) for t in texts], columns=["lang", "score"])
+        parser = only(key, lambda: Parser(shared.value))
+        return pd.DataFrame([parser.predict(t) for t in texts], columns=["lang", "score"])
 
     return parse(F.col(f"`{text}`"))

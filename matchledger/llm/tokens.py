@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Units remembered per worker before the older half is let go.
-CACHE_UNITS = 200_000
+CACHE_UNITS = 900_000
 #: How a byte-level BPE cuts text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WIDE_GAP = re.compile(r"\s (?!\S)")
@@ -47,12 +47,18 @@ def shared_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def only(key: int, make):
+    """What ``make`` returned for ``key``. A worker process keeps one such object, the last one used."""
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = make()
+    return _LOADED[key]
+
+
 def loaded(shared: Broadcast, kind):
     """``kind(text)`` of a shared file, built once in each worker process."""
     key = hash((kind.__name__, crc32(shared.value[:4096].encode()), len(shared.value)))
-    if key not in _LOADED:
-        _LOADED[key] = kind(shared.value)
-    return _LOADED[key]
+    return only(key, lambda: kind(shared.value))
 
 
 class UnitCache(dict):
@@ -104,7 +110,8 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def _unit(self, unit: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + unit)))
+        pieces = PIECES.findall(" " + unit)
+        return self._piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
 
     def _piece(self, piece: str) -> bytes:
         symbols = piece.encode("utf-8", "replace").decode("latin-1").translate(BYTE_SYMBOLS)
