@@ -76,15 +76,6 @@ def history_schema(key_nullable: bool = True) -> T.StructType:
     )
 
 
-def history_ddl(key_not_null: bool = True) -> str:
-    """The history columns as a DDL column list, for ``CREATE TABLE``."""
-    parts = []
-    for name, dtype in HISTORY_COLUMNS:
-        suffix = " NOT NULL" if (name == KEY and key_not_null) else ""
-        parts.append(f"{name} {dtype.simpleString().upper()}{suffix}")
-    return ", ".join(parts)
-
-
 # Raw landed tables.
 REQUESTS_SCHEMA = T.StructType(
     [
