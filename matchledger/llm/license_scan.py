@@ -27,59 +27,60 @@ from matchledger.llm.words import folded
 #: Phrases whose every place is reported, and the label of each.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licences: label, the words of its name as a pattern, and its versions if it has any.
+#: Licences: label, the words of its name as a pattern, its versions if it has any, and words
+#: of which every match of the name has one.
 LICENCES = [
-    ("afl", "academic free", "1 1|1 2|2 0|2 1|3 0"),
-    ("agpl", "(?:gnu )?affero general public", "1|3"),
-    ("apache", "apache(?: software)?", "1 0|1 1|2 0"),
-    ("apsl", "apple public source", "1 0|1 1|1 2|2 0"),
-    ("artistic", "artistic", "1 0|2 0"),
-    ("beerware", "beer ?ware", ""),
-    ("bsd-2-clause", "(?:simplified|freebsd|2 clause|two clause) bsd|bsd (?:2|two) clause", ""),
-    ("bsd-3-clause", "(?:new|modified|revised|3 clause|three clause) bsd|bsd (?:3|three) clause", ""),
-    ("bsd-4-clause", "(?:original|old|4 clause|four clause) bsd|bsd (?:4|four) clause", ""),
-    ("bsd", "bsd(?: style)?", ""),
-    ("bsl", "boost software", "1 0"),
-    ("busl", "business source", "1 0|1 1"),
-    ("cc-by", "(?:cc|creative commons) (?:by|attribution)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "(?:cc|creative commons) (?:by|attribution) (?:nc nd|non ?commercial no ?deriv(?:s|atives))", "2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "(?:cc|creative commons) (?:by|attribution) (?:nc sa|non ?commercial share ?alike)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "(?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv(?:s|atives))", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc0", "cc0|cc zero|creative commons zero", "1 0"),
-    ("cddl", "common development and distribution", "1 0|1 1"),
-    ("cecill", "cecill(?: b| c)?", "1 0|1 1|2 0|2 1"),
-    ("cpl", "common public", "1 0"),
-    ("ecl", "educational community", "1 0|2 0"),
-    ("epl", "eclipse public", "1 0|2 0"),
-    ("eupl", "european union public|eupl", "1 0|1 1|1 2"),
-    ("gfdl", "(?:gnu )?free documentation", "1 1|1 2|1 3"),
-    ("gpl", "(?:gnu )?general public|gnu gpl|gpl", "1 0|2 0|3 0|1|2|3"),
-    ("isc", "isc|internet systems consortium", ""),
-    ("lgpl", "(?:gnu )?(?:lesser|library) general public|gnu lgpl|lgpl", "2 0|2 1|3 0|2|3"),
-    ("lppl", "latex project public", "1 0|1 1|1 2|1 3"),
-    ("mit", "mit(?: style)?|expat", ""),
-    ("mpl", "mozilla public", "1 0|1 1|2 0"),
-    ("ms-pl", "microsoft public", ""),
-    ("ms-rl", "microsoft reciprocal", ""),
-    ("odbl", "open database|odbl", "1 0"),
-    ("odc-by", "open data commons attribution", "1 0"),
-    ("ofl", "(?:sil )?open font", "1 0|1 1"),
-    ("osl", "open software", "1 0|1 1|2 0|2 1|3 0"),
-    ("pddl", "public domain dedication and", "1 0"),
-    ("php", "php", "3 0|3 01"),
-    ("postgresql", "postgresql", ""),
-    ("psf", "python software foundation|python", "2 0"),
-    ("qpl", "q public", "1 0"),
-    ("sspl", "server side public", "1"),
-    ("unicode", "unicode(?: data files and software)?", ""),
-    ("unlicense", "unlicense", ""),
-    ("upl", "universal permissive", "1 0"),
-    ("wtfpl", "wtfpl|do what the fuck you want to public", "1|2"),
-    ("x11", "x11|x consortium", ""),
-    ("zlib", "zlib(?: libpng)?", ""),
-    ("zpl", "zope public", "1 0|1 1|2 0|2 1"),
+    ("afl", "academic free", "1 1|1 2|2 0|2 1|3 0", "academic"),
+    ("agpl", "(?:gnu )?affero general public", "1|3", "affero"),
+    ("apache", "apache(?: software)?", "1 0|1 1|2 0", "apache"),
+    ("apsl", "apple public source", "1 0|1 1|1 2|2 0", "apple"),
+    ("artistic", "artistic", "1 0|2 0", "artistic"),
+    ("beerware", "beer ?ware", "", "beerware ware"),
+    ("bsd-2-clause", "(?:simplified|freebsd|2 clause|two clause) bsd|bsd (?:2|two) clause", "", "bsd"),
+    ("bsd-3-clause", "(?:new|modified|revised|3 clause|three clause) bsd|bsd (?:3|three) clause", "", "bsd"),
+    ("bsd-4-clause", "(?:original|old|4 clause|four clause) bsd|bsd (?:4|four) clause", "", "bsd"),
+    ("bsd", "bsd(?: style)?", "", "bsd"),
+    ("bsl", "boost software", "1 0", "boost"),
+    ("busl", "business source", "1 0|1 1", "business"),
+    ("cc-by", "(?:cc|creative commons) (?:by|attribution)", "1 0|2 0|2 5|3 0|4 0", "cc commons"),
+    ("cc-by-nc", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)|attribution non ?commercial", "1 0|2 0|2 5|3 0|4 0", "cc commons attribution"),
+    ("cc-by-nc-nd", "(?:cc|creative commons) (?:by|attribution) (?:nc nd|non ?commercial no ?deriv(?:s|atives))|attribution non ?commercial no ?deriv(?:s|atives)", "2 0|2 5|3 0|4 0", "cc commons attribution"),
+    ("cc-by-nc-sa", "(?:cc|creative commons) (?:by|attribution) (?:nc sa|non ?commercial share ?alike)|attribution non ?commercial share ?alike", "1 0|2 0|2 5|3 0|4 0", "cc commons attribution"),
+    ("cc-by-nd", "(?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv(?:s|atives))|attribution no ?deriv(?:s|atives)", "1 0|2 0|2 5|3 0|4 0", "cc commons attribution"),
+    ("cc-by-sa", "(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)|attribution share ?alike", "1 0|2 0|2 5|3 0|4 0", "cc commons attribution"),
+    ("cc0", "cc0|cc zero|creative commons zero", "1 0", "cc0 zero"),
+    ("cddl", "common development and distribution", "1 0|1 1", "development"),
+    ("cecill", "cecill(?: b| c)?", "1 0|1 1|2 0|2 1", "cecill"),
+    ("cpl", "common public", "1 0", "common"),
+    ("ecl", "educational community", "1 0|2 0", "educational"),
+    ("epl", "eclipse public", "1 0|2 0", "eclipse"),
+    ("eupl", "european union public|eupl", "1 0|1 1|1 2", "european eupl"),
+    ("gfdl", "(?:gnu )?free documentation", "1 1|1 2|1 3", "documentation"),
+    ("gpl", "(?:gnu )?general public|gnu gpl|gpl", "1 0|2 0|3 0|1|2|3", "general gpl"),
+    ("isc", "isc|internet systems consortium", "", "isc consortium"),
+    ("lgpl", "(?:gnu )?(?:lesser|library) general public|gnu lgpl|lgpl", "2 0|2 1|3 0|2|3", "lesser library lgpl"),
+    ("lppl", "latex project public", "1 0|1 1|1 2|1 3", "latex"),
+    ("mit", "mit(?: style)?|expat", "", "mit expat"),
+    ("mpl", "mozilla public", "1 0|1 1|2 0", "mozilla"),
+    ("ms-pl", "microsoft public", "", "microsoft"),
+    ("ms-rl", "microsoft reciprocal", "", "reciprocal"),
+    ("odbl", "open database|odbl", "1 0", "database odbl"),
+    ("odc-by", "open data commons attribution", "1 0", "commons"),
+    ("ofl", "(?:sil )?open font", "1 0|1 1", "font"),
+    ("osl", "open software", "1 0|1 1|2 0|2 1|3 0", "software"),
+    ("pddl", "public domain dedication and", "1 0", "dedication"),
+    ("php", "php", "3 0|3 01", "php"),
+    ("postgresql", "postgresql", "", "postgresql"),
+    ("psf", "python software foundation|python", "2 0", "python"),
+    ("qpl", "q public", "1 0", "q"),
+    ("sspl", "server side public", "1", "server"),
+    ("unicode", "unicode(?: data files and software)?", "", "unicode"),
+    ("unlicense", "unlicense", "", "unlicense"),
+    ("upl", "universal permissive", "1 0", "universal"),
+    ("wtfpl", "wtfpl|do what the fuck you want to public", "1|2", "wtfpl fuck"),
+    ("x11", "x11|x consortium", "", "x11 consortium"),
+    ("zlib", "zlib(?: libpng)?", "", "zlib"),
+    ("zpl", "zope public", "1 0|1 1|2 0|2 1", "zope"),
 ]
 
 #: Statements that stand for themselves: label, priority, pattern, and a word that each has.
@@ -122,28 +123,13 @@ def _rule(label: str, priority: int, pattern: str, *keywords: str) -> Rule:
                 tuple(frozenset(k.encode().split()) for k in keywords if k))
 
 
-def _name_words(names: str) -> str:
-    """For each alternative of a name pattern, a word that every match of it has."""
-    words, depth, alternative = [], 0, ""
-    for c in names + "|":
-        depth += (c == "(") - (c == ")")
-        if c == "|" and not depth:
-            plain = re.findall(r"[a-z0-9]+", re.sub(r"\([^()]*\)\??|\w \?|\w?\?", " ", alternative.replace("beer ?ware", "beerware")))
-            words.append(max(plain, key=len) if plain else "")
-            alternative = ""
-        else:
-            alternative += c
-    return "" if "" in words or "beerware" in words else " ".join(words)
-
-
 @cache
 def rules() -> tuple[Rule, ...]:
     """All rules, highest priority first."""
     licence, out = "licen[cs]e", [_rule(*s) for s in STATEMENTS]
     grant = r"(?:licen[cs]ed|released|distributed|available|published|provided)(?: \w+)?(?: under| subject to)(?: the)?(?: terms)?(?: of)?(?: the| an?)?"
     grants = "licensed licenced released distributed available published provided"
-    for label, names, versions in LICENCES:
-        named = _name_words(names)
+    for label, names, versions, named in LICENCES:
         identifier = label.replace("-", " ")
         out.append(_rule(label, 5, rf"spdx {licence} identifier {identifier}(?: \d+)*(?: only| or later)?", "spdx"))
         out.append(_rule(label, 4, rf"{grant} (?:{names})(?: public)?(?: {licence})?(?: international)?(?: version| v)?(?: \d+)*", grants, named))

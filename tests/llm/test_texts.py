@@ -59,6 +59,62 @@ def test_every_place_of_the_fixed_phrases_is_counted(spark):
     assert license_scan.with_licences(empty_documents(spark)).count() == 0
 
 
+def spellings(pattern: str) -> set[str]:
+    """Every text that a pattern of groups, alternatives and optional parts matches."""
+
+    def alternatives(i: int) -> tuple[set[str], int]:
+        found, now = set(), {""}
+        while i < len(pattern) and pattern[i] != ")":
+            if pattern[i] == "|":
+                found, now, i = found | now, {""}, i + 1
+                continue
+            part, i = alternatives(i + 3) if pattern.startswith("(?:", i) else ({pattern[i]}, i)
+            i += 1
+            if pattern[i : i + 1] == "?":
+                part, i = part | {""}, i + 1
+            now = {a + b for a in now for b in part}
+        return found | now, i
+
+    return alternatives(0)[0]
+
+
+def found_labels(text: str) -> set[str]:
+    return {d.label for d in license_scan.scan(text)[3]}
+
+
+def test_every_licence_rule_finds_every_spelling():
+    missed = []
+    for label, names, versions, _ in license_scan.LICENCES:
+        wanted = [(f"SPDX-License-Identifier: {label}", label), (f"License: {label}", label)]
+        for name in spellings(names):
+            wanted += [(f"Licensed under {name}", label), (f"the {name} licence", label)]
+            wanted += [(f"{name} {v}", f"{label}-{v.replace(' ', '.')}") for v in versions.split("|") if v]
+        missed += [(text, want) for text, want in wanted if want not in found_labels(text)]
+    assert not missed
+
+
+def test_every_statement_rule_finds_an_example():
+    examples = [
+        "Copyright (c) 2019 2020", "copyright holders", "either version 2 of the License, or (at your option) any later version",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose",
+        "Redistribution and use in source and binary forms, with or without modification",
+        "you may not use this file except in compliance with the License",
+        "This is free and unencumbered software released into the public domain",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors",
+        "placed in the public domain", "proprietary and confidential", "unauthorised copying of this file is prohibited",
+        "must not be republished", "Some rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados",
+    ]
+    for (label, *_), text in zip(license_scan.STATEMENTS, examples, strict=True):
+        assert label in found_labels(text), text
+
+
+def test_licences_without_derivatives_are_named():
+    assert found_labels("Licensed under CC BY-ND 4.0") >= {"cc-by-nd"}
+    assert found_labels("Licensed under CC BY-NC-ND 4.0") >= {"cc-by-nc-nd"}
+    assert "cc-by-nc-nd-4.0" in found_labels("Attribution-NonCommercial-NoDerivatives 4.0 International")
+
+
 def test_a_contained_detection_of_lower_priority_is_suppressed():
     d = license_scan.Detection
     found = [d(0, 10, "a", 3), d(2, 8, "b", 2), d(8, 12, "c", 2), d(0, 10, "d", 3), d(3, 5, "e", 3)]
