@@ -1,11 +1,9 @@
-"""Near-duplicate vectors, found by searching a robust-pruned neighbour graph.
+"""Near-duplicate vectors, found by comparing all vectors that lie near the same centre.
 
-Vectors of a label are dealt into overlapping shards around centres. Each shard gets a flat
-graph: every vector is tied to near neighbours, leaving out those that a nearer neighbour
-already leads to. A vector's adjacency lists from all its shards are united. Then every
-vector is searched in its shards: greedily from the medoid, and once near, onward through all
-neighbours in range. Each shard compares a sample of its searches with brute force and
-searches wider until the sample misses little. Links found are verified in double precision.
+Vectors of a label are dealt into overlapping shards around centres, so that both vectors of
+every linked pair meet in a shard. A shard's vectors are compared pair by pair, block by block:
+no link is missed, however rare or frequent links are. A pair that meets in several shards is
+found in each and counts in the first.
 """
 
 from __future__ import annotations
@@ -18,140 +16,30 @@ from pyspark.sql import functions as F
 from matchledger.llm.components import components
 from matchledger.llm.storage import stored
 
-#: Vectors aimed at in a shard, and the largest part of a shard that is searched at once.
+#: Vectors aimed at in a shard, and the largest part of a shard that is compared at once.
 SHARD = 2000
 BLOCK = 4096
 MOST_CENTRES = 16_384
-#: Neighbours kept in a graph, and how much nearer a kept one must lie to stand in for another.
-DEGREE = 24
-ALPHA = 1.2
-#: Links searched from a vector, those in reverse included.
-MOST_LINKS = 72
-#: Queries, and pairs of vectors, worked on at a time; they bound a task's memory.
+#: Vectors compared with a block, and pairs compared in double precision, at a time; they bound a task's memory.
 _QUERIES, _PAIRS = 256, 1 << 14
-#: Share of a sample's links that searches must find before they count as wide enough.
-RECALL = 0.99
-_SAMPLE = 64
 
 
-def build_graph(x: np.ndarray) -> np.ndarray:
-    """Adjacency lists of unit vectors, as row numbers; -1 fills short lists."""
-    n, many = len(x), min(len(x) - 1, 3 * DEGREE)
-    graph = np.full((n, DEGREE), -1, np.int64)
-    if many < 1:
-        return graph
-    for a in range(0, n, 512):
-        near = x[a : a + 512] @ x.T
-        near[np.arange(len(near)), np.arange(a, a + len(near))] = -2
-        pool = np.argpartition(-near, many - 1, axis=1)[:, :many]
-        sims = np.take_along_axis(near, pool, 1)
-        order = np.argsort(-sims, axis=1, kind="stable")
-        pool, away = np.take_along_axis(pool, order, 1), np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(sims, order, 1)))
-        between = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ard,asd->ars", x[pool], x[pool])))
-        left, size = np.ones(pool.shape, bool), np.zeros(len(pool), int)
-        for k in range(many):
-            take = np.flatnonzero(left[:, k] & (size < DEGREE))
-            graph[a + take, size[take]] = pool[take, k]
-            size[take] += 1
-            left[take] &= ALPHA * between[take, k] > away[take]  # those it doesn't lead to
-    return graph
+def linked_pairs(y: np.ndarray, x: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit vectors of ``y`` and ``x`` have a cosine of ``cosine`` or more, as a boolean table.
 
-
-def _with_back_links(graph: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """The graph with a few random links and links in reverse, up to ``MOST_LINKS`` for a vector."""
-    n = len(graph)
-    a, k = np.nonzero(graph >= 0)
-    b = graph[a, k]
-    far = chance.integers(0, n, (n, 4))
-    frm, to = np.r_[a, np.repeat(np.arange(n), 4), b], np.r_[b, far.ravel(), a]
-    order = np.argsort(frm, kind="stable")
-    frm, to = frm[order], to[order]
-    place = np.arange(len(frm)) - np.searchsorted(frm, frm)
-    kept = place < MOST_LINKS
-    out = np.full((n, min(MOST_LINKS, int(place.max()) + 1)), -1, np.int64)
-    out[frm[kept], place[kept]] = to[kept]
-    return out
-
-
-def _greedy(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` best vectors that each query meets on its way from the medoid, and their cosines."""
-    q, n = len(queries), len(x)
-    medoid = int(np.argmax(x @ x.mean(0)))
-    seen = np.zeros((q, n), bool)
-    best = np.full((q, width), -1, np.int64)
-    sims = np.full((q, width), -3.0, np.float32)
-    fresh = np.zeros((q, width), bool)
-    best[:, 0], sims[:, 0], fresh[:, 0], seen[:, medoid] = medoid, queries @ x[medoid], True, True
-    while True:
-        at = np.flatnonzero(fresh.any(1))
-        if not len(at):
-            return best, sims
-        k = np.argmax(np.where(fresh[at], sims[at], -4), axis=1)
-        fresh[at, k] = False
-        near = graph[best[at, k]]
-        new = (near >= 0) & ~seen[at[:, None], np.maximum(near, 0)]
-        row, column = np.nonzero(new)
-        node = near[row, column]
-        seen[at[row], node] = True
-        values = np.full(near.shape, -3.0, np.float32)
-        values[row, column] = np.einsum("ad,ad->a", queries[at[row]], x[node])
-        sim, ids = np.concatenate([sims[at], values], 1), np.concatenate([best[at], near], 1)
-        open_ = np.concatenate([fresh[at], new], 1)
-        top = np.argpartition(-sim, width - 1, axis=1)[:, :width]
-        sims[at], best[at] = np.take_along_axis(sim, top, 1), np.take_along_axis(ids, top, 1)
-        fresh[at] = np.take_along_axis(open_, top, 1) & (sims[at] > -3)
-
-
-def search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float, width: int,
-           places: np.ndarray | None = None) -> np.ndarray:
-    """Which vectors of ``x`` each query finds within ``reach`` (a cosine), as a boolean table.
-
-    ``places`` says where in ``x`` the queries themselves stand, if they do; each search then
-    goes on from there as well.
+    Cosines are computed in single precision, and again in double where rounding could matter.
     """
-    n, found = len(x), np.zeros((len(queries), len(x)), bool)
-    leads = np.zeros((n, n), bool)
-    row, column = np.nonzero(graph >= 0)
-    leads[row, graph[row, column]] = True
-    leads = np.packbits(leads, axis=1)
-    for a in range(0, len(queries), _QUERIES):
-        best, sims = _greedy(queries[a : a + _QUERIES], x, graph, width)
-        for i, near in enumerate(sims >= reach, a):
-            front, inside = best[i - a][near], found[i]
-            if places is not None:
-                front = np.append(front, places[i])
-            seen = np.zeros(n, bool)
-            seen[front] = True
-            while len(front):  # onward through everything in range
-                inside[front] = True
-                next_ = np.unpackbits(np.bitwise_or.reduce(leads[front], axis=0), count=n).view(bool) & ~seen
-                seen |= next_
-                front = np.flatnonzero(next_)
-                front = front[x[front] @ queries[i] >= reach]
-    return found
-
-
-def audited_search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, reach: float, same: bool) -> np.ndarray:
-    """``search`` (for the vectors of ``x`` themselves if ``same``), as wide as a sample compared with brute force needs; at most it visits everything."""
-    chance = np.random.default_rng(len(x))
-    wide, width = _with_back_links(graph, chance), 16
-    sample = chance.permutation(len(queries))[:_SAMPLE]
-    links = queries[sample] @ x.T >= reach
-    while width < len(x):
-        if (search(queries[sample], x, wide, reach, width, sample if same else None) & links).sum() >= RECALL * links.sum():
-            found = search(queries, x, wide, reach, width, np.arange(len(x)) if same else None)
-            return found | found.T if same else found
-        width *= 2
-    return queries @ x.T >= reach
-
-
-def _verify(found: np.ndarray, y: np.ndarray, x: np.ndarray, cosine: float) -> None:
-    """Clear the entries of ``found`` whose cosine in double precision is too small."""
+    found = np.zeros((len(y), len(x)), bool)
+    short, others = y.astype(np.float32), x.astype(np.float32).T
+    rounding = (x.shape[1] + 8) * 2.0**-23
     for a in range(0, len(y), _QUERIES):
-        q, b = np.nonzero(found[a : a + _QUERIES])
+        away = short[a : a + _QUERIES] @ others - np.float32(cosine)
+        found[a : a + _QUERIES] = away >= 0
+        q, b = np.nonzero(np.abs(away) <= rounding)
         for at in range(0, len(q), _PAIRS):
             i, j = q[at : at + _PAIRS] + a, b[at : at + _PAIRS]
             found[i, j] = np.einsum("ad,ad->a", y[i], x[j]) >= cosine
+    return found
 
 
 def _smallest_linked(found: np.ndarray, mine: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -230,37 +118,18 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id: str = "vec_id",
     counts = placed.groupBy("label", "size", "shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = stored(placed.join(counts, ["label", "size", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
 
-    def graph(frame: pd.DataFrame) -> pd.DataFrame:
-        ids = frame["id"].to_numpy()
-        lists = build_graph(_unit(frame["x"]).astype(np.float32))
-        return pd.DataFrame({"id": ids, "near": [ids[k[k >= 0]] for k in lists]})
-
-    lists = placed.groupBy("label", "size", "shard", "block").applyInPandas(graph, "id long, near array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))  # one list a shard
     keys = ["label", "size", "shard", "base", "asked"]
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    base = placed.join(united, "id").withColumn("base", F.col("block")).withColumn("asked", every)
-    asked = placed.withColumn("asked", F.col("block")).withColumn("base", every).withColumn("near", F.lit(None).cast("array<long>"))
-    columns = [*keys, "id", "x", "shards", "near"]
+    base = placed.withColumn("base", F.col("block")).withColumn("asked", every).withColumn("asks", F.lit(False))
+    asked = placed.withColumn("asked", F.col("block")).withColumn("base", every).withColumn("asks", F.lit(True))
+    columns = [*keys, "id", "x", "shards", "asks"]
 
     def linked(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("id")
-        base, asked = frame[frame["near"].notna()], frame[frame["near"].isna()]
+        base, asked = frame[~frame["asks"]], frame[frame["asks"]]
         if not len(base) or not len(asked):
             return pd.DataFrame({"id": [], "n": [], "root": []})
         ids, mine = base["id"].to_numpy(), asked["id"].to_numpy()
-        lists = base["near"].tolist()
-        flat = np.concatenate(lists) if lists else np.zeros(0, np.int64)
-        frm = np.repeat(np.arange(len(ids)), [len(k) for k in lists])
-        at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
-        here = ids[at] == flat
-        frm, at = frm[here], at[here]
-        place = np.arange(len(frm)) - np.searchsorted(frm, frm)
-        adjacent = np.full((len(ids), int(place.max(initial=0)) + 1), -1, np.int64)
-        adjacent[frm, place] = at
-        x, y = _unit(base["x"]), _unit(asked["x"])
-        found = audited_search(y.astype(np.float32), x.astype(np.float32), adjacent, cosine - 1e-5, np.array_equal(mine, ids))
-        _verify(found, y, x, cosine)
+        found = linked_pairs(_unit(asked["x"]), _unit(base["x"]), cosine)
         found &= mine[:, None] != ids
         roots = np.concatenate(_smallest_linked(found, mine, ids))
         # A pair that shares several shards counts in the first of them only.

@@ -80,3 +80,17 @@ def test_vectors_link_like_all_pairs(spark):
             i = r["vec_id"]
             assert (r["n_links"], r["component_id"], r["kept"]) == (sum(i in k for k in links), root[i], root[i] == i)
     assert embedding_dedup.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_rare_links_are_found_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD", 10_000)
+    chance = np.random.default_rng(5)
+    x = chance.normal(size=(5000, 128))
+    x[3000:4600] = x[3000] + chance.normal(size=(1600, 128)) * 0.05
+    x[4600:] = x[:400] + chance.normal(size=(400, 128)) * 0.1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert linked[:400].min() == 1 and linked[3000] == 1599
+    got = {r["vec_id"]: r["n_links"] for r in embedding_dedup.linked_vectors(table).collect()}
+    assert got == dict(enumerate(linked.tolist()))
