@@ -136,3 +136,9 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {0: "Headé\nOne two three.\na <b> c d", 1: "", 2: "", 3: "open tag"} | {
         10 + i: f"Page number {i} has words of its own {i * i}." for i in range(4)}
     assert html_text.with_main_text(table.limit(0)).count() == 0
+
+
+def test_an_article_keeps_sections_named_after_their_headings():
+    page = """<article><h2 id="related-work">Related work</h2><section id="search-algorithms"><p>Searching</p></section>
+    <h3 class="notice">Notice periods</h3><div class="related-posts">More</div><div id="comments">first!</div></article>"""
+    assert html_text.blocks(page) == (True, ["Related work", "Searching", "Notice periods"])
