@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from llm.samples import documents, empty_documents, odd_documents, odd_texts
+from llm.samples import documents, empty_documents, odd_documents, odd_texts, words
 from pyspark.sql import functions as F
 
 from matchledger.llm import html_text, language_id, license_scan, queries
@@ -142,3 +142,12 @@ def test_an_article_keeps_sections_named_after_their_headings():
     page = """<article><h2 id="related-work">Related work</h2><section id="search-algorithms"><p>Searching</p></section>
     <h3 class="notice">Notice periods</h3><div class="related-posts">More</div><div id="comments">first!</div></article>"""
     assert html_text.blocks(page) == (True, ["Related work", "Searching", "Notice periods"])
+
+
+def test_a_notice_on_few_pages_of_a_large_host_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "PAGES_PER_ARRAY", 4)
+    notice = "<div>This site keeps a record of all visits you make to it</div>"
+    rows = [(i, "http://b.org/x", f"{notice if i % 10 == 0 else ''}<p>{words(i, 20)}</p>") for i in range(40)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.with_main_text(table).collect()}
+    assert got == {i: words(i, 20) for i in range(40)}
