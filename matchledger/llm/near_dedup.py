@@ -155,7 +155,7 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def distance(a: pd.Series, aw: pd.Series, b: pd.Series, bw: pd.Series) -> pd.Series:
         read = lambda data, kind: np.frombuffer(data, kind)
         return pd.Series([
-            1 - weighted_jaccard(read(p, "<u4"), read(v, "<f2").astype("f4"), read(q, "<u4"), read(w, "<f2").astype("f4"))
+            1 - weighted_jaccard(read(p, "<u4"), read(v, "<f4"), read(q, "<u4"), read(w, "<f4"))
             for p, v, q, w in zip(a, aw, b, bw)
         ])
 
@@ -229,7 +229,7 @@ def duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, i
         out = []
         for t in texts:
             shingles, times, _, _ = shingle_sets([folded(t)], width)
-            out.append((shingles.astype("<u4").tobytes(), _weights(shingles, times, idf.value).astype("<f2").tobytes()))
+            out.append((shingles.astype("<u4").tobytes(), _weights(shingles, times, idf.value).astype("<f4").tobytes()))
         return pd.DataFrame(out, columns=["shingles", "weights"])
 
     wanted = banded.select("id").distinct()

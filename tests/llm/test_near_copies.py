@@ -33,6 +33,13 @@ def test_copies_are_grouped_and_others_left_alone(spark):
     assert got == {i: i if i < 12 else (i - 12) % 4 for i in range(52)} | {52: 0, 53: 53}
 
 
+def test_copies_with_a_very_frequent_shingle_are_grouped(spark):
+    long_run, rest = " ".join(["0"] * 70_000), words(1, 300)
+    texts = [f"{long_run} {rest}", f"{long_run} {edited(rest, 2, 60)}"] + [words(i, 300) for i in range(2, 14)]
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.duplicate_groups(documents(spark, texts)).collect()}
+    assert got == {i: i for i in range(14)} | {1: 0}
+
+
 def test_rows_without_words_or_id_are_alone(spark):
     docs = odd_documents(spark)
     rows = near_dedup.duplicate_groups(docs).collect()
