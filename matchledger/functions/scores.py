@@ -83,3 +83,8 @@ def outcome_sql(home: str, away: str) -> str:
     """SQL: 'W', 'L' or 'T' from two integer expressions; null if either is null."""
     return (f"(CASE WHEN {home} > {away} THEN 'W' WHEN {home} < {away} THEN 'L' "
             f"WHEN {home} = {away} THEN 'T' END)")
+
+
+def outcome_text_sql(home: str, away: str) -> str:
+    """SQL: the original job's rule on two score texts, compared by code point; undecided is a tie."""
+    return f"(CASE WHEN {home} > {away} THEN 'W' WHEN {home} < {away} THEN 'L' ELSE 'T' END)"

@@ -28,26 +28,31 @@ from matchledger.functions.scores import (
 from matchledger.schema import DATE_FIELDS, HISTORY_NAMES, INT_FIELDS, KEY
 from matchledger.sources.responses import field_value
 
+#: Fields that decide whether a record is refused.
+CHECKED_FIELDS = (KEY, "inthomescore", *INT_FIELDS, *DATE_FIELDS)
 
-def conform_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+
+def conform_records(records: DataFrame, keep: tuple[str, ...] = (), columns: list[str] | None = None,
+                    outcome_of=None) -> DataFrame:
     """Typed history columns plus ``reason`` for parsed records (see ``parse_responses``).
 
-    Output columns: ``response_id``, ``pos``, ``keep``, the 46 history columns, ``reason``.
-    The typing is one list of SQL expressions (a single call into the JVM to build).
+    Output columns: ``response_id``, ``pos``, ``keep``, the history ``columns`` (default: all
+    46), ``reason``. Fewer columns cost less in every record; ``records`` then needs only
+    these and ``CHECKED_FIELDS``. ``outcome_of(home, away)`` replaces the integer outcome rule
+    by another one over the scores as received, as SQL. The typing is one list of SQL
+    expressions (a single call into the JVM to build).
     """
+    columns = columns or HISTORY_NAMES
     typed = {f: int_from_text_sql(f) for f in INT_FIELDS}
     typed.update({f: date_from_text_sql(f) for f in DATE_FIELDS})
     typed[KEY] = f"trim({KEY})"
-    typed["result"] = outcome_sql(int_from_text_sql("inthomescore"), int_from_text_sql("intawayscore"))
+    scored = outcome_sql(int_from_text_sql("inthomescore"), int_from_text_sql("intawayscore"))
+    typed["result"] = outcome_of("inthomescore", "intawayscore") if outcome_of else scored
     bad = " OR ".join(f"(NOT {is_blank_sql(f)} AND {typed[f]} IS NULL)" for f in (*INT_FIELDS, *DATE_FIELDS))
+    reason = (f"CASE WHEN {is_blank_sql(KEY)} THEN 'null_key' WHEN {bad} THEN 'bad_value' "
+              f"WHEN {scored} IS NULL THEN 'unscored' END AS reason")
     kept = [f"`{k}`" for k in keep]
-    stage = records.selectExpr(
-        "response_id", "pos", *kept, *[f"{typed.get(n, n)} AS {n}" for n in HISTORY_NAMES],
-        f"({bad}) AS _bad", f"{is_blank_sql(KEY)} AS _nokey",
-    )
-    reason = ("CASE WHEN _nokey THEN 'null_key' WHEN _bad THEN 'bad_value' "
-              "WHEN result IS NULL THEN 'unscored' END AS reason")
-    return fence(stage.selectExpr("response_id", "pos", *kept, *HISTORY_NAMES, reason))
+    return fence(records.selectExpr("response_id", "pos", *kept, *[f"{typed.get(n, n)} AS {n}" for n in columns], reason))
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def accepted_record(rec: Column) -> Column:
     The same rules as ``conform_records``, evaluated on the map itself so it can run
     inside ``filter``/``transform`` over a response's records without exploding them.
     """
-    v = {f: field_value(rec, f) for f in _CHECKED}
+    v = {f: field_value(rec, f) for f in CHECKED_FIELDS}
     ok_key = ~is_blank(v[KEY])
     ok_values = F.lit(True)
     for f in INT_FIELDS:
@@ -80,6 +85,3 @@ def accepted_record(rec: Column) -> Column:
 def record_key(rec: Column) -> Column:
     """The trimmed event id of a record map."""
     return F.trim(field_value(rec, KEY))
-
-
-_CHECKED = (KEY, "inthomescore", *INT_FIELDS, *DATE_FIELDS)

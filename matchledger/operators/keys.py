@@ -24,9 +24,18 @@ def least_row_per_key(df: DataFrame, key: str = KEY, order: list[str] | None = N
     return least.select(key, *[F.col("_least")[c].alias(c) for c in order]).select(*df.columns)
 
 
-def dedupe_history(history: DataFrame) -> DataFrame:
-    """The history with the event key enforced: one row per stored idevent."""
-    return least_row_per_key(history.select(*HISTORY_NAMES), KEY, HISTORY_NAMES)
+def dedupe_history(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The history with the event key enforced: one row per stored idevent, only ``columns`` of it.
+
+    Few ids are stored more than once, and only their rows need comparing in all 46 columns.
+    All others pass with the columns asked for.
+    """
+    columns = columns or HISTORY_NAMES
+    repeated = history.groupBy(F.col(KEY).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
+    same = F.col(KEY).eqNullSafe(F.col("_key"))
+    single = history.select(*columns).join(repeated, same, "left_anti")
+    several = history.select(*HISTORY_NAMES).join(repeated, same, "left_semi")
+    return single.union(least_row_per_key(several, KEY, HISTORY_NAMES).select(*columns))
 
 
 def stored_keys(history: DataFrame, trim: bool = True) -> DataFrame:

@@ -16,9 +16,9 @@ def filter_home_team(rows: DataFrame, teams: Iterable[str]) -> DataFrame:
 
 
 def most_frequent_home_team(history: DataFrame) -> str | None:
-    """The trimmed home team id with the most stored rows (ties to the least id)."""
+    """The trimmed, non-blank home team id with the most stored rows (ties to the least id)."""
     row = (
-        history.where(F.col("idhometeam").isNotNull())
+        history.where(F.trim("idhometeam") != "")
         .groupBy(F.trim("idhometeam").alias("team"))
         .count()
         .agg(F.min(F.struct(-F.col("count"), F.col("team"))).alias("m"))
@@ -64,6 +64,9 @@ def latest_n(rows: DataFrame, partition: list, n: int, order: list) -> DataFrame
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
+LATEST_COLUMNS = ["idhometeam", "idevent", "dateevent", "inthomescore", "intawayscore", "result"]
+
+
 def latest_n_per_team(history_one_per_key: DataFrame, n: int = 5) -> DataFrame:
     """Each home team's ``n`` most recent matches, newest first (null dates last)."""
     ranked = latest_n(

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.scores import date_from_text, int_from_text, is_blank, outcome
 from matchledger.functions.text import DEFAULT_ERROR_TEMPLATE, DEFAULT_URL_PREFIX, build_url, render_error
-from matchledger.operators.conform import accepted, accepted_record, conform_records, record_key, rejected
+from matchledger.operators.conform import CHECKED_FIELDS, accepted, accepted_record, conform_records, record_key, rejected
 from matchledger.operators.keys import dedupe_history, least_row_per_key, stored_keys
 from matchledger.sources.responses import (
     exploded_records,
+    is_number,
+    json_type,
     parse_responses,
     raw_record_text,
+    record_members,
     response_errors,
     with_envelope,
 )
@@ -39,9 +42,10 @@ def run_responses(requests: DataFrame, responses: DataFrame, run_id: str) -> Dat
     return responses.join(ids, "request_id", "left_semi")
 
 
-def conformed(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every record typed, with its ``reason`` (null when accepted)."""
-    return conform_records(parse_responses(responses, keep), keep)
+def conformed(responses: DataFrame, keep: tuple[str, ...] = (), columns: list[str] | None = None) -> DataFrame:
+    """Every record typed, with its ``reason`` (null when accepted); only the history ``columns`` asked for."""
+    fields = None if columns is None else [f for f in FEED_FIELDS if f in columns or f in CHECKED_FIELDS]
+    return conform_records(parse_responses(responses, keep, fields), keep, columns)
 
 
 def run_batch(requests: DataFrame, responses: DataFrame, run_id: str) -> DataFrame:
@@ -49,9 +53,9 @@ def run_batch(requests: DataFrame, responses: DataFrame, run_id: str) -> DataFra
     return accepted(conformed(run_responses(requests, responses, run_id)))
 
 
-def observations(responses: DataFrame) -> DataFrame:
+def observations(responses: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Accepted records of all responses with the response's ``fetched_at``."""
-    return accepted(conformed(responses, ("fetched_at",)))
+    return accepted(conformed(responses, ("fetched_at",), columns))
 
 
 def _ordering(*cols: str):
@@ -101,7 +105,7 @@ def response_gate(responses: DataFrame, strict: bool = False,
 
 def with_result(responses: DataFrame) -> DataFrame:
     """Every parsed record's scores as received and the home side's outcome."""
-    recs = parse_responses(responses)
+    recs = parse_responses(responses, fields=["inthomescore", "intawayscore"])
     return recs.select(
         "response_id", "pos", "inthomescore", "intawayscore",
         outcome(int_from_text("inthomescore"), int_from_text("intawayscore")).alias("result"),
@@ -110,8 +114,8 @@ def with_result(responses: DataFrame) -> DataFrame:
 
 def reject_quarantine(responses: DataFrame) -> DataFrame:
     """Refused records with their reason, the id as sent and the record's JSON text."""
-    recs = parse_responses(responses, ("body",)).withColumn("_idevent_raw", F.col(KEY))
-    typed = conform_records(recs, ("body", "_idevent_raw"))
+    recs = parse_responses(responses, ("body",), list(CHECKED_FIELDS)).withColumn("_idevent_raw", F.col(KEY))
+    typed = conform_records(recs, ("body", "_idevent_raw"), [KEY])
     return rejected(typed).select(
         "response_id", "pos", F.col("_idevent_raw").alias("idevent"), "reason",
         raw_record_text("body", "pos").alias("raw"),
@@ -207,28 +211,18 @@ def late_landings(requests: DataFrame, responses: DataFrame, hours: float = 24.0
 def schema_variants_by_run(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: records, records spelled all in lower case, numeric scores, unknown fields.
 
-    Scores sent as JSON numbers are told from strings on each record's compact JSON text.
+    Bodies are decoded into variant values, which tell a score sent as a JSON number from text.
     """
-    ok = responses.where(F.col("status") == 200).join(requests.select("request_id", "run_id"), "request_id")
-    elems = ok.select(
-        "run_id", F.from_json("body", "results ARRAY<STRING>")["results"].alias("_els"),
-        # No maps at all where objects and other values are mixed; those are read one by one below.
-        F.coalesce(F.from_json("body", "results ARRAY<MAP<STRING,STRING>>")["results"],
-                   F.array().cast("array<map<string,string>>")).alias("_maps"),
-    ).where(F.col("_els").isNotNull())
-    rec = elems.select("run_id", F.explode(F.arrays_zip("_els", "_maps")).alias("_r")).select(
-        "run_id", F.col("_r._els").alias("_text"),
-        F.when(F.col("_r._maps").isNotNull(), F.col("_r._maps"))
-        .otherwise(F.when(F.ltrim(F.col("_r._els")).startswith("{"),
-                          F.from_json(F.col("_r._els"), "MAP<STRING,STRING>"))).alias("_rec"),
-    ).where(F.col("_rec").isNotNull())
+    runs = responses.join(requests.select("request_id", "run_id"), "request_id")
+    rec = exploded_records(runs, ("run_id",), values="VARIANT")
     keys = F.map_keys("_rec")
     known = F.array(*[F.lit(f) for f in FEED_FIELDS])
-    numeric = F.col("_text").rlike(r'(?i)"(inthomescore|intawayscore)":-?[0-9]')
+    number = F.exists(F.map_entries("_rec"), lambda e: F.lower(e["key"]).isin("inthomescore", "intawayscore")
+                      & is_number(json_type(e["value"])))
     return rec.groupBy("run_id").agg(
         F.count("*").alias("records"),
         F.count_if(F.forall(keys, lambda k: k == F.lower(k))).cast("bigint").alias("lower_names"),
-        F.count_if(numeric).cast("bigint").alias("numeric_scores"),
+        F.count_if(number).cast("bigint").alias("numeric_scores"),
         F.count_if(F.exists(keys, lambda k: ~F.array_contains(known, F.lower(k)))).cast("bigint").alias("with_unknown"),
     )
 
@@ -251,7 +245,7 @@ def score_corrections(responses: DataFrame) -> DataFrame:
     One decode: observations aggregate per (match, score pair) keeping the pair's first
     and last sighting, then per match.
     """
-    obs = observations(responses).select(
+    obs = observations(responses, [KEY, "inthomescore", "intawayscore"]).select(
         KEY, "fetched_at", "response_id", "pos",
         int_from_text("inthomescore").alias("_h"), F.col("intawayscore").alias("_a"),
     )
@@ -272,7 +266,7 @@ def score_corrections(responses: DataFrame) -> DataFrame:
 
 def late_arrivals(responses: DataFrame, history: DataFrame) -> DataFrame:
     """Matches seen in the feed but missing from the stored history, with the lag in days."""
-    obs = observations(responses)
+    obs = observations(responses, [KEY, "dateevent", "idhometeam"])
     first = obs.groupBy(KEY).agg(F.min(_ordering("dateevent", "idhometeam")).alias("_f"))
     stored = history.select(F.trim(KEY).alias("_k"))
     missing = first.join(stored, first[KEY] == stored["_k"], "left_anti")
@@ -284,18 +278,22 @@ def late_arrivals(responses: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def unplayed(prefix: str = ""):
+    """True for a record that has no score and isn't finished; ``prefix`` names its struct."""
+    return (is_blank(f"{prefix}inthomescore") & is_blank(f"{prefix}intawayscore")
+            & ~F.coalesce(F.col(f"{prefix}strstatus") == "Match Finished", F.lit(False)))
+
+
+FIXTURE_FIELDS = [KEY, "inthomescore", "intawayscore", "strstatus", "dateevent", "idhometeam", "idawayteam"]
+
+
 def upcoming_fixtures(responses: DataFrame) -> DataFrame:
     """Fixtures whose latest poll shows no score and a status other than 'Match Finished'."""
-    recs = parse_responses(responses, ("fetched_at",)).where(~is_blank(KEY))
+    recs = parse_responses(responses, ("fetched_at",), FIXTURE_FIELDS).where(~is_blank(KEY))
     latest = recs.groupBy(F.trim(KEY).alias(KEY)).agg(
-        F.max(F.struct("fetched_at", "response_id", "pos", "inthomescore", "intawayscore", "strstatus",
-                       "dateevent", "idhometeam", "idawayteam")).alias("_l")
+        F.max(F.struct("fetched_at", "response_id", "pos", *FIXTURE_FIELDS[1:])).alias("_l")
     )
-    cond = (
-        is_blank("_l.inthomescore") & is_blank("_l.intawayscore")
-        & ~F.coalesce(F.col("_l.strstatus") == "Match Finished", F.lit(False))
-    )
-    return latest.where(cond).select(
+    return latest.where(unplayed("_l.")).select(
         KEY, date_from_text("_l.dateevent").alias("dateevent"), F.col("_l.idhometeam").alias("idhometeam"),
         F.col("_l.idawayteam").alias("idawayteam"), F.col("_l.fetched_at").alias("seen_at"),
     )
@@ -303,20 +301,23 @@ def upcoming_fixtures(responses: DataFrame) -> DataFrame:
 
 def video_link_updates(responses: DataFrame, history: DataFrame) -> DataFrame:
     """Stored matches without a link for which a later poll published one."""
-    one = dedupe_history(history).where(is_blank("strvideo")).select(KEY, F.col("strvideo").alias("stored_video"))
-    obs = observations(responses).where(~is_blank("strvideo"))
+    one = dedupe_history(history, [KEY, "strvideo"]).where(is_blank("strvideo")).select(KEY, F.col("strvideo").alias("stored_video"))
+    obs = observations(responses, [KEY, "strvideo"]).where(~is_blank("strvideo"))
     newest = obs.groupBy(KEY).agg(F.max(_ordering("strvideo")).alias("_l"))
     return one.join(newest, KEY).select(
         KEY, "stored_video", F.col("_l.strvideo").alias("new_video"), F.col("_l.fetched_at").alias("seen_at")
     )
 
 
+_DRIFTING = [KEY, "inthomescore", "intawayscore", "strvideo", "strstatus"]
+
+
 def feed_vs_history_drift(responses: DataFrame, history: DataFrame) -> DataFrame:
     """Stored matches whose latest feed version differs in score, link or status."""
-    one = dedupe_history(history).select(KEY, "inthomescore", "intawayscore", "strvideo", "strstatus")
-    obs = observations(responses)
+    one = dedupe_history(history, _DRIFTING)
+    obs = observations(responses, _DRIFTING)
     newest = obs.groupBy(KEY).agg(
-        F.max(_ordering("inthomescore", "intawayscore", "strvideo", "strstatus")).alias("_l")
+        F.max(_ordering(*_DRIFTING[1:])).alias("_l")
     )
     j = one.join(newest, KEY)
     checks = [
@@ -331,6 +332,37 @@ def feed_vs_history_drift(responses: DataFrame, history: DataFrame) -> DataFrame
     )
 
 
+def latest_history(responses: DataFrame, history: DataFrame) -> DataFrame:
+    """Every match once: in the latest version the feed delivered, else as stored.
+
+    The latest observation is taken whole, nulls included. Of rows stored under one trimmed
+    id, the least by the other columns counts.
+    """
+    newest = observations(responses).groupBy(KEY).agg(F.max(_ordering(*HISTORY_NAMES[1:])).alias("_l")).select(
+        KEY, *[F.col(f"_l.{c}").alias(c) for c in HISTORY_NAMES[1:]])
+    stored = dedupe_history(history.withColumn(KEY, F.trim(KEY)))
+    return newest.union(stored.join(newest.select(KEY), KEY, "left_anti").select(*HISTORY_NAMES))
+
+
+def feed_field_types(responses: DataFrame) -> DataFrame:
+    """The column type that each feed field needs, from the values it had in all records.
+
+    A field is an 'int' or a 'date' column if all its non-blank values are such, else 'string'.
+    """
+    members = record_members(exploded_records(responses, values="VARIANT"))
+    kind, text = json_type(F.col("value")), F.trim(F.col("value").cast("string"))
+    typed = members.select(F.lower("field").alias("field"), kind.alias("type"), text.alias("text"))
+    filled = (F.col("type") != "null") & (F.col("text") != "")
+    whole = F.col("type").isin("integer", "string") & F.col("text").rlike("^-?[0-9]+$") & F.col("text").try_cast("int").isNotNull()
+    date = (F.col("type") == "string") & date_from_text("text").isNotNull()
+    counted = typed.groupBy("field").agg(
+        F.count("*").alias("members"),
+        F.array_sort(F.collect_set(F.when(is_number(F.col("type")), "number").otherwise(F.col("type")))).alias("json_types"),
+        F.count_if(filled).alias("filled"), F.count_if(whole).alias("ints"), F.count_if(date).alias("dates"))
+    return counted.withColumn("column_type", F.when((F.col("filled") > 0) & (F.col("filled") == F.col("ints")), "int")
+                              .when((F.col("filled") > 0) & (F.col("filled") == F.col("dates")), "date").otherwise("string"))
+
+
 def backfill_rows(responses: DataFrame, history: DataFrame) -> DataFrame:
     """One row per match seen in accepted records of any response but never stored."""
     rows = accepted(conformed(responses)).select(*HISTORY_NAMES)
@@ -345,7 +377,7 @@ def approx_distinct_matches_per_run(requests: DataFrame, responses: DataFrame, l
     Sketches in their small-cardinality modes count exactly, so small runs are exact;
     larger runs carry a relative error of about 0.8% at ``lg_k=14``.
     """
-    recs = accepted(conformed(responses.join(requests.select("request_id", "run_id"), "request_id"), ("run_id",)))
+    recs = accepted(conformed(responses.join(requests.select("request_id", "run_id"), "request_id"), ("run_id",), [KEY]))
     return recs.groupBy("run_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(KEY, lg_k)).cast("bigint").alias("est_matches")
     )

@@ -301,3 +301,116 @@ UNION ALL
 SELECT DISTINCT idevent FROM ({_OBS}) o
 WHERE NOT EXISTS (SELECT 1 FROM match_history h WHERE trim(h.idevent) = o.idevent)
 """
+
+# Every record of a match, played or not, numbered in the order it was seen.
+_SEEN = f"""
+SELECT * REPLACE (trim(idevent) AS idevent),
+       row_number() OVER (PARTITION BY trim(idevent) ORDER BY fetched_at, response_id, pos) AS k
+FROM ({PARSED_RECORDS_SQL}) p WHERE NOT {_blank('idevent')}
+"""
+
+MATCH_VERSIONS_SQL = f"""
+WITH s AS ({_SEEN}),
+v AS (SELECT b.* FROM s b LEFT JOIN s a ON a.idevent = b.idevent AND a.k = b.k - 1
+      WHERE a.k IS NULL OR (a.dateevent, a.inthomescore, a.intawayscore, a.strvideo, a.strstatus)
+        IS DISTINCT FROM (b.dateevent, b.inthomescore, b.intawayscore, b.strvideo, b.strstatus))
+SELECT idevent, CAST(row_number() OVER w AS INTEGER) AS version, dateevent, inthomescore, intawayscore, strvideo, strstatus,
+       fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY idevent ORDER BY k)
+"""
+
+# For every run, the latest record of each match fetched before it, without any notion of periods.
+REQUEST_PLAN_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id, CAST(substr(run_id, 12) AS TIMESTAMPTZ) AS t FROM feed_requests),
+seen AS (SELECT idevent, k, fetched_at, {_date('dateevent')} AS d, trim(idhometeam) AS h, trim(idawayteam) AS a,
+                {_blank('inthomescore')} AND {_blank('intawayscore')} AND strstatus IS DISTINCT FROM 'Match Finished' AS open
+         FROM ({_SEEN}) s),
+latest AS (SELECT run_id, t, arg_max({{'d': d, 'h': h, 'a': a, 'open': open}}, k) AS x
+           FROM runs JOIN seen ON fetched_at < t GROUP BY run_id, t, idevent),
+due AS (SELECT run_id, unnest(list_distinct([x.h, x.a])) AS team_id FROM latest
+        WHERE x.open AND x.d - CAST(timezone('UTC', t) AS DATE) BETWEEN 0 AND 6),
+club AS (SELECT trim(idhometeam) AS team_id FROM match_history WHERE NOT {_blank('idhometeam')}
+         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+every AS (SELECT run_id, team_id, 1 AS n FROM due UNION ALL SELECT run_id, team_id, 0 FROM runs, club)
+SELECT run_id, team_id, team_id IN (SELECT team_id FROM club) AS followed, CAST(sum(n) AS BIGINT) AS fixtures
+FROM every WHERE NOT {_blank('team_id')} GROUP BY run_id, team_id
+"""
+
+_OTHER = ", ".join(f for f in FEED_FIELDS if f != "idevent")
+
+NEW_VERSIONS_BY_RESPONSE_SQL = f"""
+WITH s AS ({_SEEN}),
+n AS (SELECT b.response_id, count(*) AS records,
+             count(*) FILTER (WHERE a.k IS NULL OR a.f IS DISTINCT FROM b.f) AS new_records
+      FROM (SELECT *, row({_OTHER}) AS f FROM s) b LEFT JOIN (SELECT *, row({_OTHER}) AS f FROM s) a
+        ON a.idevent = b.idevent AND a.k = b.k - 1 GROUP BY b.response_id)
+SELECT response_id, coalesce(records, 0) AS records, coalesce(new_records, 0) AS new_records, coalesce(new_records, 0) > 0 AS kept
+FROM feed_responses LEFT JOIN n USING (response_id)
+"""
+
+POLL_GAPS_SQL = f"""
+WITH p AS (SELECT trim(r.team_id) AS team_id, r.response_id, r.fetched_at, list(o.idevent) AS ids,
+                  min(o.dateevent) AS a, max(o.dateevent) AS z
+           FROM ({_OBS}) o JOIN feed_responses r USING (response_id) GROUP BY ALL),
+q AS (SELECT *, lag(response_id) OVER w AS previous_id, lag(ids) OVER w AS before, lag(z) OVER w AS last_before
+      FROM p WINDOW w AS (PARTITION BY team_id ORDER BY fetched_at, response_id))
+SELECT team_id, response_id, previous_id, last_before, a AS first_after
+FROM q WHERE previous_id IS NOT NULL AND NOT list_has_any(ids, before)
+"""
+
+LATEST_HISTORY_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY idevent ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn__ FROM ({_OBS}) o) x
+WHERE rn__ = 1
+UNION ALL
+SELECT {_COLS} FROM (
+  SELECT * REPLACE (trim(idevent) AS idevent), row_number() OVER (PARTITION BY trim(idevent) ORDER BY {_ORDER}) AS rn__ FROM match_history) h
+WHERE rn__ = 1 AND idevent NOT IN (SELECT idevent FROM ({_OBS}) o)
+"""
+
+FEED_FIELD_TYPES_SQL = f"""
+WITH k AS (SELECT rec, unnest(list_distinct(json_keys(rec))) AS name FROM ({PARSED_RECORDS_SQL}) p),
+m AS (SELECT lower(name) AS field, json_type(rec, '$."' || name || '"') AS t,
+             trim(json_extract_string(rec, '$."' || name || '"')) AS v FROM k),
+c AS (SELECT field, count(*) AS members,
+             list_sort(list(DISTINCT CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+                                     WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END)) AS json_types,
+             count(*) FILTER (WHERE v <> '') AS filled,
+             count(*) FILTER (WHERE regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS ints,
+             count(*) FILTER (WHERE {_date('v')} IS NOT NULL) AS dates
+      FROM m GROUP BY field)
+SELECT *, CASE WHEN filled > 0 AND filled = ints THEN 'int' WHEN filled > 0 AND filled = dates THEN 'date' ELSE 'string' END AS column_type
+FROM c
+"""
+
+# Rows that the original job's rules append: text scores, unscored matches as ties.
+ORIGINAL_RULES_ROWS_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY idevent ORDER BY {_ORDER}) AS rn__
+  FROM (SELECT c.* REPLACE (CASE WHEN p.inthomescore > p.intawayscore THEN 'W' WHEN p.inthomescore < p.intawayscore THEN 'L'
+                                 ELSE 'T' END AS result)
+        FROM ({CONFORMED_RECORDS_SQL}) c JOIN ({PARSED_RECORDS_SQL}) p USING (response_id, pos)
+        WHERE (reason IS NULL OR reason = 'unscored')
+          AND c.request_id IN (SELECT request_id FROM feed_requests WHERE run_id = {_LATEST_RUN})) b
+  WHERE {_NOT_STORED}) x
+WHERE rn__ = 1
+"""
+
+REQUEST_ANSWERS_SQL = """
+SELECT q.request_id, q.run_id, count(r.response_id) AS attempts,
+       arg_max({'s': r.status}, (r.fetched_at, r.response_id)).s AS last_status,
+       min(r.fetched_at) FILTER (WHERE r.status = 200) AS answered_at
+FROM feed_requests q LEFT JOIN feed_responses r USING (request_id) GROUP BY ALL
+"""
+
+SETTLED_LOSSES_SQL = f"""
+WITH club AS (SELECT trim(idhometeam) AS t FROM match_history WHERE NOT {_blank('idhometeam')}
+              GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+o AS ({_OBS}),
+l AS (SELECT * FROM o WHERE result = 'L' AND trim(idhometeam) IN (SELECT t FROM club)
+      AND fetched_at + INTERVAL 8 DAY <= (SELECT max(fetched_at) FROM feed_responses)
+      AND NOT EXISTS (SELECT 1 FROM o x WHERE x.idevent = o.idevent AND x.result <> 'L'
+                      AND x.fetched_at BETWEEN o.fetched_at AND o.fetched_at + INTERVAL 8 DAY))
+SELECT idevent, min(fetched_at) + INTERVAL 8 DAY AS settled_at FROM l
+WHERE idevent NOT IN (SELECT trim(idevent) FROM alert_outbox) GROUP BY idevent
+"""

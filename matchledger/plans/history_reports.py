@@ -382,6 +382,70 @@ def season_standings(history: DataFrame) -> DataFrame:
     return table.withColumn("position", F.rank().over(w).cast("int"))
 
 
+_LEAGUE = ["idleague", "strseason"]
+
+
+def title_race(history: DataFrame) -> DataFrame:
+    """Who led each league after every match day: teams, matches, points and lead.
+
+    Each team's running totals hold until its next match, and are repeated on the league's match
+    days in between. ``lead`` is in points over the best team that doesn't lead, null if there
+    is none.
+    """
+    s = scored(dedupe_history(history)).where(F.col("dateevent").isNotNull())
+    h, a = F.col("_hs"), F.col("_as")
+    side = lambda team, gf, ga: F.struct(F.trim(team).alias("team_id"), gf.alias("gf"), ga.alias("ga"))
+    sides = s.select(*_LEAGUE, "dateevent", F.explode(F.array(side("idhometeam", h, a), side("idawayteam", a, h))).alias("s"))
+    won = F.when(F.col("s.gf") > F.col("s.ga"), 3).when(F.col("s.gf") == F.col("s.ga"), 1).otherwise(0)
+    daily = sides.groupBy(*_LEAGUE, F.col("s.team_id").alias("team_id"), "dateevent").agg(
+        F.count("*").alias("played"), F.sum(won).alias("points"),
+        F.sum(F.col("s.gf") - F.col("s.ga")).alias("difference"), F.sum("s.gf").alias("goals"))
+    team = Window.partitionBy(*_LEAGUE, "team_id").orderBy("dateevent")
+    totals = ["played", "points", "difference", "goals"]
+    running = daily.select(*_LEAGUE, "team_id", "dateevent", F.lead("dateevent").over(team).alias("until"),
+                           *[F.sum(c).over(team).alias(c) for c in totals])
+    days = daily.groupBy(*[F.col(c).alias(f"_{c}") for c in _LEAGUE]).agg(F.collect_set("dateevent").alias("days"))
+    same = F.col(_LEAGUE[0]).eqNullSafe(F.col(f"_{_LEAGUE[0]}")) & F.col(_LEAGUE[1]).eqNullSafe(F.col(f"_{_LEAGUE[1]}"))
+    holds = F.filter("days", lambda d: (d >= F.col("dateevent")) & (F.col("until").isNull() | (d < F.col("until"))))
+    table = running.join(days, same).select(*_LEAGUE, "team_id", *totals, F.explode(holds).alias("dateevent"))
+    day = Window.partitionBy(*_LEAGUE, "dateevent")
+    ranked = table.withColumn("position", F.rank().over(day.orderBy(*[F.desc(c) for c in totals[1:]])))
+    behind = F.max(F.when(F.col("position") > 1, F.col("points"))).over(day)
+    return ranked.withColumn("lead", F.col("points") - behind).where("position = 1").select(
+        *_LEAGUE, "dateevent", "team_id", "played", "points", "lead")
+
+
+def matches_under_two_ids(history: DataFrame) -> DataFrame:
+    """Pairs of stored matches with the same teams and score, at most a day apart.
+
+    Rows meet by equality on teams, score and date; the later row of a pair is also looked up
+    under the day before its own.
+    """
+    one = scored(dedupe_history(history.withColumn(KEY, F.trim(KEY)))).where(F.col("dateevent").isNotNull()).select(
+        KEY, "dateevent", F.trim("idhometeam").alias("home"), F.trim("idawayteam").alias("away"), "_hs", "_as"
+    ).where("home != '' AND away != ''")
+    later = one.withColumn("days_apart", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        F.col(KEY).alias("_other"), "home", "away", "_hs", "_as", "days_apart",
+        F.date_sub("dateevent", F.col("days_apart")).alias("dateevent"))
+    pairs = one.join(later, ["home", "away", "_hs", "_as", "dateevent"]).where(
+        ((F.col("days_apart") == 1) & (F.col(KEY) != F.col("_other"))) | (F.col(KEY) < F.col("_other")))
+    return pairs.select(F.least(KEY, "_other").alias(KEY), F.greatest(KEY, "_other").alias("other_idevent"), "days_apart")
+
+
+def alert_delivery_status(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per alert: its receipts, whether one confirms delivery, and the earliest time of delivery.
+
+    A later receipt of another status takes nothing back.
+    """
+    key = ["run_id", "idevent"]
+    confirmed = F.lower(F.trim("status")) == "delivered"
+    reported = receipts.groupBy(*[F.trim(c).alias(f"_{c}") for c in key]).agg(
+        F.count("*").alias("n"), F.count_if(confirmed).alias("ok"), F.min(F.when(confirmed, F.col("delivered_at"))).alias("delivered_at"))
+    same = (F.trim("run_id") == F.col("_run_id")) & (F.trim("idevent") == F.col("_idevent"))
+    return outbox.select(*key).join(reported, same, "left").select(
+        *key, F.coalesce("n", F.lit(0)).alias("receipts"), (F.coalesce("ok", F.lit(0)) > 0).alias("delivered"), "delivered_at")
+
+
 def approx_spectator_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Attendance quartiles, 90th and 99th percentiles per league (rank error 1/accuracy)."""
     qs = [0.25, 0.5, 0.75, 0.9, 0.99]

@@ -254,3 +254,45 @@ HISTORY_COPY_SQL = f"SELECT {_COLS} FROM match_history"
 EMPTY_STAGE_SQL = f"SELECT {_COLS} FROM match_history WHERE false"
 
 ONE_ROW_PER_MATCH_REPORT_SQL = ONE_ROW_PER_MATCH_SQL
+
+# Every match day's table by counting all matches up to that day again.
+TITLE_RACE_SQL = f"""
+WITH m AS (SELECT *, row(idleague, strseason) AS ls FROM ({SCORED_MATCHES_SQL}) s WHERE dateevent IS NOT NULL),
+sides AS (SELECT ls, dateevent AS d, trim(idhometeam) AS team_id, hs AS gf, intawayscore AS ga FROM m
+          UNION ALL SELECT ls, dateevent, trim(idawayteam), intawayscore, hs FROM m),
+t AS (SELECT y.ls, y.d, s.team_id, count(*) AS played,
+             CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS BIGINT) AS points, sum(gf - ga) AS gd, sum(gf) AS gf
+      FROM (SELECT DISTINCT ls, d FROM sides) y JOIN sides s ON s.ls IS NOT DISTINCT FROM y.ls AND s.d <= y.d GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY ls, d ORDER BY points DESC, gd DESC, gf DESC) AS p FROM t)
+SELECT ls[1] AS idleague, ls[2] AS strseason, d AS dateevent, team_id, played, points,
+       points - (SELECT max(points) FROM r b WHERE b.ls IS NOT DISTINCT FROM a.ls AND b.d = a.d AND b.p > 1) AS lead
+FROM r a WHERE p = 1
+"""
+
+_TRIMMED_SQL = SCORED_MATCHES_SQL.replace("match_history", "(SELECT * REPLACE (trim(idevent) AS idevent) FROM match_history) i")
+
+MATCHES_UNDER_TWO_IDS_SQL = f"""
+WITH m AS (SELECT *, trim(idhometeam) AS h, trim(idawayteam) AS a FROM ({_TRIMMED_SQL}) s
+           WHERE trim(idhometeam) <> '' AND trim(idawayteam) <> '')
+SELECT x.idevent, y.idevent AS other_idevent, CAST(abs(x.dateevent - y.dateevent) AS INTEGER) AS days_apart
+FROM m x JOIN m y ON x.h = y.h AND x.a = y.a AND x.hs = y.hs AND x.intawayscore = y.intawayscore AND x.idevent < y.idevent
+WHERE abs(x.dateevent - y.dateevent) <= 1
+"""
+
+ALERT_DELIVERY_SQL = """
+SELECT a.run_id, a.idevent, count(r.receipt_id) AS receipts,
+       coalesce(bool_or(lower(trim(r.status)) = 'delivered'), false) AS delivered,
+       min(r.delivered_at) FILTER (WHERE lower(trim(r.status)) = 'delivered') AS delivered_at
+FROM (SELECT *, row_number() OVER () AS n FROM alert_outbox) a
+LEFT JOIN alert_receipts r ON trim(r.run_id) = trim(a.run_id) AND trim(r.idevent) = trim(a.idevent)
+GROUP BY a.n, a.run_id, a.idevent
+"""
+
+# The warehouse after it held the staged matches and the history was copied over.
+WAREHOUSE_ROWS_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY idevent ORDER BY source, {_ORDER}) AS rn__ FROM (
+    SELECT * REPLACE (trim(idevent) AS idevent), 1 AS source FROM match_stage
+    UNION ALL BY NAME SELECT * REPLACE (trim(idevent) AS idevent), 2 AS source FROM match_history) b) t
+WHERE rn__ = 1
+"""

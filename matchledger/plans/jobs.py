@@ -17,6 +17,7 @@ from matchledger.operators import keys as key_ops
 from matchledger.operators import selection
 from matchledger.plans import feed_reports as feed
 from matchledger.plans import history_reports as hist
+from matchledger.plans import versions
 from matchledger.schema import HISTORY_NAMES, KEY
 from matchledger.sources import responses as resp_src
 from matchledger.sources.tables import read_table
@@ -255,7 +256,7 @@ def filter_home_team(spark: SparkSession, base: str, teams: list[str] | None = N
 def latest_n_per_team(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Each home team's n latest stored matches."""
     h = Tables(spark, base).match_history
-    return selection.latest_n_per_team(key_ops.dedupe_history(h), n)
+    return selection.latest_n_per_team(key_ops.dedupe_history(h, selection.LATEST_COLUMNS), n)
 
 
 def dedupe_history(spark: SparkSession, base: str) -> DataFrame:
@@ -380,3 +381,54 @@ def history_backfill_rows(spark: SparkSession, base: str) -> DataFrame:
     """Matches seen in the feed but never stored (writes nothing)."""
     t = Tables(spark, base)
     return feed.backfill_rows(t.feed_responses, t.match_history)
+
+
+def title_race(spark: SparkSession, base: str) -> DataFrame:
+    """Who led each league after every match day."""
+    return hist.title_race(Tables(spark, base).match_history)
+
+
+def matches_under_two_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of stored matches that look like one match under two ids."""
+    return hist.matches_under_two_ids(Tables(spark, base).match_history)
+
+
+def alert_delivery_status(spark: SparkSession, base: str) -> DataFrame:
+    """Whether a receipt confirms each alert's delivery."""
+    t = Tables(spark, base)
+    return hist.alert_delivery_status(t.alert_outbox, t.alert_receipts)
+
+
+# -------------------------------------------------------------- the feed over time
+
+
+def match_version_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of a match the feed has shown, with its period of validity."""
+    return versions.match_version_timeline(Tables(spark, base).feed_responses)
+
+
+def request_plan_by_run(spark: SparkSession, base: str, teams: list[str] | None = None) -> DataFrame:
+    """The teams each run should ask the feed for, known at the run's time."""
+    t = Tables(spark, base)
+    return versions.request_plan_by_run(t.feed_requests, t.feed_responses, _club(t, teams))
+
+
+def poll_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Successive polls of a team that share no match."""
+    return versions.poll_gaps(Tables(spark, base).feed_responses)
+
+
+def new_versions_by_response(spark: SparkSession, base: str) -> DataFrame:
+    """Which landed responses first show a version of a match (writes nothing)."""
+    return versions.new_versions_by_response(Tables(spark, base).feed_responses)
+
+
+def feed_field_types(spark: SparkSession, base: str) -> DataFrame:
+    """The column type each feed field needs."""
+    return feed.feed_field_types(Tables(spark, base).feed_responses)
+
+
+def latest_history(spark: SparkSession, base: str) -> DataFrame:
+    """The history with every match in its latest version (writes nothing)."""
+    t = Tables(spark, base)
+    return feed.latest_history(t.feed_responses, t.match_history)

@@ -17,18 +17,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchledger.functions.scores import outcome_text_sql
 from matchledger.operators.alerts import dedupe_outbox, render_alerts
+from matchledger.operators.conform import conform_records
 from matchledger.operators.keys import anti_join_new, dedupe_history, least_row_per_key
-from matchledger.plans.feed_reports import backfill_rows, conformed, latest_run_id, run_responses
+from matchledger.plans.feed_reports import (
+    RejectedResponse,
+    backfill_rows,
+    conformed,
+    latest_history,
+    latest_run_id,
+    run_responses,
+)
 from matchledger.plans.history_reports import relabel_history, resume_rows
 from matchledger.schema import HISTORY_NAMES, KEY, OUTBOX_SCHEMA, history_schema
-from matchledger.sources.responses import raw_record_text, response_errors
+from matchledger.plans.versions import new_versions_by_response
+from matchledger.sources.responses import parse_responses, raw_record_text, response_errors
 from matchledger.sources.tables import (
     append_by_name,
     append_clustered_by_name,
     create_history,
     create_table_if_absent,
     read_history,
+    replace_table,
     reset_stage,
     write_clustered,
     write_partitioned_by_season,
@@ -83,6 +94,15 @@ def ensure_load_tables(spark: SparkSession, tables: LoadTables) -> None:
     create_table_if_absent(spark, tables.errors, ERRORS_SCHEMA)
 
 
+def _stage_unseen(spark: SparkSession, batch: DataFrame, tables: LoadTables) -> DataFrame:
+    """Fill the staging table with one row per match of ``batch`` that the history lacks."""
+    unseen = anti_join_new(batch, read_history(spark, tables.history))
+    to_append = least_row_per_key(unseen, KEY, HISTORY_NAMES)
+    reset_stage(spark, tables.stage, history_schema())
+    append_by_name(to_append, tables.stage, history_schema())
+    return read_history(spark, tables.stage)
+
+
 def load_responses(
     spark: SparkSession,
     responses: DataFrame,
@@ -109,23 +129,20 @@ def load_responses(
     Side outputs skip rows already written under ``run_id``, so a rerun writes nothing twice.
     """
     ensure_load_tables(spark, tables)
-    history = read_history(spark, tables.history)
 
-    typed = conformed(responses, ("body",)).persist()
+    typed = conformed(responses).persist()  # without the bodies, which would repeat for every record
     try:
-        batch = typed.where(F.col("reason").isNull()).select(*HISTORY_NAMES)
-        to_append = least_row_per_key(anti_join_new(batch, history), KEY, HISTORY_NAMES)
-        reset_stage(spark, tables.stage, history_schema())
-        append_by_name(to_append, tables.stage, history_schema())
-        staged = read_history(spark, tables.stage)
+        staged = _stage_unseen(spark, typed.where(F.col("reason").isNull()).select(*HISTORY_NAMES), tables)
 
-        refused = typed.where(F.col("reason").isNotNull()).select(
+        refused = typed.where(F.col("reason").isNotNull()).select("response_id", "pos", KEY, "reason")
+        done = spark.read.schema(QUARANTINE_SCHEMA).parquet(tables.quarantine).where(F.col("run_id") == run_id)
+        refused = refused.join(done, ["response_id", "pos"], "left_anti").join(
+            responses.select("response_id", "body"), "response_id"
+        ).dropDuplicates(["response_id", "pos"]).select(
             F.lit(run_id).alias("run_id"), "response_id", "pos", KEY, "reason",
             raw_record_text("body", "pos").alias("raw"),
         )
-        done = spark.read.schema(QUARANTINE_SCHEMA).parquet(tables.quarantine)
-        append_by_name(refused.join(done, ["run_id", "response_id", "pos"], "left_anti"),
-                       tables.quarantine, QUARANTINE_SCHEMA)
+        append_by_name(refused, tables.quarantine, QUARANTINE_SCHEMA)
     finally:
         typed.unpersist()
 
@@ -168,6 +185,67 @@ def weekly_load(
     return load_responses(spark, resp, tables, run_id, True, teams, subject, lead)
 
 
+def original_rules_load(
+    spark: SparkSession,
+    requests: DataFrame,
+    responses: DataFrame,
+    tables: LoadTables,
+    run_id: str | None = None,
+    strict: bool = False,
+    subject: str = DEFAULT_ALERT_SUBJECT,
+    lead: str = DEFAULT_ALERT_LEAD,
+) -> DataFrame:
+    """One run by the original job's rules; returns the rows appended to the history.
+
+    Scores compare as the texts received, so '10' against '2' is a loss. A match without scores
+    is stored as a tie. Every loss in the run alerts, stored or new, once for each run. With
+    ``strict``, a response that cannot deliver records raises ``RejectedResponse`` before
+    anything is written. Stored rows never change, and a second load of a run adds nothing.
+    """
+    run_id = run_id or latest_run_id(requests)
+    resp = run_responses(requests, responses, run_id)
+    if strict:
+        first = response_errors(resp).agg(F.min(F.struct("response_id", "reason", "message")).alias("e")).first()["e"]
+        if first is not None:
+            raise RejectedResponse(f"response {first['response_id']} ({first['reason']}): {first['message']}")
+    create_history(spark, tables.history)
+    create_table_if_absent(spark, tables.outbox, OUTBOX_SCHEMA)
+
+    typed = conform_records(parse_responses(resp), outcome_of=outcome_text_sql)
+    batch = typed.where("reason IS NULL OR reason = 'unscored'").select(*HISTORY_NAMES).persist()
+    try:
+        staged = _stage_unseen(spark, batch, tables)
+        losses = least_row_per_key(batch.where(F.col("result") == "L"), KEY, HISTORY_NAMES)
+        sent = spark.read.schema(OUTBOX_SCHEMA).parquet(tables.outbox).where(F.col("run_id") == run_id)
+        fresh = losses.join(sent.select(F.trim(KEY).alias(KEY)), KEY, "left_anti")
+        append_by_name(render_alerts(fresh, subject, lead).withColumn("run_id", F.lit(run_id)), tables.outbox, OUTBOX_SCHEMA)
+    finally:
+        batch.unpersist()
+    append_clustered_by_name(staged, tables.history)
+    return _materialize(staged)
+
+
+def merge_latest_history(spark: SparkSession, responses: DataFrame, history_path: str) -> DataFrame:
+    """Replace the history by one with every match in its latest version; read it back.
+
+    The old table stays in use until the new one is complete, and is kept beside it (see
+    ``replace_table``). Merging the same feed again changes nothing.
+    """
+    replace_table(latest_history(responses, read_history(spark, history_path)), history_path)
+    return read_history(spark, history_path)
+
+
+def compact_landing(spark: SparkSession, responses: DataFrame, target_path: str) -> DataFrame:
+    """Write the responses that first show a version of a match to a new landing table.
+
+    Returns what was decided for every response (see ``new_versions_by_response``).
+    """
+    decided = _materialize(new_versions_by_response(responses))
+    responses.join(decided.where("kept").select("response_id"), "response_id", "left_semi").select(
+        responses.columns).write.mode("errorifexists").parquet(target_path)
+    return decided
+
+
 def resume_interrupted_load(spark: SparkSession, stage_path: str, history_path: str) -> DataFrame:
     """Append the staged rows of a stopped load that have not reached the history.
 

@@ -1,10 +1,11 @@
 """Decoding landed feed responses into match records.
 
 A response body is expected to be a JSON object whose ``results`` member is an array of
-match records. Each body is tokenised once, straight into ``ARRAY<MAP<STRING,STRING>>``:
-string values arrive as their text, numbers as their decimal text and nested values as
-compact JSON, so no record is lost to a type mismatch. The slower checks that tell the
-kinds of bad bodies apart only run on the rows whose first parse failed.
+match records, with nothing but white space after it. Each body is tokenised once, straight
+into ``ARRAY<MAP<STRING,STRING>>``: string values arrive as their text, numbers as their
+decimal text and nested values as compact JSON, so no record is lost to a type mismatch. The
+slower checks that tell the kinds of bad bodies apart only run on the rows whose first parse
+failed.
 """
 
 from __future__ import annotations
@@ -16,31 +17,43 @@ from matchledger.functions.text import DEFAULT_ERROR_TEMPLATE, render_error
 from matchledger.operators.fence import fence
 from matchledger.schema import FEED_FIELDS
 
-_RECORDS_SCHEMA = "results ARRAY<MAP<STRING,STRING>>"
-_RAW_ELEMENTS_SCHEMA = "results ARRAY<STRING>"
-_RECORD_SCHEMA = "MAP<STRING,STRING>"
+_END = "_end"
 _STRICT = {"allowSingleQuotes": "false"}
+#: Frames a number while a body is decoded, so that the parser leaves its spelling alone.
+_MARK = "\ue000\ue001"
+_STRING_OR_OTHER = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+'
+_NUMBERS = rf"\G({_STRING_OR_OTHER})(-?[0-9][0-9.eE+-]*+)"
+#: Numbers that the parser would write in another way than the body does.
+_RESPELLED = r"[:\[,]\s*(-0|-?[0-9]+[.eE])"
 
 
-def whole_object(body: Column) -> Column:
-    """The body if its text ends with its object, else null: the parser would ignore what follows."""
-    return F.when(F.rtrim(F.regexp_replace(F.right(body, F.lit(64)), r"\s", " ")).endswith("}"), body)
+def whole_body(body: Column, results: str) -> Column:
+    """The body as a struct whose ``results`` has the given type; null unless it is one JSON object.
+
+    The parser stops at the end of the first value. Listing the body in front of an end mark
+    shows whether anything else followed: only then does the list hold just the two. A
+    ``results`` of another type reads as null.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":1}}]')),
+                         f"ARRAY<STRUCT<results:{results},{_END}:INT>>", _STRICT)
+    # The one-element array names the decoded list, so that it is computed once.
+    return F.transform(F.array(listed), lambda a: F.when((F.size(a) == 2) & (a[1][_END] == 1), a[0]))[0]
 
 
-def record_maps(body: Column | str = "body") -> Column:
+def record_maps(body: Column | str = "body", values: str = "STRING") -> Column:
     """The ``results`` array of a body as maps; null when there is no such array.
 
     Elements that are not JSON objects become null entries, so positions stay the
-    0-based index in ``results``.
+    0-based index in ``results``. Values of type VARIANT keep their JSON types.
     """
-    b = whole_object(F.col(body) if isinstance(body, str) else body)
-    direct = F.from_json(b, _RECORDS_SCHEMA, _STRICT)["results"]
-    # Only reached when the direct parse failed, e.g. an array mixing objects and scalars.
+    b = F.col(body) if isinstance(body, str) else body
+    record = f"MAP<STRING,{values}>"
+    # The second form is only reached when the first failed, e.g. on an array mixing objects and scalars.
     element_wise = F.transform(
-        F.from_json(b, _RAW_ELEMENTS_SCHEMA, _STRICT)["results"],
-        lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, _RECORD_SCHEMA)),
+        whole_body(b, "ARRAY<STRING>")["results"],
+        lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, record)),
     )
-    return F.coalesce(direct, element_wise)
+    return F.coalesce(whole_body(b, f"ARRAY<{record}>")["results"], element_wise)
 
 
 def response_error_reason(status: Column | str = "status", body: Column | str = "body",
@@ -54,16 +67,16 @@ def response_error_reason(status: Column | str = "status", body: Column | str =
     s = F.col(status) if isinstance(status, str) else status
     b = F.col(body) if isinstance(body, str) else body
     r = F.col(records) if isinstance(records, str) else records
-    whole = whole_object(b)
-    keys = F.when(F.from_json(whole, _RECORD_SCHEMA, _STRICT).isNotNull(), F.json_object_keys(whole))
+    bad_object = F.transform(
+        F.array(whole_body(b, "STRING")),
+        lambda o: F.when(o.isNull() | o["results"].isNotNull(), "malformed")
+        .when(~F.array_contains(F.json_object_keys(b), "results"), "no_results"),
+    )[0]
     return (
         F.when(s.isNull(), "transport")
         .when(s != 200, "status")
         .when(r.isNotNull(), F.lit(None).cast("string"))
-        .when(keys.isNull(), "malformed")
-        .when(~F.array_contains(keys, "results"), "no_results")
-        .when(F.get_json_object(b, "$.results").isNull(), F.lit(None).cast("string"))
-        .otherwise("malformed")
+        .otherwise(bad_object)
     )
 
 
@@ -97,14 +110,15 @@ def response_errors(responses: DataFrame, template: str = DEFAULT_ERROR_TEMPLATE
     )
 
 
-def exploded_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def exploded_records(responses: DataFrame, keep: tuple[str, ...] = (), body: Column | str = "body",
+                     values: str = "STRING") -> DataFrame:
     """One row per record object: ``response_id``, ``pos``, ``_rec`` (the map) and ``keep``."""
-    cols = list(dict.fromkeys(["response_id", "status", "body", *keep]))
-    env = with_envelope(responses.select(*cols))
+    maps = F.when(F.col("status") == 200, record_maps(body, values))
     # The outer form keeps the optimizer from copying the decode into an inferred
-    # "non-empty array" filter, which would parse every body again.
+    # "non-empty array" filter, which would parse every body again; the generator
+    # computes each record once, whatever later filters refer to.
     return (
-        env.select("response_id", *keep, F.posexplode_outer("_records").alias("pos", "_rec"))
+        responses.select("response_id", *keep, F.posexplode_outer(maps).alias("pos", "_rec"))
         .where(F.col("_rec").isNotNull())
         .withColumn("pos", F.col("pos").cast("int"))
     )
@@ -147,19 +161,20 @@ def looked_up_sql(name: str) -> str:
     return f"element_at(_lv, CAST(array_position(_lk, '{name}') AS INT) + 1)"
 
 
-def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_responses(responses: DataFrame, keep: tuple[str, ...] = (), fields: list[str] | None = None) -> DataFrame:
     """Every record of every 200 response with a ``results`` array, fields as text.
 
-    Columns: ``response_id``, ``pos``, any ``keep`` columns of the response, the 45 feed
-    fields in lower case (null when absent) and ``extra_fields``. The projection is one
-    list of SQL expressions, so building it is a single call into the JVM.
+    Columns: ``response_id``, ``pos``, any ``keep`` columns of the response, then the 45 feed
+    fields in lower case (null when absent) and ``extra_fields``, or only ``fields`` where
+    given: looking a field up costs time in every record. The projection is one list of SQL
+    expressions, so building it is a single call into the JVM.
     """
     recs = with_lookup_columns(exploded_records(responses, keep))
     known = ", ".join(f"'{f}'" for f in FEED_FIELDS)
+    extra = [f"array_sort(array_except(_lk, array({known}))) AS extra_fields"] if fields is None else []
     return recs.selectExpr(
         "response_id", "pos", *[f"`{k}`" for k in keep],
-        *[f"{looked_up_sql(f)} AS {f}" for f in FEED_FIELDS],
-        f"array_sort(array_except(_lk, array({known}))) AS extra_fields",
+        *[f"{looked_up_sql(f)} AS {f}" for f in fields or FEED_FIELDS], *extra,
     )
 
 
@@ -171,9 +186,45 @@ def raw_record_text(body: Column | str = "body", pos: Column | str = "pos") -> C
     return F.call_function("get_json_object", b, path)
 
 
+def _marked_numbers(body: Column) -> Column:
+    """The body with its numbers written as marked strings, if the parser would respell any."""
+    marked = F.regexp_replace(body, F.lit(_NUMBERS), F.lit(f'$1"{_MARK}$2{_MARK}"'))
+    return F.when(body.rlike(_RESPELLED), marked).otherwise(body)
+
+
 def record_fields_long(responses: DataFrame) -> DataFrame:
-    """One row per record and member name, the last occurrence of a repeated name winning."""
-    recs = exploded_records(responses)
+    """One row per record and member name, the last occurrence of a repeated name winning.
+
+    Values are text: strings as they are, numbers as the body spells them, objects and arrays
+    as compact JSON, and null for a JSON null.
+    """
+    return record_members(exploded_records(responses, body=_marked_numbers(F.col("body")))).select(
+        "response_id", "pos", "field",
+        F.when(F.contains("value", F.lit(_MARK)), F.regexp_replace("value", f'"?{_MARK}"?', ""))
+        .otherwise(F.col("value")).alias("value"),
+    )
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant value: array, boolean, null, number, object or string.
+
+    Whole numbers are told apart as 'integer'; use ``is_number`` for both kinds.
+    """
+    t = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | (t == "VOID"), "null").when(t == "STRING", "string").when(t == "BOOLEAN", "boolean")
+        .when(t.startswith("ARRAY"), "array").when(t.startswith("OBJECT"), "object")
+        .when(t == "BIGINT", "integer").otherwise("number")
+    )
+
+
+def is_number(type_name: Column) -> Column:
+    """True for the two numeric types of ``json_type``."""
+    return type_name.isin("integer", "number")
+
+
+def record_members(recs: DataFrame) -> DataFrame:
+    """``response_id, pos, field, value`` of exploded records; a repeated name's last value counts."""
     entries = F.map_entries(F.col("_rec"))
     keys = F.map_keys(F.col("_rec"))
     n = F.size(keys)
@@ -181,6 +232,5 @@ def record_fields_long(responses: DataFrame) -> DataFrame:
     last_only = F.filter(
         entries, lambda e, i: (n - F.array_position(F.reverse(keys), e["key"])) == i
     )
-    return recs.select(
-        "response_id", "pos", F.explode(last_only).alias("_e")
-    ).select("response_id", "pos", F.col("_e.key").alias("field"), F.col("_e.value").alias("value"))
+    return recs.select("response_id", "pos", F.explode(last_only).alias("_e")).select(
+        "response_id", "pos", F.col("_e.key").alias("field"), F.col("_e.value").alias("value"))

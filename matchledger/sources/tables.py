@@ -8,8 +8,10 @@ as it was.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,17 +109,84 @@ def append_clustered_by_name(df: DataFrame, path: str, by: str = "dateevent") ->
 
 
 def write_partitioned_by_season(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one directory per ``strseason`` value, rows in each file sorted by date.
+    """Write one directory per season (``season=...``), rows in each file sorted by date.
 
-    Range partitioning on (season, date, event id) spreads a large season, and even a
-    single date holding many matches, over many tasks instead of sending it to one task;
-    null seasons get their own directory.
+    The files keep ``strseason`` itself: as a directory name, an empty season would come back
+    as null. Range partitioning on (season, date, event id) spreads a large season, and even a
+    single date holding many matches, over many tasks instead of sending it to one task.
     """
     order = [F.col("strseason").asc_nulls_first(), F.col("dateevent").asc_nulls_first()]
     (
         df.repartitionByRange(*order, F.col("idevent").asc_nulls_first())
         .sortWithinPartitions(*order)
+        .withColumn("season", F.col("strseason"))
         .write.mode(mode)
-        .partitionBy("strseason")
+        .partitionBy("season")
         .parquet(path)
     )
+
+
+def replace_table(rows: DataFrame, path: str, by: str = "dateevent") -> str:
+    """Put ``rows``, clustered by ``by``, in place of the table at ``path``; returns where the old one went.
+
+    The new table is written in full beside the old one before two renames exchange them, so
+    ``rows`` may be computed from the old table, and a failed write leaves it as it was. The old
+    table is kept under its new name for the caller to drop.
+    """
+    path, mark = path.rstrip("/"), uuid4().hex
+    ready, before = f"{path}-next-{mark}", f"{path}-before-{mark}"
+    write_clustered(rows, ready, "errorifexists", by)
+    hadoop = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(hadoop(path), hadoop(before)):
+        raise OSError(f"cannot rename {path}")
+    if not files.rename(hadoop(ready), hadoop(path)):
+        files.rename(hadoop(before), hadoop(path))
+        raise OSError(f"cannot rename {ready}")
+    return before
+
+
+EVENT_KEY = "event_key"
+
+
+def write_bucketed_by_event(df: DataFrame, table: str, path: str, buckets: int = 32) -> None:
+    """Create the catalog table ``table`` at ``path``, its rows bucketed and sorted by event id.
+
+    Buckets follow the trimmed id, stored as a column of its own, because loads compare trimmed
+    ids. Each bucket is one file, so a load joins them as they lie.
+    """
+    keyed = df.withColumn(EVENT_KEY, F.trim("idevent"))
+    keyed.repartition(buckets, EVENT_KEY).write.bucketBy(buckets, EVENT_KEY).sortBy(EVENT_KEY).option("path", path).saveAsTable(table)
+
+
+def unseen_in_bucketed(batch: DataFrame, table: str) -> DataFrame:
+    """Rows of ``batch`` whose event id the bucketed table lacks; only the batch is shuffled."""
+    stored = batch.sparkSession.table(table).select(EVENT_KEY)
+    return batch.join(stored, F.trim(batch["idevent"]) == stored[EVENT_KEY], "left_anti")
+
+
+#: Ranges into which each side of the combined layout is cut; 2 ** 8.
+_RANGES = 256
+
+
+def _text_rank(c: Column) -> Column:
+    """A number that orders text by its first seven bytes."""
+    return F.conv(F.rpad(F.hex(F.substring(F.trim(c).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long")
+
+
+def write_by_team_and_date(df: DataFrame, path: str, files: int = 16) -> None:
+    """Write ``df`` so that each file holds few home teams and few dates.
+
+    Team and date are each cut into ranges of equally many rows. The bits of the two range
+    numbers are interleaved to a single sort key (a Z-order curve), whose ranges become the
+    files. Their minima and maxima let a reader of one team or one month skip most files.
+    """
+    sides = {"team": _text_rank(F.col("idhometeam")), "day": F.unix_date("dateevent").cast("long")}
+    shares = F.lit([i / _RANGES for i in range(1, _RANGES)]).cast("array<double>")
+    cuts = df.agg(*[F.percentile_approx(c, shares, 10_000).alias(n) for n, c in sides.items()]).first()
+    rank = {n: F.size(F.filter(F.lit(cuts[n] or []).cast("array<long>"), lambda cut, c=c: cut < c)) for n, c in sides.items()}
+    bits = [F.shiftleft(F.getbit(F.coalesce(rank[n], F.lit(0)), F.lit(i)).cast("int"), 2 * i + (n == "team"))
+            for n in sides for i in range(_RANGES.bit_length() - 1)]
+    curve = sum(bits[1:], bits[0])
+    df.withColumn("_curve", curve).repartitionByRange(files, "_curve", "idhometeam", "dateevent", "idevent").sortWithinPartitions(
+        "_curve", "idhometeam", "dateevent").drop("_curve").write.mode("errorifexists").parquet(path)

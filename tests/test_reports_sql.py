@@ -64,6 +64,15 @@ CASES = {
     "run_summary": FS.RUN_SUMMARY_SQL,
     "approx_distinct_matches_per_run": FS.DISTINCT_MATCHES_PER_RUN_SQL,
     "schema_variants_by_run": FS.SCHEMA_VARIANTS_SQL,
+    "match_version_timeline": FS.MATCH_VERSIONS_SQL,
+    "request_plan_by_run": FS.REQUEST_PLAN_SQL,
+    "new_versions_by_response": FS.NEW_VERSIONS_BY_RESPONSE_SQL,
+    "poll_gaps": FS.POLL_GAPS_SQL,
+    "latest_history": FS.LATEST_HISTORY_SQL,
+    "feed_field_types": FS.FEED_FIELD_TYPES_SQL,
+    "title_race": HS.TITLE_RACE_SQL,
+    "matches_under_two_ids": HS.MATCHES_UNDER_TWO_IDS_SQL,
+    "alert_delivery_status": HS.ALERT_DELIVERY_SQL,
 }
 
 _CONNECTIONS = {}
