@@ -184,8 +184,12 @@ def write_by_team_and_date(df: DataFrame, path: str, files: int = 16) -> None:
     sides = {"team": _text_rank(F.col("idhometeam")), "day": F.unix_date("dateevent").cast("long")}
     shares = F.lit([i / _RANGES for i in range(1, _RANGES)]).cast("array<double>")
     cuts = df.agg(*[F.percentile_approx(c, shares, 10_000).alias(n) for n, c in sides.items()]).first()
-    rank = {n: F.size(F.filter(F.lit(cuts[n] or []).cast("array<long>"), lambda cut, c=c: cut < c)) for n, c in sides.items()}
-    bits = [F.shiftleft(F.getbit(F.coalesce(rank[n], F.lit(0)), F.lit(i)).cast("int"), 2 * i + (n == "team"))
+
+    def rank(name: str) -> Column:
+        below = F.filter(F.lit(cuts[name] or []).cast("array<long>"), lambda cut: cut < sides[name])
+        return F.size(below)  # 0 for a null team or date
+
+    bits = [F.shiftleft(F.getbit(rank(n), F.lit(i)).cast("int"), 2 * i + (n == "team"))
             for n in sides for i in range(_RANGES.bit_length() - 1)]
     curve = sum(bits[1:], bits[0])
     df.withColumn("_curve", curve).repartitionByRange(files, "_curve", "idhometeam", "dateevent", "idevent").sortWithinPartitions(

@@ -7,7 +7,8 @@ committed micro-batch.
 
 * ``start_ingest``          - every micro-batch is loaded like a weekly load
 * ``start_loss_alerts``     - alerts for lost matches, at most one per match ever
-* ``start_run_metrics``     - per-run counters, updated as late responses arrive
+* ``start_settled_loss_alerts`` - alerts for losses that later polls left standing
+* ``start_request_progress``- attempts and answers of every request, and counters of every run
 * ``start_distinct_matches``- register of every match id with first/last sighting
   (update mode; ``read_register`` gives the current register)
 
@@ -21,21 +22,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from matchledger.functions.text import DEFAULT_ALERT_LEAD, DEFAULT_ALERT_SUBJECT
+from matchledger.functions.text import DEFAULT_ALERT_LEAD, DEFAULT_ALERT_SUBJECT, alert_body
 from matchledger.operators.alerts import chosen_rows, render_alerts
 from matchledger.operators.conform import accepted, accepted_record, conform_records, record_key
 from matchledger.plans.loads import LoadTables, load_responses
-from matchledger.schema import KEY, OUTBOX_SCHEMA, RESPONSES_SCHEMA
+from matchledger.schema import HISTORY_NAMES, KEY, OUTBOX_SCHEMA, RESPONSES_SCHEMA
 from matchledger.sources.responses import parse_responses, record_maps, response_error_reason
 from matchledger.sources.tables import append_by_name, create_table_if_absent
 
 
 def landed_responses(
-    spark: SparkSession, landing_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    schema: StructType = RESPONSES_SCHEMA,
 ) -> DataFrame:
-    """A streaming DataFrame of the responses landed in ``landing_dir``."""
-    reader = spark.readStream.schema(RESPONSES_SCHEMA)
+    """A streaming DataFrame of the responses landed in ``landing_dir``, or of requests with their schema."""
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -98,41 +101,126 @@ def start_loss_alerts(
     return _start(responses, checkpoint, send, available_now=available_now)
 
 
-def _overwrite(path: str):
+def _write_batches(path: str):
+    """Each micro-batch into its own ``batch_id=<n>`` folder, overwritten if it is replayed."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
 
-def run_metrics(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per-run counters over a (streaming or static) DataFrame of responses.
+def request_progress(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request: its run and what its responses brought so far, over two streams.
 
-    Each response contributes one row: whether it failed and how many records it
-    delivered, counted on its decoded array without exploding it.
+    Requests and responses meet in one grouped state, whichever comes first and however late
+    the other is. ``run_id`` stays null while only responses have landed. Each response counts
+    its records on its decoded array without exploding it.
     """
-    per_response = responses.select(
-        "request_id", "fetched_at", "status", "body",
+    answers = responses.select(
+        "request_id", "response_id", "fetched_at", "status", "body",
     ).withColumn("_records", F.when(F.col("status") == 200, record_maps("body"))).select(
-        "request_id", "fetched_at",
-        response_error_reason().isNotNull().alias("_failed"),
-        F.coalesce(F.size(F.filter("_records", lambda m: m.isNotNull() & accepted_record(m))), F.lit(0)).alias("_n"),
+        "request_id", F.lit(None).cast("string").alias("run_id"), "response_id", "fetched_at", "status",
+        response_error_reason().isNotNull().alias("failed"),
+        F.coalesce(F.size(F.filter("_records", lambda m: m.isNotNull() & accepted_record(m))), F.lit(0)).alias("n"),
     )
-    joined = per_response.join(requests.select("request_id", "run_id"), "request_id")
-    return joined.groupBy("run_id").agg(
-        F.count("*").alias("responses"),
-        F.count_if("_failed").cast("bigint").alias("failed"),
-        F.sum("_n").cast("bigint").alias("records"),
-        F.max("fetched_at").alias("last_fetched"),
+    planned = requests.select("request_id", "run_id", *[
+        F.lit(None).cast(answers.schema[c].dataType).alias(c) for c in answers.columns[2:]])
+    return planned.union(answers).groupBy("request_id").agg(
+        F.max("run_id").alias("run_id"),
+        F.count("response_id").alias("attempts"),
+        F.max(F.when(F.col("response_id").isNotNull(), F.struct("fetched_at", "response_id", "status"))).alias("last"),
+        F.min(F.when(F.col("status") == 200, F.col("fetched_at"))).alias("answered_at"),
+        F.count_if("failed").cast("bigint").alias("failed"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records"),
     )
 
 
-def start_run_metrics(
-    spark: SparkSession, responses: DataFrame, requests: DataFrame, counters_path: str, checkpoint: str,
+def start_request_progress(
+    spark: SparkSession, requests: DataFrame, responses: DataFrame, progress_path: str, checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the per-run counters table; the state store holds one row per run."""
-    return _start(run_metrics(responses, requests), checkpoint, _overwrite(counters_path), "complete", available_now)
+    """Follow every request over both streams; read with ``read_request_answers`` or ``read_run_metrics``.
+
+    A micro-batch writes the requests it touched, so its cost doesn't grow with their number.
+    """
+    return _start(request_progress(requests, responses), checkpoint, _write_batches(progress_path), "update", available_now)
+
+
+def _current_progress(spark: SparkSession, progress_path: str) -> DataFrame:
+    rows = spark.read.parquet(progress_path)
+    state = F.struct(*[c for c in rows.columns if c not in ("request_id", "batch_id")])
+    return rows.groupBy("request_id").agg(F.max_by(state, "batch_id").alias("s")).select("request_id", "s.*").where("run_id IS NOT NULL")
+
+
+def read_request_answers(spark: SparkSession, progress_path: str) -> DataFrame:
+    """Every planned request with its attempts, the last one's status and when it was answered."""
+    return _current_progress(spark, progress_path).select(
+        "request_id", "run_id", "attempts", F.col("last.status").alias("last_status"), "answered_at")
+
+
+def read_run_metrics(spark: SparkSession, progress_path: str) -> DataFrame:
+    """Counters of every run that has a response."""
+    return _current_progress(spark, progress_path).where("attempts > 0").groupBy("run_id").agg(
+        F.sum("attempts").alias("responses"), F.sum("failed").alias("failed"), F.sum("records").alias("records"),
+        F.max("last.fetched_at").alias("last_fetched"))
+
+
+_SETTLED = "settled__"
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def settled_losses(seen: DataFrame, wait: str) -> DataFrame:
+    """Losses that no other result contradicted within ``wait``: id, ``settled_at`` and the alert body.
+
+    ``seen`` has a row for every observation, with a ``body`` for losses that may alert, and one
+    without an id for the latest response of each micro-batch.
+    """
+    until = F.col("fetched_at") + F.expr(f"INTERVAL {wait}")
+    clock = seen.agg(F.max("fetched_at").alias("clock"))  # one row
+    losses = seen.where("body IS NOT NULL").withColumn("until", until).join(F.broadcast(clock), F.col("until") <= F.col("clock"))
+    other = seen.where("result != 'L'").select(F.col(KEY).alias("_key"), F.col("fetched_at").alias("_at"))
+    stood = losses.join(other, (F.col(KEY) == F.col("_key")) & F.col("_at").between(F.col("fetched_at"), F.col("until")), "left_anti")
+    first = stood.groupBy(KEY).agg(F.min(F.struct("until", "response_id", "pos", "body")).alias("f"))
+    return first.select(KEY, F.col("f.until").alias("settled_at"), F.col("f.body").alias("body"))
+
+
+def start_settled_loss_alerts(
+    spark: SparkSession, responses: DataFrame, outbox_path: str, seen_path: str, checkpoint: str,
+    teams: list[str], wait: str = "8 days", available_now: bool = True,
+    subject: str = DEFAULT_ALERT_SUBJECT, lead: str = DEFAULT_ALERT_LEAD,
+) -> StreamingQuery:
+    """Alert on a home loss of ``teams`` once it has stood for ``wait``; read with ``read_settled_alerts``.
+
+    Time is that of the responses: a loss is settled when one was fetched ``wait`` later and no
+    other result of the match was fetched in between. What the stream saw is kept at
+    ``seen_path`` in a few narrow columns, so responses count in any order of arrival.
+    """
+    create_table_if_absent(spark, outbox_path, OUTBOX_SCHEMA)
+    keep = _write_batches(seen_path)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        rows = accepted(conform_records(parse_responses(batch, ("fetched_at",)), ("fetched_at",)))
+        lost = (F.col("result") == "L") & F.trim("idhometeam").isin([t.strip() for t in teams])
+        observed = rows.select(KEY, "fetched_at", "response_id", "pos", "result",
+                               F.when(lost, alert_body(HISTORY_NAMES, lead)).alias("body"))
+        clock = batch.agg(F.max("fetched_at").alias("fetched_at")).select(
+            *[F.col(f.name) if f.name == "fetched_at" else F.lit(None).cast(f.dataType).alias(f.name) for f in observed.schema])
+        keep(observed.union(clock), batch_id)
+        outbox = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).select(F.trim(KEY).alias(KEY))
+        fresh = settled_losses(spark.read.parquet(seen_path), wait).join(outbox, KEY, "left_anti")
+        run = F.concat(F.lit(_SETTLED), F.date_format("settled_at", _MICROS))
+        append_by_name(fresh.select(run.alias("run_id"), KEY, F.lit(subject).alias("subject"), "body").checkpoint(),
+                       outbox_path, OUTBOX_SCHEMA)
+
+    return _start(responses, checkpoint, settle, available_now=available_now)
+
+
+def read_settled_alerts(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """The outbox's alerts on settled losses; their ``run_id`` tells when they settled."""
+    sent = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).where(F.col("run_id").startswith(_SETTLED))
+    at = F.to_timestamp(F.substring("run_id", len(_SETTLED) + 1, 40), _MICROS)
+    return sent.select(KEY, at.alias("settled_at"), "subject", "body")
 
 
 def match_sightings(responses: DataFrame) -> DataFrame:
@@ -166,11 +254,7 @@ def start_distinct_matches(
     (overwritten when a batch is replayed). The sink's cost follows the batch, not the
     number of matches ever seen.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{register_path.rstrip('/')}/batch_id={batch_id}")
-
-    return _start(match_sightings(responses), checkpoint, write, "update", available_now)
+    return _start(match_sightings(responses), checkpoint, _write_batches(register_path), "update", available_now)
 
 
 REGISTER_SCHEMA = "idevent STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, polls BIGINT"

@@ -108,3 +108,69 @@ def test_history_files_are_date_clustered(spark, feed, workdir):
     for f in glob.glob(f"{t.history}/*.parquet"):
         dates = pq.read_table(f, columns=["dateevent"]).column(0).to_pylist()
         assert dates == sorted(dates, key=lambda d: (d is not None, d))
+
+
+def test_original_rules(spark, workdir):
+    # Made-up run: '10' against '2' is a loss as text, 1006 has no score, 1003 is stored already.
+    req = requests_df(spark, [R1, R2])
+    resp = responses_df(spark, [(10, 1, 200, body(RUN1), None, T0), (20, 2, 200, body(RUN2), None, T0)])
+    t = _tables(workdir)
+    loads.original_rules_load(spark, req, resp, t, R1)
+    added = loads.original_rules_load(spark, req, resp, t, R2)
+    assert _keys(added) == [("1004", "L"), ("1005", "L"), ("1006", "T")]
+    assert loads.original_rules_load(spark, req, resp, t, R2).count() == 0
+    sent = spark.read.schema(OUTBOX_SCHEMA).parquet(t.outbox)
+    assert sorted((r.run_id, r.idevent) for r in sent.collect()) == [(R1, "1003"), (R2, "1003"), (R2, "1004"), (R2, "1005")]
+
+
+def test_strict_original_rules_fail_before_any_write(spark, feed, workdir):
+    from matchledger.plans.feed_reports import RejectedResponse, response_gate
+
+    t = _tables(workdir)
+    with pytest.raises(RejectedResponse, match="busy"):
+        loads.original_rules_load(spark, *feed, t, R2, strict=True)
+    assert not any(tables.table_exists(spark, p) for p in (t.history, t.outbox, t.stage))
+    with pytest.raises(RejectedResponse, match="Status code: 500"):
+        response_gate(feed[1], strict=True)
+    assert response_gate(feed[1].where("status = 200"), strict=True).count() == 3
+
+
+def test_merging_twice_changes_nothing(spark, feed, workdir):
+    from matchledger.plans.feed_reports import feed_vs_history_drift
+
+    req, resp = feed
+    t = _tables(workdir)
+    loads.weekly_load(spark, req, resp, t, R1)
+    once = sorted(map(tuple, loads.merge_latest_history(spark, resp, t.history).collect()))
+    assert {r[0]: r[-1] for r in once} == {"1001": "W", "1002": "W", "1003": "L", "1004": "W", "1005": "L"}
+    twice = loads.merge_latest_history(spark, resp, t.history)
+    assert sorted(map(tuple, twice.collect())) == once
+    assert feed_vs_history_drift(resp, twice).count() == 0
+
+
+def test_a_failed_merge_leaves_the_history(spark, feed, workdir, monkeypatch):
+    req, resp = feed
+    t = _tables(workdir)
+    loads.weekly_load(spark, req, resp, t, R1)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped while writing")
+
+    monkeypatch.setattr(tables, "write_clustered", crash)
+    with pytest.raises(RuntimeError):
+        loads.merge_latest_history(spark, resp, t.history)
+    assert tables.read_history(spark, t.history).count() == 3
+
+
+def test_compacted_landing_tells_the_same_past(spark, feed, workdir):
+    from matchledger.plans.feed_reports import latest_history
+    from matchledger.plans.versions import match_version_timeline
+
+    _, resp = feed
+    decided = loads.compact_landing(spark, resp, f"{workdir}/kept")
+    assert sorted((r.response_id, r.records, r.new_records, r.kept) for r in decided.collect()) == [
+        (10, 3, 3, True), (20, 0, 0, False), (21, 6, 4, True), (30, 6, 0, False)]
+    kept = spark.read.parquet(f"{workdir}/kept")
+    for past in (match_version_timeline, lambda r: latest_history(r, tables.create_history(spark, f"{workdir}/none"))):
+        assert sorted(map(str, past(kept).collect())) == sorted(map(str, past(resp).collect()))
+    assert loads.compact_landing(spark, kept, f"{workdir}/again").where("NOT kept").count() == 0

@@ -24,6 +24,11 @@ CASES = [
     (13, 200, "", "malformed"),
     (14, 200, '{"results":[{"idEvent":"5"}]} and more', "malformed"),
     (15, 200, "{'results':[{'idEvent':'6'}]}", "malformed"),
+    (16, 200, '{"results":[{"idEvent":"7"}]}' + " " * 70 + "\n", None),
+    (17, 200, '{"results":[{"idEvent":"8"}]} junk}', "malformed"),
+    (18, 200, '{"results":[]}{"results":[{"idEvent":"9"}]}', "malformed"),
+    (19, 200, '{"results":[]},{"results":[]}', "malformed"),
+    (20, 200, '[{"results":[]}]', "malformed"),
 ]
 
 
@@ -47,6 +52,7 @@ def test_records_and_fields(spark):
         (1, 0, "1", "10", ["x"]),
         (11, 0, "2", None, []),
         (11, 4, " 3 ", None, ["extra"]),
+        (16, 0, "7", None, []),
     ]
 
 
@@ -73,3 +79,21 @@ def test_record_fields_long_last_name_wins(spark):
         (1, 1, 200, '{"results":[{"a":"1","b":2,"a":"3","c":{"d":[1,2]},"e":null}, 7]}', None, T0)])
     got = sorted((r.pos, r.field, r.value) for r in record_fields_long(resp).collect())
     assert got == [(0, "a", "3"), (0, "b", "2"), (0, "c", '{"d":[1,2]}'), (0, "e", None)]
+
+
+def test_numbers_keep_their_spelling(spark):
+    # A made-up record with numbers that a parser would write differently, alone, nested and inside text.
+    resp = responses_df(spark, [(1, 1, 200, r'{"results":[{"a":1.10,"b":-0,"c":1e2,"d":{"x":[2.50]},"e":"t: 1.10, \"2.0","f":7}]}', None, T0)])
+    got = {r.field: r.value for r in record_fields_long(resp).collect()}
+    assert got == {"a": "1.10", "b": "-0", "c": "1e2", "d": '{"x":[2.50]}', "e": 't: 1.10, "2.0', "f": "7"}
+
+
+def test_only_a_records_own_score_counts_as_numeric(spark):
+    from matchledger.plans.feed_reports import schema_variants_by_run
+
+    # Made-up records: a nested score, a score as text, a score as a number; then a body that isn't one object.
+    records = '{"results":[{"idEvent":"1","x":{"intHomeScore":3}},{"intHomeScore":"3"},{"INTAWAYSCORE":2.0}]}'
+    resp = responses_df(spark, [(1, 1, 200, records, None, T0), (2, 1, 200, records + "x", None, T0)])
+    runs = spark.createDataFrame([(1, "r")], "request_id bigint, run_id string")
+    row = schema_variants_by_run(runs, resp).first()
+    assert (row.records, row.lower_names, row.numeric_scores, row.with_unknown) == (3, 0, 1, 1)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from feed_fixtures import RUN1, RUN2, T0, body, responses_df
 from pyspark.sql import functions as F
 
 from matchledger.plans import loads
 from matchledger.plans.feed_reports import observations
-from matchledger.schema import OUTBOX_SCHEMA
+from matchledger.schema import OUTBOX_SCHEMA, REQUESTS_SCHEMA
 from matchledger.sources.tables import read_history
 from matchledger.streaming import feed_stream
 
@@ -44,15 +46,60 @@ def test_ingest_restart_adds_nothing_twice(spark, workdir):
     assert spark.read.parquet(t.errors).count() == 1
 
 
+def _plan(spark, workdir, requests):
+    rows = [(i, run, "7", T0) for i, run in requests]
+    spark.createDataFrame(rows, REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/requests")
+
+
+def _follow(spark, workdir):
+    asked = feed_stream.landed_responses(spark, f"{workdir}/requests", max_files_per_trigger=1, schema=REQUESTS_SCHEMA)
+    answers = feed_stream.landed_responses(spark, f"{workdir}/landing", max_files_per_trigger=1)
+    feed_stream.start_request_progress(spark, asked, answers, f"{workdir}/progress", f"{workdir}/ck1").awaitTermination()
+
+
+def test_requests_may_land_after_their_responses(spark, workdir):
+    for b in _rows(500):
+        _land(spark, f"{workdir}/landing", b)
+    _plan(spark, workdir, [(1, "r1"), (9, "r9")])
+    _follow(spark, workdir)
+    answers = lambda: {r.request_id: (r.run_id, r.attempts, r.last_status, r.answered_at)
+                       for r in feed_stream.read_request_answers(spark, f"{workdir}/progress").collect()}
+    assert answers() == {1: ("r1", 1, 200, T0), 9: ("r9", 0, None, None)}
+    _plan(spark, workdir, [(2, "r2")])  # after a restart, long after its two responses
+    _land(spark, f"{workdir}/landing", [(590, 9, None, None, "reset", T0)])
+    _follow(spark, workdir)
+    assert answers() == {1: ("r1", 1, 200, T0), 2: ("r2", 2, 200, T0), 9: ("r9", 1, None, None)}
+
+
+def test_only_losses_that_stand_alert(spark, workdir):
+    # Made-up polls: match 1 is corrected a week later, 2 stands, 3 is lost too late to tell, 4 isn't the club's.
+    day = lambda n: T0 + dt.timedelta(days=n)
+    match = lambda i, h, a, team="7": {"idEvent": i, "intHomeScore": h, "intAwayScore": a, "idHomeTeam": team}
+    polls = [[(1, 1, 200, body([match("1", "0", "1"), match("2", "0", "1"), match("4", "0", "1", "8")]), None, day(0))],
+             [(2, 2, 200, body([match("1", "1", "1"), match("2", "0", "2"), match("3", "0", "1")]), None, day(7))],
+             [(3, 3, 503, "busy", None, day(8))]]
+
+    def run():
+        stream = feed_stream.landed_responses(spark, f"{workdir}/landing", max_files_per_trigger=1)
+        feed_stream.start_settled_loss_alerts(spark, stream, f"{workdir}/outbox", f"{workdir}/seen", f"{workdir}/ck", ["7"]).awaitTermination()
+        return [(r.idevent, r.settled_at) for r in feed_stream.read_settled_alerts(spark, f"{workdir}/outbox").collect()]
+
+    for poll in polls[:2]:
+        _land(spark, f"{workdir}/landing", poll)
+    assert run() == []
+    _land(spark, f"{workdir}/landing", polls[2])
+    assert run() == [("2", day(8))]
+    assert run() == [("2", day(8))]
+
+
 def test_monitors_equal_batch_results(spark, workdir):
     landing = f"{workdir}/landing"
     rows = [r for b in _rows(200) for r in b]
     for b in _rows(200):
         _land(spark, landing, b)
-    req = spark.createDataFrame([(1, "r1"), (2, "r2"), (3, "r2")], "request_id bigint, run_id string")
-    stream = feed_stream.landed_responses(spark, landing, max_files_per_trigger=1)
-    feed_stream.start_run_metrics(spark, stream, req, f"{workdir}/counters", f"{workdir}/ck1").awaitTermination()
-    got = {r.run_id: (r.responses, r.failed, r.records) for r in spark.read.parquet(f"{workdir}/counters").collect()}
+    _plan(spark, workdir, [(1, "r1"), (2, "r2"), (3, "r2")])
+    _follow(spark, workdir)
+    got = {r.run_id: (r.responses, r.failed, r.records) for r in feed_stream.read_run_metrics(spark, f"{workdir}/progress").collect()}
     assert got == {"r1": (1, 0, 3), "r2": (3, 1, 10)}
 
     stream = feed_stream.landed_responses(spark, landing, max_files_per_trigger=1)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
+from matchledger.operators.keys import dedupe_history
 from matchledger.plans import loads
 from matchledger.schema import HISTORY_NAMES, history_schema
 from matchledger.sources import jdbc, landing, tables
@@ -60,10 +62,13 @@ def test_clustered_copy_has_disjoint_sorted_files(spark, history, workdir):
 
 
 def test_partition_by_season(spark, history, workdir):
+    empty = history.limit(3).withColumn("strseason", F.lit(""))
+    history = history.union(empty).union(empty.withColumn("strseason", F.lit(None).cast("string")))
     out = loads.partition_by_season(spark, history, f"{workdir}/by_season")
     assert _multiset(out) == _multiset(history)
-    seasons = {os.path.basename(p) for p in glob.glob(f"{workdir}/by_season/strseason=*")}
-    assert len(seasons) == history.select("strseason").distinct().count()
+    seasons = {os.path.basename(p) for p in glob.glob(f"{workdir}/by_season/season=*")}
+    # Rows without a season and with an empty one share a folder.
+    assert len(seasons) == history.select(F.nullif("strseason", F.lit(""))).distinct().count()
 
 
 def test_jdbc_roundtrip(spark, history, workdir):
@@ -102,3 +107,64 @@ def test_file_transport_replays_recorded_bodies(spark, workdir):
     req = spark.read.parquet(f"{data_dir('sf0.001')}/feed_requests.parquet")
     landed = landing.fetch_and_land(req, landing.FileTransport(f"{workdir}/feed"), f"{workdir}/landed")
     assert landed.select("request_id").distinct().count() == req.count()
+
+
+def _history(spark):
+    return spark.read.parquet(f"{data_dir('sf0.01')}/match_history.parquet").select(*HISTORY_NAMES)
+
+
+def _same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_finding_unseen_matches_leaves_bucketed_rows_in_place(spark, workdir):
+    history = _history(spark)
+    name = f"by_event_{uuid4().hex}"
+    tables.write_bucketed_by_event(history, name, f"{workdir}/{name}", buckets=4)
+    assert _same_rows(spark.table(name).select(*HISTORY_NAMES), history)
+    batch = spark.createDataFrame([(history.first()["idevent"] + " ",), ("new",)], "idevent string")
+    unseen = tables.unseen_in_bucketed(batch.hint("merge"), name)
+    assert [r.idevent for r in unseen.collect()] == ["new"]
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    stored = plan[plan.index("SortMergeJoin"):].split("FileScan")[1]
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(trim(idevent")
+    assert "Bucketed: true" in stored
+
+
+def test_team_and_date_layout_reads_fewer_files(spark, workdir):
+    history = _history(spark)
+    tables.write_by_team_and_date(history, f"{workdir}/curve", files=16)
+    history.repartitionByRange(16, "dateevent").write.parquet(f"{workdir}/dates")
+    assert _same_rows(tables.read_history(spark, f"{workdir}/curve"), history)
+
+    def files(layout, condition):
+        """Files whose minima and maxima don't rule the condition out."""
+        kept = spark.read.parquet(f"{workdir}/{layout}").groupBy(F.input_file_name()).agg(
+            F.min("idhometeam").alias("t0"), F.max("idhometeam").alias("t1"), F.min("dateevent").alias("d0"), F.max("dateevent").alias("d1"))
+        return kept.where(condition).count()
+
+    for team in history.select("idhometeam").distinct().limit(5).collect():
+        one = f"'{team[0]}' BETWEEN t0 AND t1"
+        assert files("curve", one) < files("dates", one)
+    assert files("curve", "d1 >= '2022-03-01' AND d0 < '2022-04-01'") < 16
+
+
+def test_warehouse_sync_adds_each_match_once(spark, workdir):
+    url, driver = f"jdbc:derby:{workdir}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = dedupe_history(_history(spark)).limit(60).cache()
+    half = rows.orderBy("idevent").limit(30)
+    jdbc.sync_table(half.withColumn("strvideo", F.lit("kept")), url, "MATCHES", properties=driver)
+    for _ in range(2):
+        held = jdbc.sync_table(rows, url, "MATCHES", properties=driver)
+        assert held.count() == 60 and held.where("strvideo = 'kept'").count() == 30
+    late = rows.join(half.select("idevent"), "idevent", "left_anti").select(*HISTORY_NAMES)
+    assert _same_rows(held.where("strvideo IS NULL OR strvideo != 'kept'"), late)
+
+
+def test_a_repeated_task_adds_nothing_twice(spark, workdir, monkeypatch):
+    url, driver = f"jdbc:derby:{workdir}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = dedupe_history(_history(spark)).limit(20).cache()
+    write = jdbc.write_table
+    # As if every task had been run again after it had already committed some of its rows.
+    monkeypatch.setattr(jdbc, "write_table", lambda df, *a, **k: write(df.union(df), *a, **k))
+    assert _same_rows(jdbc.sync_table(rows, url, "MATCHES", properties=driver), rows)
