@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.llm import decontamination, embedding_dedup, html_text, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, token_files
+from matchledger.llm import decontamination, embedding_dedup, html_text, language_id, level_packing, license_scan, near_dedup, packing, substring_dedup, token_counts, token_files
 from matchledger.llm.storage import new_path
 from matchledger.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, base, "documents"), length=2048, end_id=0)
 
 
+def online_packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in training windows of 1024 tokens, packed as they are read."""
+    return level_packing.pack_online(read_table(spark, base, "documents"), length=1024, end_id=0)
+
+
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document stands in passages of benchmark items."""
     return decontamination.contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
