@@ -5,10 +5,12 @@ draws a fixed number of samples from it, so that two documents agree in a sample
 probability equal to their weighted Jaccard similarity. Samples are joined into bands; documents
 that share a band are candidates, and the weighted Jaccard similarity of the full sets decides.
 
-Within a band, all documents are compared with a few pivots. Jaccard distance obeys the
-triangle inequality, so one that matches a pivot needs no further comparison unless some
-document that didn't match lies within reach. The rest meet new, more numerous pivots until
-none is left. Large groups of near copies cost one comparison each, and no link is lost.
+Documents that bands connect form a circle of candidates, and only these can link. The sets of
+a circle meet in one task, or block by block in several if it is large, where products of
+incidence matrices give all similarities at once. A task answers with the smallest linked id of
+each document, never with pairs. In a large circle the blocks are first compared within
+themselves; most near copies are connected then, and only those outside the largest group
+meet the other blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BANDS, SAMPLES_PER_BAND = 25, 6
 COMMON = 0.2
 _COUNTERS = 1 << 15
 _CHUNK = 1 << 15
+#: Documents compared at once, and shingles held in a matrix at a time; they bound a task's memory.
+BLOCK, BLOCK_BYTES, _MEMBERS = 1024, 1 << 22, 1 << 12
 
 
 @cache
@@ -140,48 +144,90 @@ def _inverse_frequencies(rows: DataFrame, width: int) -> np.ndarray:
     return np.log1p(1 / np.maximum(share, COMMON)) / np.log1p(1 / COMMON)
 
 
-def weighted_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weights: np.ndarray) -> float:
-    """Sum of smaller over sum of larger weights; the shingles of each set are sorted."""
-    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    both = b[at] == a
-    shared = float(np.minimum(a_weights[both], b_weights[at[both]]).sum())
-    return shared / (float(a_weights.sum() + b_weights.sum()) - shared)
-
-
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the weighted Jaccard distance of their sets."""
-
-    @F.pandas_udf("double")
-    def distance(a: pd.Series, aw: pd.Series, b: pd.Series, bw: pd.Series) -> pd.Series:
-        read = lambda data, kind: np.frombuffer(data, kind)
-        return pd.Series([
-            1 - weighted_jaccard(read(p, "<u4"), read(v, "<f4"), read(q, "<u4"), read(w, "<f4"))
-            for p, v, q, w in zip(a, aw, b, bw)
-        ])
-
-    left, right = (sets.toDF(side, f"{side}_s", f"{side}_w") for side in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", distance("a_s", "a_w", "b_s", "b_w").alias("d"))
-
-
-def _links(rows: DataFrame, sets: DataFrame, reach: float) -> DataFrame | None:
-    """Pairs (a, b) within ``reach`` that connect all such pairs among rows (band, id) of equal band."""
-    found, lanes = None, 1
-    while not rows.isEmpty():
-        pivots = rows.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(lanes)).alias("lane")).agg(F.min("id").alias("pivot"))
-        met = stored(rows.join(pivots.drop("lane"), "band").where("id != pivot"))
-        pairs = met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        measured = stored(_distances(pairs, sets))
-        near = measured.where(F.col("d") <= reach).select("a", "b")
-        found = near if found is None else found.union(near)
-        met = met.join(measured, (F.least("id", "pivot") == F.col("a")) & (F.greatest("id", "pivot") == F.col("b")))
-        next_out = met.where(F.col("d") > reach).groupBy("band", "pivot").agg(F.min("d").alias("next_out"))
-        settled = met.where(F.col("d") <= reach).join(next_out, ["band", "pivot"], "left").where(
-            F.col("next_out").isNull() | (F.col("next_out") - F.col("d") > reach)
-        )
-        done = settled.select("band", "id").union(pivots.select("band", "pivot")).distinct()
-        rows = stored(_shared(rows.join(done, ["band", "id"], "left_anti")))
-        lanes *= 4
-    return found
+class Sets:
+    """Weighted shingle sets of several documents, as sorted lists of (shingle, occurrence)."""
+
+    def __init__(self, frame: pd.DataFrame, idf: np.ndarray):
+        self.ids = frame["id"].to_numpy(np.int64)
+        shingles, times = (np.frombuffer(b"".join(frame[c]), "<u4") for c in ("shingles", "times"))
+        sizes = frame["shingles"].map(len).to_numpy() // 4
+        # A shingle that occurs n times counts as n members, so that smaller weights add up.
+        owner = np.repeat(np.repeat(np.arange(len(frame)), sizes), times)
+        first = np.repeat(np.cumsum(times, dtype=np.int64) - times, times)
+        nth = np.arange(len(owner)) - first
+        members = np.repeat(shingles, times).astype(np.uint64) << np.uint64(32) | nth.astype(np.uint64)
+        weights = idf[np.repeat(shingles, times) % np.uint32(_COUNTERS)]
+        self.total = np.bincount(owner, weights, len(frame))
+        order = np.argsort(members, kind="stable")
+        self.members, self.owner, self.weights = members[order], owner[order], weights[order]
+
+
+def similarities(a: Sets, b: Sets) -> np.ndarray:
+    """Weighted Jaccard similarity of every document of ``a`` and of ``b``."""
+    shared = np.zeros((len(a.ids), len(b.ids)))
+    common = np.intersect1d(a.members, b.members)
+    if a is b:  # members of a single document link nothing
+        common = common[np.searchsorted(a.members, common, "right") - np.searchsorted(a.members, common) > 1]
+    for at in range(0, len(common), _MEMBERS):
+        part = common[at : at + _MEMBERS]
+        tables = []
+        for side in (a,) if a is b else (a, b):
+            x = np.zeros((len(side.ids), len(part)), np.float32)
+            mine = slice(np.searchsorted(side.members, part[0]), np.searchsorted(side.members, part[-1], "right"))
+            column = np.searchsorted(part, side.members[mine])
+            held = part[column] == side.members[mine]
+            x[side.owner[mine][held], column[held]] = side.weights[mine][held]
+            tables.append(x)
+        shared += tables[0] @ (tables[-1] > 0).astype(np.float32).T
+    return shared / np.maximum(a.total[:, None] + b.total - shared, 1e-300)
+
+
+def linked_to(found: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Links (a, b) from each id to the smallest one that the links in the table ``found`` lead to."""
+    left, right, none = a.copy(), b.copy(), np.iinfo(np.int64).max
+    while True:
+        before = left.copy(), right.copy()
+        for at in range(0, len(left), 256):
+            part = slice(at, at + 256)
+            left[part] = np.minimum(left[part], np.where(found[part], right, none).min(1, initial=none))
+            right = np.minimum(right, np.where(found[part], left[part, None], none).min(0, initial=none))
+        if (left == before[0]).all() and (right == before[1]).all():
+            out = pd.DataFrame({"a": np.r_[a, b], "b": np.r_[left, right]})
+            return out[out["a"] != out["b"]].drop_duplicates()
+
+
+def _links(banded: DataFrame, sets: DataFrame, similarity: float, idf) -> DataFrame:
+    """Links (a, b) that connect all documents alike in ``similarity`` or more among rows (band, id)."""
+    first = banded.groupBy("band").agg(F.min("id").alias("first"))
+    circles = components(banded.join(first, "band").select("id", "first")).toDF("id", "circle")
+    sizes = circles.join(sets.select("id", F.octet_length("shingles").alias("n")), "id").groupBy("circle").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_BYTES)).alias("blocks"))
+    placed = circles.join(sizes, "circle").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    met = stored(sets.join(placed, "id"))
+
+    def within(frame: pd.DataFrame) -> pd.DataFrame:
+        own = Sets(frame, idf.value)
+        return linked_to(similarities(own, own) >= similarity, own.ids, own.ids)
+
+    links = stored(met.groupBy("circle", "block").applyInPandas(within, "a long, b long"))
+    large = met.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    grouped = large.join(components(links).toDF("id", "found"), "id", "left").withColumn("found", F.coalesce("found", "id"))
+    largest = grouped.groupBy("circle", "found").count().groupBy("circle").agg(F.max_by("found", "count").alias("largest"))
+    outside = grouped.join(largest, "circle").where("found != largest").drop("found", "largest")
+    lanes = outside.groupBy("circle").agg(F.ceil(F.count("*") / BLOCK).alias("lanes"))
+    asked = outside.join(lanes, "circle").select(
+        "circle", "id", "shingles", "times", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.pmod(F.xxhash64("id"), F.col("lanes")).alias("lane"), F.lit(True).alias("asks"))
+    base = large.join(lanes, "circle").select(
+        "circle", "id", "shingles", "times", "block", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), F.lit(False).alias("asks"))
+
+    def across(frame: pd.DataFrame) -> pd.DataFrame:
+        one, other = Sets(frame[frame["asks"]], idf.value), Sets(frame[~frame["asks"]], idf.value)
+        return linked_to(similarities(one, other) >= similarity, one.ids, other.ids)
+
+    return links.union(stored(asked.union(base).groupBy("circle", "block", "lane").applyInPandas(across, "a long, b long")))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -224,18 +270,17 @@ def duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, i
     firsts = signed.join(first.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi")
     banded = stored(_shared(firsts.select(F.explode("bands").alias("band"), "id").distinct()))
 
-    @F.pandas_udf("struct<shingles:binary,weights:binary>")
+    @F.pandas_udf("struct<shingles:binary,times:binary>")
     def sets(texts: pd.Series) -> pd.DataFrame:
         out = []
         for t in texts:
             shingles, times, _, _ = shingle_sets([folded(t)], width)
-            out.append((shingles.astype("<u4").tobytes(), _weights(shingles, times, idf.value).astype("<f4").tobytes()))
-        return pd.DataFrame(out, columns=["shingles", "weights"])
+            out.append((shingles.astype("<u4").tobytes(), times.astype("<u4").tobytes()))
+        return pd.DataFrame(out, columns=["shingles", "times"])
 
     wanted = banded.select("id").distinct()
     needed = rows.join(wanted, "id", "left_semi").select("id", sets("text").alias("s")).select("id", "s.*")
-    links = _links(banded, stored(needed.dropDuplicates(["id"])), 1 - similarity)
-    links = copies.toDF("a", "b") if links is None else links.union(copies.toDF("a", "b"))
+    links = _links(banded, stored(needed.dropDuplicates(["id"])), similarity, idf).union(copies.toDF("a", "b"))
     found = components(links).toDF("id", "component_id")
     out = rows.select("id").join(found, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
     return out.select(F.col("id").alias(id), "component_id", F.expr("component_id <=> id").alias("kept"))

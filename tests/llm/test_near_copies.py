@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from llm.samples import documents, empty_documents, odd_documents, words
@@ -26,6 +27,26 @@ def edited(text: str, seed: int, every: int) -> str:
     return " ".join(w)
 
 
+def plain_similarity(a: str, b: str) -> float:
+    """Jaccard similarity of the five-word shingles of two texts, repeated ones counted."""
+    x, y = (Counter(zip(*(t.lower().split()[i:] for i in range(5)))) for t in (a, b))
+    return (x & y).total() / (x | y).total()
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    # One group of copies edited more and more, of which many match the first text but not each other.
+    base, other = words(1, 300), words(2, 300)
+    texts = [edited(base, i, 300 // (1 + i % 7)) for i in range(60)] + [edited(other, 100 + i, 40) for i in range(20)]
+    texts += [f"{base} {words(200 + i, 60 + 10 * i)}" for i in range(10)] + [words(300 + i, 20) for i in range(400)]
+    links = [(i, j) for i in range(90) for j in range(i) if plain_similarity(texts[i], texts[j]) >= 0.8]
+    want = smallest_reachable(range(490), links)
+    assert 5 < len({want[i] for i in range(90)}) < 85
+    for block in (1024, 9):  # a group in one task, and over many blocks
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        got = {r["doc_id"]: r["component_id"] for r in near_dedup.duplicate_groups(documents(spark, texts)).collect()}
+        assert got == want
+
+
 def test_copies_are_grouped_and_others_left_alone(spark):
     base = [words(i, 400) for i in range(12)]
     texts = base + [edited(base[i % 4], 50 + i, 130) for i in range(40)] + [base[0].upper(), edited(base[5], 7, 12)]
@@ -56,7 +77,7 @@ def test_samples_agree_as_often_as_weighted_sets_are_alike():
     shingles, times, first, _ = near_dedup.shingle_sets([t.encode() for t in texts], 5)
     weights = times.astype(np.float32)
     x, y = near_dedup.signatures(shingles, weights, first)
-    alike = near_dedup.weighted_jaccard(shingles[: first[1]], weights[: first[1]], shingles[first[1] :], weights[first[1] :])
+    alike = plain_similarity(*texts)
     assert abs((x == y).mean() - alike) < 0.12
 
 
