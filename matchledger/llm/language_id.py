@@ -10,17 +10,17 @@ bits the text needs in that language. The language needing the fewest wins.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm.tokens import UnitCache, only
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 #: Bits set aside for each language's phrase count in a packed sum.

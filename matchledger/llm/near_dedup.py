@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from matchledger.llm.components import components
 from matchledger.llm.storage import stored
+from matchledger.llm.tokens import forget
 from matchledger.llm.words import WordBatch, batches, folded, window_hashes
 
 BANDS, SAMPLES_PER_BAND = 25, 6
@@ -251,6 +252,7 @@ def duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, i
 
     @F.pandas_udf("struct<same:long,bands:array<long>>")
     def sign(texts: pd.Series) -> pd.DataFrame:
+        forget()
         same, bands = [], []
         for a, b in batches(texts):
             shingles, times, first, whole = shingle_sets([folded(t) for t in texts.iloc[a:b]], width)

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that driver and executors share: the session's ``spark.checkpoint.dir``.
+    """The folder that driver and executors share: the session's checkpoint folder.
 
-    Only a session without that setting, such as a local one, gets a folder of its own.
+    It is the one set on the Spark context, else ``spark.checkpoint.dir``. Only a local session
+    without either gets a folder of its own; on a cluster, a missing setting is an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that driver and executors share")
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", folder)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -6,8 +6,9 @@ the window is repeated; overlapping repeated windows merge into maximal interval
 
 Hashes travel in packed rows. Tasks read documents in batches, settle what repeats within
 the batch themselves and send only one document per hash on, so a passage that most
-documents share stays small. A hash's leading bits name the bucket where it is judged and
-the rest takes 48 bits; the number of buckets follows the size of the input.
+documents share stays small. A window's bucket follows from one hash and 56 bits of a second,
+independent one tell it from the others there. As the number of buckets follows the size of the
+input, so do the bits that two windows must share to be taken for one.
 """
 
 from __future__ import annotations
@@ -22,16 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchledger.llm.words import WordBatch, batches, covered, plain
+from matchledger.llm.tokens import forget
+from matchledger.llm.words import WordBatch, batches, covered, plain, window_hashes
 
 #: Characters read, hashed and sorted at a time in a task.
-BATCH_CHARS = 1 << 24
+BATCH_CHARS = 1 << 22
 _CHARS_PER_BUCKET = 1 << 21
 _CHARS_PER_GROUP = 1 << 23
 _LEAST_BUCKET_BITS = 11
 #: Bytes of hashes judged at a time, more only if one bucket has more.
 _JUDGED_BYTES = 1 << 23
-_LOW = np.uint64((1 << 48) - 1)
+_SECOND_BASE = 0xAF251AF3B0F025B5
+#: Bytes of a window's second hash that are kept.
+_WIDTH = 7
 _PRIME = 2_147_483_647
 _RUNS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
 
@@ -47,6 +51,11 @@ def _unpacked(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8")[:, 0]
 
 
+def _second_hashes(batch: WordBatch, at: np.ndarray, width: int) -> np.ndarray:
+    """The second hash of the windows that begin at the words ``at``."""
+    return window_hashes(batch.words, width, _SECOND_BASE)[at] >> np.uint64(64 - 8 * _WIDTH)
+
+
 def _docs_packed(ids: np.ndarray) -> bytes:
     """Ids in ascending order, as steps from one to the next."""
     return _packed(np.diff(ids, prepend=np.int64(0)).astype(np.uint64), 8)
@@ -79,35 +88,37 @@ def _hashed(width: int, bits: int):
     """Task function: packed rows of (bucket, settled, hashes, docs) from (id, text) rows."""
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         turn = count(TaskContext.get().partitionId() * 7919)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         size = 0
 
         def rows() -> Iterator[pd.DataFrame]:
-            hashes, docs = (np.concatenate(x) for x in zip(*held))
+            hashes, seconds, docs = (np.concatenate(x) for x in zip(*held))
             order = np.lexsort((docs, hashes))
-            hashes, docs = hashes[order], docs[order]
+            hashes, seconds, docs = hashes[order], seconds[order], docs[order]
             fresh = np.r_[True, hashes[1:] != hashes[:-1]]
             lowest = docs[np.maximum.accumulate(np.where(fresh, np.arange(len(docs)), 0))]
             later = (docs != lowest) & np.r_[True, (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1])]
             out = []
             by_doc = np.argsort(docs[fresh], kind="stable")
-            h, d = hashes[fresh][by_doc], docs[fresh][by_doc]
-            for bucket, low, ids in _split((h >> np.uint64(64 - bits)).astype(np.int64), h & _LOW, d):
-                out.append((bucket, False, _packed(low, 6), _docs_packed(ids)))
+            h, s, d = hashes[fresh][by_doc], seconds[fresh][by_doc], docs[fresh][by_doc]
+            for bucket, low, ids in _split((h >> np.uint64(64 - bits)).astype(np.int64), s, d):
+                out.append((bucket, False, _packed(low, _WIDTH), _docs_packed(ids)))
             by_doc = np.argsort(docs[later], kind="stable")
-            h, d = hashes[later][by_doc] & _LOW, docs[later][by_doc]
+            h, d = seconds[later][by_doc], docs[later][by_doc]
             for at in range(0, len(h), 100_000):  # spread over the buckets
-                out.append((next(turn) * 31 % (1 << bits), True, _packed(h[at : at + 100_000], 6), _docs_packed(d[at : at + 100_000])))
+                out.append((next(turn) * 31 % (1 << bits), True, _packed(h[at : at + 100_000], _WIDTH), _docs_packed(d[at : at + 100_000])))
             for at in range(0, len(out), 2000):
                 yield pd.DataFrame(out[at : at + 2000], columns=["bucket", "settled", "hashes", "docs"])
 
         for frame in frames:
             for a, b in batches(frame["text"]):
                 texts = frame["text"].iloc[a:b]
-                found, owner, _ = WordBatch([plain(t) for t in texts]).windows(width)
+                batch = WordBatch([plain(t) for t in texts])
+                found, owner, at = batch.windows(width)
                 if len(found):
-                    held.append((found, frame["id"].to_numpy(np.int64)[a:b][owner]))
+                    held.append((found, _second_hashes(batch, at, width), frame["id"].to_numpy(np.int64)[a:b][owner]))
                 size += sum(len(t) for t in texts if t is not None)
                 if size >= BATCH_CHARS and held:
                     yield from rows()
@@ -126,7 +137,7 @@ def _judged(groups: int):
         parts = []
         for frame in held:
             for bucket, settled, hashes, docs in zip(frame["bucket"], frame["settled"], frame["hashes"], frame["docs"]):
-                low = _unpacked(hashes, 6)
+                low = _unpacked(hashes, _WIDTH)
                 parts.append((np.full(len(low), settled), np.full(len(low), bucket), low, _docs_unpacked(docs)))
         settled, buckets, hashes, docs = (np.concatenate(x) for x in zip(*parts))
         b, h, d = buckets[~settled], hashes[~settled], docs[~settled]
@@ -139,7 +150,7 @@ def _judged(groups: int):
         h, d = np.r_[h[repeated], hashes[settled]], np.r_[d[repeated], docs[settled]]
         by_doc = np.argsort(d, kind="stable")
         h, d = h[by_doc], d[by_doc]
-        rows = [(g, _packed(low, 6), _docs_packed(ids)) for g, low, ids in _split(_group(d, groups), h, d)]
+        rows = [(g, _packed(low, _WIDTH), _docs_packed(ids)) for g, low, ids in _split(_group(d, groups), h, d)]
         return pd.DataFrame(rows, columns=["group", "hashes", "docs"])
 
     def judged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,21 +217,22 @@ def without_repeats(docs: DataFrame, width: int = 13, id: str = "doc_id", text:
 
 def _by_doc(answers: pd.DataFrame) -> dict[int, np.ndarray]:
     """The repeated hashes of each document of a group."""
-    hashes = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x, 6) for x in answers["hashes"])])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x, _WIDTH) for x in answers["hashes"])])
     docs = np.concatenate([np.zeros(0, np.int64), *(_docs_unpacked(x) for x in answers["docs"])])
     return {k: low for k, low in _split(docs, hashes)}
 
 
 def _runs(batch: WordBatch, width: int, repeated: list[np.ndarray | None]) -> list[list[tuple[int, int]]]:
     """For each text of a batch, the (start, end) runs of words covered by repeated windows."""
-    have, owner, at = batch.windows(width)
+    _, owner, at = batch.windows(width)
+    have = _second_hashes(batch, at, width)
     cuts, out = np.searchsorted(owner, np.arange(len(repeated) + 1)), []
     for i, gone in enumerate(repeated):
         if gone is None:
             out.append([])
             continue
         mine, first = slice(cuts[i], cuts[i + 1]), batch.first[i]
-        inside = covered(at[mine][np.isin(have[mine] & _LOW, gone)] - first, width, int(batch.first[i + 1] - first))
+        inside = covered(at[mine][np.isin(have[mine], gone)] - first, width, int(batch.first[i + 1] - first))
         edge = np.diff(inside.astype(np.int8), prepend=0, append=0)
         out.append(list(zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist())))
     return out

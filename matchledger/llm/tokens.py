@@ -55,6 +55,11 @@ def only(key: int, make):
     return _LOADED[key]
 
 
+def forget() -> None:
+    """Let go of what an earlier stage left in this worker process."""
+    _LOADED.clear()
+
+
 def loaded(shared: Broadcast, kind):
     """``kind(text)`` of a shared file, built once in each worker process."""
     key = hash((kind.__name__, crc32(shared.value[:4096].encode()), len(shared.value)))

@@ -92,14 +92,17 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(starts)
 
 
-def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of ``width`` consecutive words; empty when there are fewer words."""
+def window_hashes(words: np.ndarray, width: int, base: int = _WORD_BASE) -> np.ndarray:
+    """Hash of each run of ``width`` consecutive words; empty when there are fewer words.
+
+    Another odd ``base`` gives hashes that collide independently.
+    """
     n = len(words) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     out = words[:n].copy()
     for i in range(1, width):
-        out *= np.uint64(_WORD_BASE)
+        out *= np.uint64(base)
         out += words[i : n + i]
     return _mixed(out)
 

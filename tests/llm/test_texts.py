@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 
+import numpy as np
 from llm.samples import documents, empty_documents, odd_documents, odd_texts, words
 from pyspark.sql import functions as F
 
@@ -151,3 +154,35 @@ def test_a_notice_on_few_pages_of_a_large_host_is_left_out(spark, monkeypatch):
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in html_text.with_main_text(table).collect()}
     assert got == {i: words(i, 20) for i in range(40)}
+
+
+def test_broken_pages_are_read_quickly():
+    # Made-up pages whose tags and comments never end.
+    for part in ("<a", "a<b ", "<!--"):
+        started = time.monotonic()
+        html_text.blocks("<p>Text</p>" + part * (1_000_000 // len(part)))
+        html_text.blocks(part * (1_000_000 // len(part)) + ">")
+        assert time.monotonic() - started < 2
+    assert html_text.blocks("<p>One</p><!-- two <b>three</b>") == (False, ["One"])
+    assert html_text.blocks("<p>1 < 2 and a<b") == (False, ["1 < 2 and a<b"])
+
+
+def test_repeated_runs_equal_a_plain_search():
+    chance = random.Random(4)
+    for _ in range(30):
+        pages = [[chance.randrange(3) for _ in range(chance.randrange(1, 25))] for _ in range(5)]
+        tokens = [t for i, p in enumerate(pages) for t in (*p, 100 + i)]
+        page = [i for i, p in enumerate(pages) for _ in range(len(p) + 1)]
+        want = [False] * len(tokens)
+        for at in range(len(tokens) - 3):
+            run = tokens[at : at + 4]
+            if len({page[i] for i in range(len(tokens) - 3) if tokens[i : i + 4] == run}) >= 3:
+                want[at : at + 4] = [True] * 4
+        assert html_text.repeated(np.array(tokens), np.array(page), 4, 3).tolist() == want
+
+
+def test_number_characters_are_no_letters(spark):
+    docs = documents(spark, ["the cat and the dog", "the dog", "²", "½ ①", "Ⅷ", "12 _"]).withColumn("lang", F.lit("en"))
+    model = language_id.fit(docs)
+    got = {r["doc_id"]: r["lang"] for r in docs.select("doc_id", language_id.predicted(docs, model)["lang"].alias("lang")).collect()}
+    assert got == {0: "en", 1: "en"} | dict.fromkeys(range(2, 6), "und")
