@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm.tokens import UnitCache, only
+from matchledger.llm.tokens import UnitCache, forget, only
 
 WORD = regex.compile(r"\p{L}+")
 #: The answer for texts without a letter.
@@ -134,6 +134,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_la
 
     @F.pandas_udf("array<string>")
     def distinct(texts: pd.Series) -> pd.Series:
+        forget()
         return texts.map(lambda t: sorted(set(WORD.findall(t.lower()))))
 
     in_docs = picked.select("lang", F.explode(distinct("text")).alias("word")).groupBy("lang", "word").count()
