@@ -26,13 +26,14 @@ from pyspark.sql import types as T
 from matchledger.llm.tokens import forget
 from matchledger.llm.words import WordBatch, batches, covered, plain, window_hashes
 
-#: Characters read, hashed and sorted at a time in a task.
+#: Characters whose hashes a task sorts at a time, and characters hashed at a time.
 BATCH_CHARS = 1 << 22
+_HASHED_CHARS = 1 << 20
 _CHARS_PER_BUCKET = 1 << 21
-_CHARS_PER_GROUP = 1 << 23
+_CHARS_PER_GROUP = 1 << 22
 _LEAST_BUCKET_BITS = 11
 #: Bytes of hashes judged at a time, more only if one bucket has more.
-_JUDGED_BYTES = 1 << 23
+_JUDGED_BYTES = 1 << 22
 _SECOND_BASE = 0xAF251AF3B0F025B5
 #: Bytes of a window's second hash that are kept.
 _WIDTH = 7
@@ -113,7 +114,7 @@ def _hashed(width: int, bits: int):
                 yield pd.DataFrame(out[at : at + 2000], columns=["bucket", "settled", "hashes", "docs"])
 
         for frame in frames:
-            for a, b in batches(frame["text"]):
+            for a, b in batches(frame["text"], _HASHED_CHARS):
                 texts = frame["text"].iloc[a:b]
                 batch = WordBatch([plain(t) for t in texts])
                 found, owner, at = batch.windows(width)
@@ -126,6 +127,8 @@ def _hashed(width: int, bits: int):
                     size = 0
         if held:
             yield from rows()
+            held.clear()
+        forget()
 
     return hashed
 
@@ -166,6 +169,8 @@ def _judged(groups: int):
                 size += int(part["hashes"].map(len).sum())
         if held:
             yield answer(held)
+            held.clear()
+        forget()
 
     return judged
 
@@ -201,7 +206,7 @@ def without_repeats(docs: DataFrame, width: int = 13, id: str = "doc_id", text:
     def cut(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         by_doc = _by_doc(found)
         texts, n_words, repeats = [], [], []
-        for a, b in batches(rows[body]):
+        for a, b in batches(rows[body], _HASHED_CHARS):
             part = rows[body].iloc[a:b]
             batch = WordBatch([plain(t) for t in part])
             runs = _runs(batch, width, [by_doc.get(k) for k in rows["_id"].iloc[a:b]])

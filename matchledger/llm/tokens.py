@@ -8,12 +8,14 @@ several spaces.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -56,8 +58,15 @@ def only(key: int, make):
 
 
 def forget() -> None:
-    """Let go of what an earlier stage left in this worker process."""
+    """Let go of what an earlier stage left in this worker process, and of memory it no longer uses.
+
+    Workers are kept and used again. Their allocators hold on to freed memory unless told.
+    """
     _LOADED.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def loaded(shared: Broadcast, kind):
