@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from matchledger.llm.tokens import UnitCache, forget, only
 
 WORD = regex.compile(r"\p{L}+")
+#: Words whose parses a worker remembers.
+CACHE_WORDS = 150_000
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 #: Bits set aside for each language's phrase count in a packed sum.

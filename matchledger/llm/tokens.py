@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Units remembered per worker before the older half is let go.
-CACHE_UNITS = 600_000
+CACHE_UNITS = 900_000
 #: How a byte-level BPE cuts text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WIDE_GAP = re.compile(r"\s (?!\S)")
@@ -78,15 +78,15 @@ def loaded(shared: Broadcast, kind):
 class UnitCache(dict):
     """Results by unit, in two generations: when the younger is full it becomes the older."""
 
-    def __init__(self, make):
+    def __init__(self, make, units: int = CACHE_UNITS):
         super().__init__()
-        self.make, self.older = make, {}
+        self.make, self.older, self.half = make, {}, units // 2
 
     def __missing__(self, unit: str):
         found = self.older.get(unit)
         if found is None:
             found = self.make(unit)
-        if len(self) >= CACHE_UNITS // 2:
+        if len(self) >= self.half:
             self.older = dict(self)
             self.clear()
         self[unit] = found
