@@ -102,7 +102,7 @@ class Parser:
         automata = [SuffixAutomaton([f" {w} " for w in model.words[k]]) for k in self.languages]
         self.bits = [math.log2(2 + sum(len(w) + 1 for w in model.words[k])) for k in self.languages]
         self.packed = UnitCache(
-            lambda w: sum(a.phrases(f" {w} ") << _FIELD * i for i, a in enumerate(automata))
+            lambda w: sum(a.phrases(f" {w} ") << _FIELD * i for i, a in enumerate(automata)), CACHE_WORDS
         )
 
     def predict(self, text: str | None) -> tuple[str, float]:
