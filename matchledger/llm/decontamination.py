@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm.storage import stored
+from matchledger.llm.tokens import forget
 from matchledger.llm.words import WordBatch, batches, folded, window_hashes
 
 #: Words in a shingle, fewer only in windows that are shorter.
@@ -88,6 +89,7 @@ def _shingle_counts(docs: DataFrame, windows, text: str) -> dict[tuple[int, int]
     """How often the shingles of a pass occur in all documents."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         wanted = windows.value.shingles
         totals = {w: np.zeros(len(s), np.int64) for w, s in wanted.items()}
         for frame in frames:

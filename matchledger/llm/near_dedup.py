@@ -131,6 +131,7 @@ def _inverse_frequencies(rows: DataFrame, width: int) -> np.ndarray:
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         totals, docs = np.zeros(_COUNTERS, np.int64), 0
         for frame in frames:
             for a, b in batches(frame["text"]):
