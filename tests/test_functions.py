@@ -48,9 +48,9 @@ def test_swapping_scores_swaps_wins_and_losses(spark, pairs):
 
 
 def test_build_url_form_encodes_trimmed_id(spark):
-    df = spark.createDataFrame([("133602 ",), ("a b/é",)], "team_id string")
+    df = spark.createDataFrame([("240817 ",), ("a b/é",)], "team_id string")
     got = [r[0] for r in df.select(build_url("team_id", "https://feeds.example.org/e?id=")).collect()]
-    assert got == ["https://feeds.example.org/e?id=133602", "https://feeds.example.org/e?id=a+b%2F%C3%A9"]
+    assert got == ["https://feeds.example.org/e?id=240817", "https://feeds.example.org/e?id=a+b%2F%C3%A9"]
 
 
 def test_render_error_null_body(spark):
