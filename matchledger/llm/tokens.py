@@ -9,6 +9,7 @@ several spaces.
 from __future__ import annotations
 
 import ctypes
+import gc
 import json
 import os
 import re
@@ -52,7 +53,7 @@ def shared_file(spark: SparkSession, path: str) -> Broadcast:
 def only(key: int, make):
     """What ``make`` returned for ``key``. A worker process keeps one such object, the last one used."""
     if key not in _LOADED:
-        _LOADED.clear()
+        forget()
         _LOADED[key] = make()
     return _LOADED[key]
 
@@ -62,7 +63,9 @@ def forget() -> None:
 
     Workers are kept and used again. Their allocators hold on to freed memory unless told.
     """
-    _LOADED.clear()
+    if _LOADED:
+        _LOADED.clear()
+        gc.collect()  # an encoder and its remembered words refer to each other
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:

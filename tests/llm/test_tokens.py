@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 from collections import defaultdict
 from zlib import crc32
 
@@ -11,7 +12,7 @@ import pytest
 from llm.samples import empty_documents, odd_documents, odd_texts, words
 from tokenizers import Tokenizer
 
-from matchledger.llm import packing, token_counts, token_files
+from matchledger.llm import packing, token_counts, token_files, tokens
 from matchledger.llm.storage import new_path
 
 
@@ -133,3 +134,12 @@ def test_files_of_no_documents(spark):
 def test_made_up_words_count_alike(spark, library):
     text = words(9, 5000, "aeioustnrlmdzß ")
     assert token_counts.Counter(library.to_str()).count(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_a_worker_lets_go_of_an_encoder(library):
+    encoder = tokens.only(1, lambda: tokens.Encoder(library.to_str()))
+    encoder.encode("some words to remember")
+    left = weakref.ref(encoder)
+    del encoder
+    tokens.only(2, dict)
+    assert left() is None
