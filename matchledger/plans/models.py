@@ -2,9 +2,10 @@
 
 Ratings replay every scored match in date order with a fixed update (an Elo rule:
 start at 1500, expected score ``1 / (1 + 10^((a - h) / 400))``, step 20). The replay
-is sequential only within a group of teams that ever met, so teams are first split
-into connected components with an iterative min-label join, and each component is
-replayed in its own task with ``applyInPandas``.
+is sequential only within a group of teams that met, so it goes season by season: the
+teams of a season are split into connected components with an iterative min-label join,
+each component is replayed in its own task with ``applyInPandas``, and only the table of
+ratings is carried into the next season.
 
 Forecasts map the home-minus-away rating difference before a match to outcome
 probabilities: label frequencies per difference bin, shrunk toward the overall
@@ -14,7 +15,7 @@ frequencies, so sparse bins fall back to the base rates.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -72,11 +73,12 @@ def team_components(matches: DataFrame) -> DataFrame:
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one component's season from the ratings that its rows bring along."""
     pdf = pdf.sort_values(["dateevent", "idevent"], kind="mergesort")
-    rating: dict[str, float] = {}
+    rating = dict(zip(pdf["home"], pdf["start_home"])) | dict(zip(pdf["away"], pdf["start_away"]))
     pre_h, pre_a, post_h, post_a, labels = [], [], [], [], []
     for home, away, hs, as_ in zip(pdf["home"], pdf["away"], pdf["_hs"], pdf["_as"]):
-        h, a = rating.get(home, START), rating.get(away, START)
+        h, a = rating[home], rating[away]
         e = 1.0 / (1.0 + 10.0 ** ((a - h) / SCALE))
         s = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
         delta = STEP * (s - e)
@@ -90,33 +92,52 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def replay(matches: DataFrame) -> DataFrame:
-    """Every scored match with both teams' ratings before and after it."""
-    comps = team_components(matches)
-    tagged = matches.join(comps, matches["home"] == comps["team"]).drop("team")
-    return tagged.select("component", "idevent", "dateevent", "home", "away", "_hs", "_as").groupBy(
-        "component"
-    ).applyInPandas(_replay, _REPLAY_SCHEMA)
+def _season(date: Column) -> Column:
+    """The season of a date, from July to June, as the year in which it ends."""
+    return F.year(F.add_months(date, 6))
 
 
-def team_strength_ratings(history: DataFrame) -> DataFrame:
-    """Each team's rating after its last match, its match count and latest match date."""
-    rows = replay(scored_matches(history))
-    sides = rows.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("home").alias("team_id"), "dateevent", "idevent", F.col("post_home").alias("r")),
-                F.struct(F.col("away").alias("team_id"), "dateevent", "idevent", F.col("post_away").alias("r")),
-            )
-        ).alias("s")
-    ).select("s.*")
-    return sides.groupBy("team_id").agg(
+def _last_ratings(played: DataFrame) -> DataFrame:
+    """``team_id, rating, matches, last_date`` over replayed matches."""
+    sides = [F.struct(F.col(side).alias("team_id"), "dateevent", "idevent", F.col(f"post_{side}").alias("r")) for side in ("home", "away")]
+    return played.select(F.explode(F.array(*sides)).alias("s")).select("s.*").groupBy("team_id").agg(
         F.max_by("r", F.struct("dateevent", "idevent")).alias("rating"),
         F.count("*").alias("matches"),
         F.max("dateevent").alias("last_date"),
     )
 
 
+def replay(matches: DataFrame) -> DataFrame:
+    """Every scored match with both teams' ratings before and after it.
+
+    A task holds one component of one season, never a component's whole history.
+    """
+    spark = matches.sparkSession
+    rows = matches.select("idevent", "dateevent", "home", "away", "_hs", "_as", _season(F.col("dateevent")).alias("season"))
+    rows = rows.checkpoint(eager=True)
+    # A team of one season is a node of its own, so that one search finds the components of all seasons.
+    home, away = (F.concat(F.col("season").cast("string"), F.lit(":"), F.col(side)) for side in ("home", "away"))
+    groups = team_components(rows.select(home.alias("home"), away.alias("away"))).toDF("node", "component")
+    placed = rows.withColumn("node", home).join(groups, "node").drop("node").checkpoint(eager=True)
+    ratings = spark.createDataFrame([], "team_id string, rating double")
+    played = spark.createDataFrame([], _REPLAY_SCHEMA)
+    for (season,) in rows.select("season").distinct().orderBy("season").collect():  # one row a year
+        now = placed.where(F.col("season") == season)
+        for side in ("home", "away"):
+            now = now.join(ratings.toDF(side, f"start_{side}"), side, "left")
+        now = now.fillna(START, ["start_home", "start_away"])
+        done = now.groupBy("component").applyInPandas(_replay, _REPLAY_SCHEMA).checkpoint(eager=True)
+        latest = _last_ratings(done).select("team_id", "rating")
+        ratings = ratings.join(latest, "team_id", "left_anti").unionByName(latest).checkpoint(eager=True)
+        played = played.unionByName(done)
+    return played
+
+
+def team_strength_ratings(history: DataFrame) -> DataFrame:
+    """Each team's rating after its last match, its match count and latest match date."""
+    return _last_ratings(replay(scored_matches(history)))
+
+
 def _bin(diff):
     return F.least(F.greatest(F.round(diff / 50.0), F.lit(-8.0)), F.lit(8.0)).cast("int")
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.text import DEFAULT_URL_PREFIX, build_url
 from matchledger.schema import RESPONSES_SCHEMA
+from matchledger.sources.tables import table_exists
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
@@ -67,12 +68,14 @@ def _fetcher(transport, max_attempts: int, wait: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for req_id, team, url in zip(pdf["request_id"], pdf["team_id"], pdf["url"]):
+            for req_id, team, url, earlier in zip(pdf["request_id"], pdf["team_id"], pdf["url"], pdf["earlier"]):
+                if earlier + max_attempts > 100:
+                    raise ValueError(f"request {req_id} has {earlier} landed attempts; ids are left for 100")
                 for attempt in range(max_attempts):
                     if attempt:
                         time.sleep(wait * 2 ** (attempt - 1))
                     status, body, error = transport(url)
-                    out.append((int(req_id) * 100 + attempt, int(req_id), team, url, status, body, error,
+                    out.append((int(req_id) * 100 + int(earlier) + attempt, int(req_id), team, url, status, body, error,
                                 pd.Timestamp(dt.datetime.now(dt.timezone.utc))))
                     if status is not None and status not in RETRY_STATUSES:
                         break
@@ -84,14 +87,21 @@ def _fetcher(transport, max_attempts: int, wait: float):
 
 
 def fetch_requests(requests: DataFrame, transport, prefix: str = DEFAULT_URL_PREFIX,
-                   partitions: int = 8, max_attempts: int = 3, wait: float = 1.0) -> DataFrame:
+                   partitions: int = 8, max_attempts: int = 3, wait: float = 1.0,
+                   landed: DataFrame | None = None) -> DataFrame:
     """One row per attempt for every planned request: the ``feed_responses`` layout.
 
     A request is retried after a 429, a 5xx or a transport error, up to ``max_attempts``,
     after ``wait`` seconds and twice as long each further time;
-    response ids are ``request_id * 100 + attempt``.
+    response ids are ``request_id * 100 + attempt``. Attempts are counted on from those that
+    ``landed`` responses hold, so that asking again never repeats an id.
     """
     planned = requests.select("request_id", "team_id", build_url("team_id", prefix).alias("url"))
+    if landed is None:
+        planned = planned.withColumn("earlier", F.lit(0))
+    else:
+        attempts = landed.groupBy("request_id").agg((F.max(F.col("response_id") % 100) + 1).alias("earlier"))
+        planned = planned.join(attempts, "request_id", "left").fillna(0, ["earlier"])
     return planned.repartition(partitions, "request_id").mapInPandas(
         _fetcher(transport, max_attempts, wait), RESPONSES_SCHEMA
     )
@@ -104,8 +114,10 @@ def land(responses: DataFrame, landing_path: str) -> DataFrame:
 
 
 def fetch_and_land(requests: DataFrame, transport, landing_path: str, **kwargs) -> DataFrame:
-    """Fetch every planned request and land the attempts (see ``fetch_requests``)."""
-    return land(fetch_requests(requests, transport, **kwargs), landing_path)
+    """Fetch every planned request and land the attempts beside those landed before (see ``fetch_requests``)."""
+    spark = requests.sparkSession
+    landed = spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path) if table_exists(spark, landing_path) else None
+    return land(fetch_requests(requests, transport, landed=landed, **kwargs), landing_path)
 
 
 def write_recorded_feed(recorded: DataFrame, folder: str) -> None:

@@ -77,3 +77,18 @@ def test_forecasts_use_ratings_and_results_from_before_the_fixture_only(spark):
         out = models._forecast_rated(done, fixtures).collect()
         found.append({r.idevent: tuple(round(p, 12) for p in (r.p_home, r.p_tie, r.p_away)) for r in out})
     assert found[0] == found[1] and found[0]["new"] == (round(1 / 3, 12),) * 3
+
+
+def test_ratings_carry_over_from_season_to_season(spark):
+    from datetime import date
+
+    # Made-up matches: two groups that meet in the second season, a team that skips it, and a match a day each side of July.
+    rows = [("1", date(2022, 8, 1), "a", "b", 1, 0), ("2", date(2022, 8, 1), "c", "d", 2, 2), ("3", date(2023, 6, 30), "b", "a", 3, 0),
+            ("4", date(2023, 7, 1), "a", "c", 0, 1), ("5", date(2023, 7, 1), "c", "b", 1, 1), ("6", date(2024, 9, 1), "d", "a", 1, 0)]
+    matches = spark.createDataFrame(rows, "idevent string, dateevent date, home string, away string, _hs int, _as int")
+    want = _brute_force_ratings(rows)
+    played = models.replay(matches)
+    got = {r.team_id: (r.rating, r.matches, r.last_date) for r in models._last_ratings(played).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[t][0], want[t][0], abs_tol=1e-9) and got[t][1:] == want[t][1:] for t in want)
+    assert models.replay(matches.limit(0)).count() == 0

@@ -99,6 +99,8 @@ def test_fetch_lands_every_attempt(spark, workdir):
     rows = sorted((r.request_id, r.status) for r in landed.collect())
     assert rows == [(1, 200), (1, 503), (2, 200), (2, 503)]
     assert landed.where(F.col("url").endswith("id=10")).count() == 2
+    again = landing.fetch_and_land(req.where("request_id = 1"), Flaky(), f"{workdir}/landed", partitions=2)
+    assert sorted(r.response_id for r in again.collect()) == [100, 101, 102, 103, 200, 201]
 
 
 def test_file_transport_replays_recorded_bodies(spark, workdir):
