@@ -126,7 +126,7 @@ def _segment_type(id_type: T.DataType) -> T.StructType:
     ])
     return T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("segment", T.IntegerType()),
-        T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.ArrayType(id_type)),
+        T.StructField("before", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.ArrayType(id_type)),
         T.StructField("lengths", T.ArrayType(T.LongType())), T.StructField("symbols", T.BinaryType()),
         T.StructField("shares", T.BinaryType()), T.StructField("blocks", T.ArrayType(block)),
     ])
@@ -146,11 +146,11 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, id: str = "doc_id"
         encoder, part, segment = loaded(shared, Encoder), TaskContext.get().partitionId(), 0
         if encoder.kind.itemsize > 2:
             raise ValueError("the vocabulary has more than 65,536 ids")
-        names, held, total = [], [], 0
+        names, held, total, before = [], [], 0, 0
 
         def row() -> pd.DataFrame:
             ids = np.concatenate(held)
-            return pd.DataFrame([{"part": part, "segment": segment, "n_tokens": len(ids), "ids": names,
+            return pd.DataFrame([{"part": part, "segment": segment, "before": before, "n_tokens": len(ids), "ids": names,
                                   "lengths": [len(x) for x in held], **encode_segment(ids)}])
 
         for frame in frames:
@@ -160,7 +160,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, id: str = "doc_id"
                 total += len(held[-1])
                 if total >= SEGMENT_TOKENS:
                     yield row()
-                    names, held, total, segment = [], [], 0, segment + 1
+                    names, held, total, segment, before = [], [], 0, segment + 1, before + total
         if held:
             yield row()
 
@@ -188,19 +188,20 @@ def read_tokens(spark: SparkSession, path: str, digest: bool = False, id: str =
     """The documents of a file set: id, ``start`` (tokens before it), ``n_tokens`` and ``ids``.
 
     With ``digest``, the column ``ids_crc32`` stands in place of the ids. Segments are decoded
-    in parallel; their places follow from a running total over segments, which is small.
+    in parallel. A segment knows how many tokens its part has before it, so only the totals of
+    the parts are added up, one for each task that wrote.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
     segments = spark.read.parquet(path)
     id_type = segments.schema["ids"].dataType.elementType
-    order = W.Window.orderBy("part", "segment")
-    before = segments.select("part", "segment", (F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("before"))
+    totals = segments.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    earlier = totals.select("part", (F.sum("n").over(W.Window.orderBy("part")) - F.col("n")).alias("earlier"))
     schema = T.StructType([
         T.StructField("id", id_type), T.StructField("start", T.LongType()), T.StructField("n_tokens", T.LongType()),
         T.StructField("ids_crc32", T.LongType()) if digest else T.StructField("ids", T.ArrayType(T.IntegerType())),
     ])
     kind = to_arrow_type(id_type)
-    # A row of a few numbers for each segment of two million tokens.
-    placed = segments.join(F.broadcast(before), ["part", "segment"])
+    # Two numbers for each task that wrote, however many tokens there are.
+    placed = segments.join(F.broadcast(earlier), "part").withColumn("before", F.col("before") + F.col("earlier")).drop("earlier")
     return placed.mapInArrow(lambda batches: _documents(batches, digest, kind), schema).withColumnRenamed("id", id)

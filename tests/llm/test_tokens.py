@@ -9,7 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from llm.samples import empty_documents, odd_documents, odd_texts, words
+from llm.samples import documents, empty_documents, odd_documents, odd_texts, words
 from tokenizers import Tokenizer
 
 from matchledger.llm import packing, token_counts, token_files, tokens
@@ -143,3 +143,21 @@ def test_a_worker_lets_go_of_an_encoder(library):
     del encoder
     tokens.only(2, dict)
     assert left() is None
+
+
+def test_token_files_of_many_segments_keep_every_place(spark, library, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 50)
+    texts = [words(i, 5 + i % 30) for i in range(200)]
+    path = new_path(spark, "tokens")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_tokens(documents(spark, texts), path, end_id=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(path)
+    assert files.select("part").distinct().count() > 1 and files.agg({"segment": "max"}).first()[0] > 1
+    place = 0
+    for r in sorted(token_files.read_tokens(spark, path).collect(), key=lambda r: r["doc_id"]):
+        want = ids_of(library, texts[r["doc_id"]], 2)
+        assert (r["start"], r["n_tokens"], r["ids"]) == (place, len(want), want)
+        place += len(want)
