@@ -26,7 +26,7 @@ from matchledger.functions.scores import (
     outcome_sql,
 )
 from matchledger.schema import DATE_FIELDS, HISTORY_NAMES, INT_FIELDS, KEY
-from matchledger.sources.responses import field_value
+from matchledger.sources.responses import field_value, field_values
 
 #: Fields that decide whether a record is refused.
 CHECKED_FIELDS = (KEY, "inthomescore", *INT_FIELDS, *DATE_FIELDS)
@@ -68,10 +68,20 @@ def rejected(conformed: DataFrame) -> DataFrame:
 def accepted_record(rec: Column) -> Column:
     """True when a record map (as decoded from a body) would be accepted by the load.
 
-    The same rules as ``conform_records``, evaluated on the map itself so it can run
-    inside ``filter``/``transform`` over a response's records without exploding them.
+    The same rules as ``conform_records``, evaluated on the map itself.
     """
-    v = {f: field_value(rec, f) for f in CHECKED_FIELDS}
+    return _acceptable({f: field_value(rec, f) for f in CHECKED_FIELDS})
+
+
+def accepted_values(records: Column) -> Column:
+    """The ``CHECKED_FIELDS`` of every accepted record of a decoded array, as structs of text.
+
+    The array isn't exploded. Each record's fields are looked up once, before any rule reads them.
+    """
+    return F.filter(field_values(records, CHECKED_FIELDS), lambda v: _acceptable({f: v[f] for f in CHECKED_FIELDS}))
+
+
+def _acceptable(v: dict[str, Column]) -> Column:
     ok_key = ~is_blank(v[KEY])
     ok_values = F.lit(True)
     for f in INT_FIELDS:

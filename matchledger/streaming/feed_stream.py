@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from matchledger.functions.text import DEFAULT_ALERT_LEAD, DEFAULT_ALERT_SUBJECT, alert_body
 from matchledger.operators.alerts import chosen_rows, render_alerts
-from matchledger.operators.conform import accepted, accepted_record, conform_records, record_key
+from matchledger.operators.conform import accepted, accepted_record, accepted_values, conform_records, record_key
 from matchledger.plans.loads import LoadTables, load_responses
 from matchledger.schema import HISTORY_NAMES, KEY, OUTBOX_SCHEMA, RESPONSES_SCHEMA
 from matchledger.sources.responses import parse_responses, record_maps, response_error_reason
@@ -122,7 +122,7 @@ def request_progress(requests: DataFrame, responses: DataFrame) -> DataFrame:
     ).withColumn("_records", F.when(F.col("status") == 200, record_maps("body"))).select(
         "request_id", F.lit(None).cast("string").alias("run_id"), "response_id", "fetched_at", "status",
         response_error_reason().isNotNull().alias("failed"),
-        F.coalesce(F.size(F.filter("_records", lambda m: m.isNotNull() & accepted_record(m))), F.lit(0)).alias("n"),
+        F.coalesce(F.size(accepted_values(F.col("_records"))), F.lit(0)).alias("n"),
     )
     planned = requests.select("request_id", "run_id", *[
         F.lit(None).cast(answers.schema[c].dataType).alias(c) for c in answers.columns[2:]])

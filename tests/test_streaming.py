@@ -7,9 +7,11 @@ import datetime as dt
 from feed_fixtures import RUN1, RUN2, T0, body, responses_df
 from pyspark.sql import functions as F
 
+from matchledger.operators.conform import accepted_values
 from matchledger.plans import loads
 from matchledger.plans.feed_reports import observations
 from matchledger.schema import OUTBOX_SCHEMA, REQUESTS_SCHEMA
+from matchledger.sources.responses import record_maps
 from matchledger.sources.tables import read_history
 from matchledger.streaming import feed_stream
 
@@ -123,6 +125,19 @@ def test_loss_alerts_once_per_match_across_restarts(spark, workdir):
     assert sorted(r.idevent for r in sent.collect()) == ["1003", "1005"]
 
 
+def test_accepted_records_have_their_fields_looked_up_once(spark):
+    # Made-up records: names in any case, a name that comes twice, refused ones, and an entry that is no object.
+    good = {"IDEVENT": " 5 ", "intHomeScore": "1", "intAwayScore": "2", "dateEvent": "2024-01-01"}
+    refused = [{**good, "dateEvent": "soon"}, {**good, "IDEVENT": " "}, {**good, "intAwayScore": None}, {}]
+    twice = '{"idEvent":"6","intHomeScore":"1","intAwayScore":"x","intawayscore":"2"}'
+    text = body([good, *refused, 7])[:-2] + f", {twice}]}}"
+    rows = responses_df(spark, [(1, 1, 200, text, None, T0)])
+    found = rows.select(accepted_values(record_maps("body")).alias("v"))
+    assert [v["idevent"] for v in found.first()["v"]] == [" 5 ", "6"]
+    # The text of the expression grows with every repeated lookup.
+    assert found._jdf.queryExecution().analyzed().toString().count("map_keys") <= 3
+
+
 def test_register_survives_restart(spark, workdir):
     landing, register = f"{workdir}/landing", f"{workdir}/register"
     assert feed_stream.read_register(spark, register).count() == 0
