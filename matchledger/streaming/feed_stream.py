@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from matchledger.functions.text import DEFAULT_ALERT_LEAD, DEFAULT_ALERT_SUBJECT, alert_body
 from matchledger.operators.alerts import chosen_rows, render_alerts
-from matchledger.operators.conform import accepted, accepted_record, accepted_values, conform_records, record_key
+from matchledger.operators.conform import accepted, accepted_values, conform_records
 from matchledger.plans.loads import LoadTables, load_responses
 from matchledger.schema import HISTORY_NAMES, KEY, OUTBOX_SCHEMA, RESPONSES_SCHEMA
 from matchledger.sources.responses import parse_responses, record_maps, response_error_reason
@@ -229,11 +229,7 @@ def match_sightings(responses: DataFrame) -> DataFrame:
         "fetched_at",
         F.explode(
             F.array_distinct(
-                F.transform(
-                    F.filter(F.when(F.col("status") == 200, record_maps("body")),
-                             lambda m: m.isNotNull() & accepted_record(m)),
-                    lambda m: record_key(m),
-                )
+                F.transform(accepted_values(F.when(F.col("status") == 200, record_maps("body"))), lambda v: F.trim(v[KEY]))
             )
         ).alias(KEY),
     )
