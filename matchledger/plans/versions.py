@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.scores import date_from_text, is_blank
-from matchledger.operators.conform import accepted_record, record_key
+from matchledger.operators.conform import accepted_values
 from matchledger.plans.feed_reports import FIXTURE_FIELDS, scheduled_time, unplayed, utc_date
 from matchledger.schema import FEED_FIELDS, KEY
 from matchledger.sources.responses import field_value, parse_responses, record_maps
@@ -125,10 +125,10 @@ def poll_gaps(responses: DataFrame) -> DataFrame:
     Polls are responses with an accepted record. ``last_before`` is the latest date in the
     earlier poll, ``first_after`` the earliest in the later one.
     """
-    good = F.filter(record_maps("body"), lambda m: m.isNotNull() & accepted_record(m))
     found = responses.where("status = 200").select(
         F.trim("team_id").alias("team_id"), "fetched_at", "response_id", F.explode(F.array(F.transform(
-            good, lambda m: F.struct(record_key(m).alias("id"), date_from_text(field_value(m, "dateevent")).alias("day"))))).alias("r"))
+            accepted_values(record_maps("body")),
+            lambda v: F.struct(F.trim(v[KEY]).alias("id"), date_from_text(v["dateevent"]).alias("day"))))).alias("r"))
     polls = found.where(F.size("r") > 0).select(
         "team_id", "fetched_at", "response_id", F.array_distinct("r.id").alias("ids"),
         F.array_min("r.day").alias("first"), F.array_max("r.day").alias("last"), _month("fetched_at").alias("month"))
