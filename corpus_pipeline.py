@@ -46,8 +46,8 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2048; a null text is one end token."""
-    return packing.pack_documents(docs, length=2048, end_id=0)
+    """The place of every document's tokens in sequences of 2048, each of one language; a null text is one end token."""
+    return packing.pack_documents(docs, length=2048, end_id=0, apart="lang")
 
 
 STAGES = [

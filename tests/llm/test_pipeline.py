@@ -50,6 +50,22 @@ def test_stages_keep_empty_texts_and_act_on_repeated_ones(spark, workdir):
     assert {r["doc_id"] for r in packed} == set(given) and sum(r["length"] for r in packed if r["doc_id"] in (1, 2, 5)) == 3
 
 
+def test_documents_of_different_languages_share_no_sequence(spark):
+    rows = [(i, ("a", "b", None)[i % 3], words(i, 30 + i), 1) for i in range(40)] + [(99, "b", words(9, 3000), 1)]
+    got = corpus_pipeline.packed(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r["doc_id"] for r in got} == {r[0] for r in rows}
+    held = {}
+    for r in got:
+        held.setdefault(r["sequence_id"], []).append(r)
+    for pieces in held.values():
+        assert len({rows[r["doc_id"]][1] if r["doc_id"] < 99 else "b" for r in pieces}) == 1
+        ends = [0]
+        for r in sorted(pieces, key=lambda r: r["offset"]):
+            assert r["offset"] == ends[-1]
+            ends.append(r["offset"] + r["length"])
+        assert ends[-1] <= 2048
+
+
 def test_all_stages_in_order(spark, workdir):
     docs = _odd(spark)
     docs.write.parquet(f"{workdir}/documents.parquet")
