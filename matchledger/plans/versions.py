@@ -18,7 +18,7 @@ from matchledger.functions.scores import date_from_text, is_blank
 from matchledger.operators.conform import accepted_values
 from matchledger.plans.feed_reports import FIXTURE_FIELDS, scheduled_time, unplayed, utc_date
 from matchledger.schema import FEED_FIELDS, KEY
-from matchledger.sources.responses import field_value, parse_responses, record_maps
+from matchledger.sources.responses import field_values, parse_responses, record_maps
 
 ORDER = ["fetched_at", "response_id", "pos"]
 #: The fields whose change makes a new version of a match.
@@ -112,7 +112,7 @@ def new_versions_by_response(responses: DataFrame) -> DataFrame:
     seen = all_observations(responses).select(KEY, *ORDER, digest.alias("digest"))
     new = series_starts(seen, KEY, ["digest"], ORDER).groupBy("response_id").agg(F.count("*").alias("new_records"))
     maps = F.when(F.col("status") == 200, record_maps("body"))
-    count = F.size(F.filter(maps, lambda m: m.isNotNull() & ~is_blank(field_value(m, KEY))))
+    count = F.size(F.filter(field_values(maps, (KEY,)), lambda v: ~is_blank(v[KEY])))
     out = responses.select("response_id", F.coalesce(count, F.lit(0)).cast("bigint").alias("records"))
     new_records = F.coalesce("new_records", F.lit(0)).cast("bigint")
     return out.join(new, "response_id", "left").select(
