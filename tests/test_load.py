@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -9,7 +10,8 @@ from feed_fixtures import RUN1, RUN2, T0, body, requests_df, responses_df
 from pyspark.sql import functions as F
 
 from matchledger.plans import loads
-from matchledger.schema import OUTBOX_SCHEMA
+from matchledger.plans.feed_reports import latest_history
+from matchledger.schema import HISTORY_NAMES, OUTBOX_SCHEMA, history_schema
 from matchledger.sources import tables
 
 R1, R2, R3 = "scheduled__2024-01-07T22:00:00+00:00", "scheduled__2024-01-14T22:00:00+00:00", \
@@ -174,3 +176,13 @@ def test_compacted_landing_tells_the_same_past(spark, feed, workdir):
     for past in (match_version_timeline, lambda r: latest_history(r, tables.create_history(spark, f"{workdir}/none"))):
         assert sorted(map(str, past(kept).collect())) == sorted(map(str, past(resp).collect()))
     assert loads.compact_landing(spark, kept, f"{workdir}/again").where("NOT kept").count() == 0
+
+
+def test_the_latest_history_decodes_the_feed_once(spark):
+    responses = responses_df(spark, [(1, 1, 200, body(RUN1), None, T0), (2, 2, 200, body(RUN2), None, T0 + dt.timedelta(days=7))])
+    stored = spark.createDataFrame([(" 1001 ", "old"), ("9", "kept")], "idevent string, strvideo string")
+    history = tables.align_by_name(stored.select("*", *[F.lit(None).alias(c) for c in HISTORY_NAMES if c not in stored.columns]), history_schema())
+    found = latest_history(responses, history)
+    assert {r.idevent: r.strvideo for r in found.collect()} == {
+        "1001": "https://video.example/1001", "1002": "https://video.example/1002", "1003": None, "1004": None, "1005": None, "9": "kept"}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
