@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -151,6 +152,17 @@ def test_team_and_date_layout_reads_fewer_files(spark, workdir):
     assert files("curve", "d1 >= '2022-03-01' AND d0 < '2022-04-01'") < 16
 
 
+def test_team_and_date_layout_is_written_quickly(spark, workdir):
+    teams = F.when(F.col("id") % 11 > 0, (F.hash("id") % 300).cast("string"))
+    matches = spark.range(0, 150_000, 1, 4).select(
+        F.col("id").cast("string").alias("idevent"), teams.alias("idhometeam"),
+        F.date_add(F.lit("2019-07-01").cast("date"), (F.col("id") % 2500).cast("int")).alias("dateevent"))
+    began = time.monotonic()
+    tables.write_by_team_and_date(matches, f"{workdir}/curve")
+    assert time.monotonic() - began < 30
+    assert spark.read.parquet(f"{workdir}/curve").exceptAll(matches).isEmpty()
+
+
 def test_warehouse_sync_adds_each_match_once(spark, workdir):
     url, driver = f"jdbc:derby:{workdir}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     rows = dedupe_history(_history(spark)).limit(60).cache()
