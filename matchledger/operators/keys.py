@@ -24,14 +24,21 @@ def least_row_per_key(df: DataFrame, key: str = KEY, order: list[str] | None = N
     return least.select(key, *[F.col("_least")[c].alias(c) for c in order]).select(*df.columns)
 
 
+#: As many repeated ids as this are sent to every task, rather than all rows to the tasks of their ids.
+FEW_IDS = 500_000
+
+
 def dedupe_history(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The history with the event key enforced: one row per stored idevent, only ``columns`` of it.
 
     Few ids are stored more than once, and only their rows need comparing in all 46 columns.
-    All others pass with the columns asked for.
+    All others pass with the columns asked for. The repeated ids are counted first: a planner
+    that only knows the size of the history would shuffle all of its rows to find these few.
     """
     columns = columns or HISTORY_NAMES
     repeated = history.groupBy(F.col(KEY).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
+    if repeated.count() <= FEW_IDS:
+        repeated = F.broadcast(repeated)
     same = F.col(KEY).eqNullSafe(F.col("_key"))
     single = history.select(*columns).join(repeated, same, "left_anti")
     several = history.select(*HISTORY_NAMES).join(repeated, same, "left_semi")

@@ -182,3 +182,17 @@ def test_a_repeated_task_adds_nothing_twice(spark, workdir, monkeypatch):
     # As if every task had been run again after it had already committed some of its rows.
     monkeypatch.setattr(jdbc, "write_table", lambda df, *a, **k: write(df.union(df), *a, **k))
     assert _same_rows(jdbc.sync_table(rows, url, "MATCHES", properties=driver), rows)
+
+
+def test_repeated_ids_are_found_without_shuffling_the_history(spark):
+    # A table too large for the planner to take its repeated ids for few.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = _history(spark)
+        twice = history.union(history.where("strvenue IS NOT NULL").limit(3).withColumn("strvenue", F.lit("\U0010ffff")))
+        one = dedupe_history(twice)
+        assert "SortMergeJoin" not in one._jdf.queryExecution().executedPlan().toString()
+        assert _same_rows(one, dedupe_history(history))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
