@@ -40,7 +40,8 @@ def conform_records(records: DataFrame, keep: tuple[str, ...] = (), columns: lis
     46), ``reason``. Fewer columns cost less in every record; ``records`` then needs only
     these and ``CHECKED_FIELDS``. ``outcome_of(home, away)`` replaces the integer outcome rule
     by another one over the scores as received, as SQL. The typing is one list of SQL
-    expressions (a single call into the JVM to build).
+    expressions (a single call into the JVM to build). Fences before and after it keep its
+    generated code apart from that of other steps.
     """
     columns = columns or HISTORY_NAMES
     typed = {f: int_from_text_sql(f) for f in INT_FIELDS}
@@ -52,7 +53,7 @@ def conform_records(records: DataFrame, keep: tuple[str, ...] = (), columns: lis
     reason = (f"CASE WHEN {is_blank_sql(KEY)} THEN 'null_key' WHEN {bad} THEN 'bad_value' "
               f"WHEN {scored} IS NULL THEN 'unscored' END AS reason")
     kept = [f"`{k}`" for k in keep]
-    return fence(records.selectExpr("response_id", "pos", *kept, *[f"{typed.get(n, n)} AS {n}" for n in columns], reason))
+    return fence(fence(records).selectExpr("response_id", "pos", *kept, *[f"{typed.get(n, n)} AS {n}" for n in columns], reason))
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from feed_fixtures import T0, responses_df
 
-from matchledger.operators.conform import conform_records
+from matchledger.operators.conform import accepted, conform_records
 from matchledger.sources.responses import parse_responses, record_fields_long, response_errors
 
 # Made-up bodies covering the envelope cases.
@@ -97,3 +99,11 @@ def test_only_a_records_own_score_counts_as_numeric(spark):
     runs = spark.createDataFrame([(1, "r")], "request_id bigint, run_id string")
     row = schema_variants_by_run(runs, resp).first()
     assert (row.records, row.lower_names, row.numeric_scores, row.with_unknown) == (3, 0, 1, 1)
+
+
+def test_typing_records_runs_in_code_that_the_jvm_compiles(spark, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which made every load several times slower."""
+    responses = spark.createDataFrame([(1, 200, '{"results":[]}')], "response_id long, status int, body string")
+    accepted(conform_records(parse_responses(responses))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
