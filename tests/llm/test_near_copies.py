@@ -54,6 +54,18 @@ def test_copies_are_grouped_and_others_left_alone(spark):
     assert got == {i: i if i < 12 else (i - 12) % 4 for i in range(52)} | {52: 0, 53: 53}
 
 
+def test_each_step_runs_its_python_function_once(spark, monkeypatch):
+    plans, stored = [], near_dedup.stored
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(near_dedup, "stored", noted)
+    near_dedup.duplicate_groups(documents(spark, [words(i, 50) for i in range(4)])).collect()
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_copies_with_a_very_frequent_shingle_are_grouped(spark):
     long_run, rest = " ".join(["0"] * 70_000), words(1, 300)
     texts = [f"{long_run} {rest}", f"{long_run} {edited(rest, 2, 60)}"] + [words(i, 300) for i in range(2, 14)]
